@@ -10,12 +10,16 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcast import schemas
 from voltcast.operators import compare, forecast, generation, quality, registry, weather
-from voltcast.sources.tables import read_table
+from voltcast.plans import ingest, models
+from voltcast.plans import registry as registry_plans
+from voltcast.sources import landing
+from voltcast.sources.tables import fresh_dir, read_table, table_path
 
 # Reports graded against a fixed instant use this one unless told otherwise.
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -327,3 +331,78 @@ def check_ingest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
             "generation": read_table(spark, tables_dir, "generation_landed"),
         }
     )
+
+
+# --- jobs ------------------------------------------------------------------------------------
+# Jobs write their outputs to a new folder under the session's shared folder
+# (spark.checkpoint.dir) and return what they wrote, read back.
+
+# The pull instant stamped by the ingest_stamp report.
+STAMP_INSTANT = dt.datetime(2026, 7, 20, 6, 0, tzinfo=dt.timezone.utc)
+
+
+def ingest_stamp(spark: SparkSession, tables_dir: str, ingest_ts: dt.datetime = STAMP_INSTANT) -> DataFrame:
+    return landing.ingest_stamp(read_table(spark, tables_dir, "weather_landed"), ingest_ts).select(
+        *weather.WEATHER_COLUMNS
+    )
+
+
+def weather_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = fresh_dir(spark, "weather-ingest")
+    store = os.path.join(run_dir, "openmeteo", "weather_forecast")
+    ingest.weather_ingest_job(
+        spark,
+        read_table(spark, tables_dir, "forecast_responses"),
+        read_table(spark, tables_dir, "capacity_cells"),
+        store,
+        os.path.join(run_dir, "quarantine"),
+    )
+    return landing.landing_scan(spark, store, schemas.WEATHER_LANDED).select(*weather.WEATHER_COLUMNS)
+
+
+def generation_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = fresh_dir(spark, "generation-ingest")
+    store = os.path.join(run_dir, "entsoe", "generation")
+    ingest.generation_ingest_job(spark, read_table(spark, tables_dir, "generation_responses"), store, ZONE_AREAS)
+    cols = [f.name for f in schemas.GENERATION_INGESTED.fields]
+    return landing.landing_scan(spark, store, schemas.GENERATION_INGESTED).select(*cols)
+
+
+def model_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.model_build_job(
+        spark,
+        table_path(tables_dir, "weather_landed"),
+        table_path(tables_dir, "generation_landed"),
+        fresh_dir(spark, "models"),
+    )
+
+
+def data_test_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    models_dir = fresh_dir(spark, "models")
+    weather_store = table_path(tables_dir, "weather_landed")
+    generation_store = table_path(tables_dir, "generation_landed")
+    models.model_build_job(spark, weather_store, generation_store, models_dir)
+    return models.data_test_job(spark, weather_store, generation_store, models_dir, as_of, fail_on_error=False)
+
+
+def materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the national weather table twice; the second build replaces the first."""
+    path = os.path.join(fresh_dir(spark, "national"), "int_weather_national")
+    for _ in range(2):
+        stored = landing.materialize(spark, national(spark, tables_dir), path)
+    return stored
+
+
+def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = registry_plans.registry_job(
+        spark,
+        read_table(spark, tables_dir, "registry_elements"),
+        read_table(spark, tables_dir, "postcode_centroids"),
+        fresh_dir(spark, "registry"),
+    )
+    return spark.read.schema(schemas.UNITS).parquet(run.units_path)
+
+
+def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = fresh_dir(spark, "grid")
+    return registry_plans.capacity_grid_job(spark, units(spark, tables_dir), os.path.join(run_dir, "capacity_grid"))

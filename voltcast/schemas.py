@@ -109,6 +109,12 @@ GENERATION_LANDED = _struct(
     *[(c, D) for c in LANDED_SERIES],
 )
 
+# Rows a generation pull lands: both header forms, every provider series.
+GENERATION_INGESTED = _struct(
+    ("zone", S), ("valid_time", TS), ("ingest_ts", TS), ("ingest_date", T.DateType()),
+    *[(c, D) for c in SERIES_COLUMNS],
+)
+
 # Staged generation: landed series column -> staged name. The staging layer keeps
 # these 17 series and drops energy storage, nuclear and marine.
 STAGED_SERIES = {

@@ -70,21 +70,30 @@ def append_partitioned(rows: DataFrame, store: str) -> int:
     return int(obs.get["rows"])
 
 
-def land_pulls(rows: DataFrame, store: str) -> DataFrame:
+def write_counted(df: DataFrame, path: str, mode: str = "append") -> int:
+    """Write ``df`` to an unpartitioned table and return the rows written, counted while writing."""
+    obs = Observation("written")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(obs.get["rows"])
+
+
+def land_pulls(rows: DataFrame, store: str, allow_empty: bool = False) -> DataFrame:
     """Append many stamped pulls (rows with ``zone``, ``ingest_ts``, ``ingest_date``) at once.
 
-    Returns the rows written per pull, computed from the persisted batch so the
-    upstream parsing runs once.
+    Returns the rows written per pull. An empty batch is refused unless
+    ``allow_empty``, in which case nothing is written.
     """
     if rows.isEmpty():
-        raise ValueError("refusing to land an empty batch")
+        if not allow_empty:
+            raise ValueError("refusing to land an empty batch")
+        return rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1)).alias("rows_written"))
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
     return rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def landing_scan(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """Read a whole landing store with a declared schema, partition folders included."""
-    return spark.read.schema(schema).option("basePath", store).parquet(store)
+    return spark.read.schema(schema).parquet(store)
 
 
 def landed_pulls(spark: SparkSession, store: str) -> DataFrame:
@@ -104,9 +113,7 @@ def utc_landing_day(df: DataFrame) -> DataFrame:
 
 def snapshot_write(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned table with ``df``; returns the row count written."""
-    obs = Observation("snapshot")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    return write_counted(df, path, mode="overwrite")
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
