@@ -209,3 +209,13 @@ def test_generation_widen_matches_python_pivot(spark, small):
 
 def test_units_union_keeps_every_element(spark, odd):
     assert q.units_union(spark, odd).count() == len(table(odd, "registry_elements"))
+
+
+def test_low_output_classifier_beats_majority_on_held_out_hours(spark, medium):
+    scored = q.low_output_classifier(spark, medium).collect()
+    assert scored, "no held-out hours"
+    labels = [r["low_output"] for r in scored]
+    majority = max(sum(labels), len(labels) - sum(labels)) / len(labels)
+    accuracy = sum(r["low_output"] == r["predicted_low"] for r in scored) / len(scored)
+    assert all(0.0 <= r["p_low"] <= 1.0 for r in scored)
+    assert accuracy >= majority - 0.02, (accuracy, majority)

@@ -406,3 +406,9 @@ def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = fresh_dir(spark, "grid")
     return registry_plans.capacity_grid_job(spark, units(spark, tables_dir), os.path.join(run_dir, "capacity_grid"))
+
+
+def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    from voltcast.operators import classify
+
+    return classify.low_output_classifier(fva(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells"), share)
