@@ -19,3 +19,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan of few, large rows over all task slots before heavy per-row work.
+
+    Stored responses are few rows of several megabytes each; a small table of
+    them is read as one or two partitions, which would parse every body in one
+    task. When the scan has fewer partitions than the cluster has slots, rows
+    are spread by a hash of ``keys`` (deterministic on retry); a scan that is
+    already wide is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
