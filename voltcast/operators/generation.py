@@ -418,3 +418,14 @@ SELECT zone, valid_time, COUNT(DISTINCT ingest_ts) AS pulls,
   (ANY_VALUE(w) FILTER (WHERE rn_first = 1)) IS DISTINCT FROM (ANY_VALUE(w) FILTER (WHERE rn_last = 1)) AS changed
 FROM s GROUP BY zone, valid_time
 """
+
+
+def _widen_sql() -> str:
+    cols = ",\n  ".join(
+        f"MAX(mw) FILTER (WHERE production_type = '{pt}' AND measure = '{m}') AS {c}"
+        for (pt, m), c in zip(schemas.SERIES_LABELS, schemas.SERIES_COLUMNS)
+    )
+    return f"SELECT zone, ingest_ts, local_time,\n  {cols}\nFROM generation_responses GROUP BY zone, ingest_ts, local_time"
+
+
+GENERATION_WIDEN_SQL = _widen_sql()

@@ -227,3 +227,46 @@ UNION ALL
 SELECT 'stg_generation', zone, COUNT(*) FROM generation_landed
 WHERE zone IS NOT NULL AND zone NOT IN ('DE') GROUP BY zone
 """
+
+
+def _models_sql() -> dict[str, str]:
+    from voltcast.operators.compare import FORECAST_VS_ACTUAL_SQL
+    from voltcast.operators.generation import STAGED_GENERATION_SQL
+    from voltcast.operators.weather import NATIONAL_WEATHER_SQL
+
+    return {
+        "stg_weather": "SELECT * FROM weather_landed",
+        "stg_generation": STAGED_GENERATION_SQL,
+        "int_weather_national": NATIONAL_WEATHER_SQL,
+        "int_forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
+    }
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM ({sql})"
+    for m, sql in _models_sql().items()
+    for c in NOT_NULL_COLUMNS
+)
+
+CHECK_UNIQUE_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, zone, valid_time, ingest_ts, "
+    + ("lat, lon" if "lat" in MODEL_KEYS[m] else "CAST(NULL AS DOUBLE) AS lat, CAST(NULL AS DOUBLE) AS lon")
+    + f", COUNT(*) AS n_records FROM ({sql}) GROUP BY {', '.join(MODEL_KEYS[m])} HAVING COUNT(*) > 1"
+    for m, sql in _models_sql().items()
+)
+
+CHECK_LEAD_TIME_SQL = (
+    f"SELECT * FROM ({_models_sql()['int_forecast_vs_actual']}) "
+    "WHERE epoch_us(valid_time) - epoch_us(ingest_ts) < -86400000000"
+)
+
+SOURCE_FRESHNESS_SQL_TEMPLATE = """
+WITH n AS (
+  SELECT 'openmeteo_weather' AS source, MAX(ingest_ts) AS newest_ingest_ts FROM weather_landed
+  UNION ALL SELECT 'entsoe_generation', MAX(ingest_ts) FROM generation_landed
+), a AS (SELECT *, epoch_us(TIMESTAMPTZ '{as_of}') - epoch_us(newest_ingest_ts) AS age_us FROM n)
+SELECT source, newest_ingest_ts, to_microseconds(age_us) AS age,
+  CASE WHEN age_us IS NULL OR age_us > 50 * 3600000000 THEN 'error'
+       WHEN age_us > 26 * 3600000000 THEN 'warn' ELSE 'pass' END AS status
+FROM a
+"""

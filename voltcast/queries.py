@@ -183,6 +183,15 @@ ZONE_AREAS = {
 }
 
 
+ZONE_AREA_LOOKUP_SQL = (
+    "SELECT zone, CASE zone "
+    + " ".join(f"WHEN '{z}' THEN '{a}'" for z, a in ZONE_AREAS.items())
+    + " END AS area_code FROM (SELECT DISTINCT zone FROM generation_responses)"
+)
+
+SOURCE_FRESHNESS_SQL = quality.SOURCE_FRESHNESS_SQL_TEMPLATE.format(as_of=DEFAULT_AS_OF.isoformat())
+
+
 def zone_area_lookup(spark: SparkSession, tables_dir: str, areas: dict[str, str] | None = None) -> DataFrame:
     responses = read_table(spark, tables_dir, "generation_responses")
     return generation.zone_area_lookup(responses, ZONE_AREAS if areas is None else areas)
@@ -340,6 +349,14 @@ def check_ingest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The pull instant stamped by the ingest_stamp report.
 STAMP_INSTANT = dt.datetime(2026, 7, 20, 6, 0, tzinfo=dt.timezone.utc)
 
+INGEST_STAMP_SQL = f"""
+SELECT zone, valid_time, TIMESTAMPTZ '{STAMP_INSTANT.isoformat()}' AS ingest_ts,
+  DATE '{STAMP_INSTANT.date().isoformat()}' AS ingest_date, lat, lon, wind_mw, solar_mw,
+  wind_speed_10m, wind_speed_80m, wind_speed_120m, wind_speed_180m,
+  shortwave_radiation, direct_radiation, diffuse_radiation
+FROM weather_landed
+"""
+
 
 def ingest_stamp(spark: SparkSession, tables_dir: str, ingest_ts: dt.datetime = STAMP_INSTANT) -> DataFrame:
     return landing.ingest_stamp(read_table(spark, tables_dir, "weather_landed"), ingest_ts).select(
