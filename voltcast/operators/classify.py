@@ -32,12 +32,12 @@ HELD_OUT_BUCKETS = 5  # one hour in five is held out
 
 
 def labelled_hours(fva: DataFrame, cells: DataFrame, share: float) -> DataFrame:
-    cap = bounded_broadcast(zone_capacity(cells))
+    cap = bounded_broadcast(zone_capacity(cells), bound=cells)
     rows = fva.join(cap, "zone").where(
         F.col("actual_wind_mw").isNotNull() & F.col("actual_solar_mw").isNotNull() & (F.col("capacity_mw") > 0)
     )
     output = F.col("actual_wind_mw") + F.col("actual_solar_mw")
-    hour = F.hour(F.timestamp_micros(F.unix_micros("valid_time")))
+    hour = F.floor(F.unix_micros("valid_time") / MICROS_PER_HOUR) % 24
     angle = hour * F.lit(2 * math.pi / 24)
     features = [
         *[F.coalesce(F.col(f"{v}_weighted"), F.lit(0.0)).alias(f"f_{v}") for v in schemas.WEATHER_VARIABLES],

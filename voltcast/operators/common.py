@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def proven_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) side. Above the
-    bound the frame is returned unmarked and Spark plans a shuffled join.
+    ``bound`` is a frame known to have at least as many rows as ``df`` (the raw
+    dimension table that ``df`` filters or aggregates); counting it is cheaper
+    than computing ``df``. Above the bound the frame is returned unmarked and
+    Spark plans a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if proven_small(df if bound is None else bound, max_rows):
         return F.broadcast(df)
     return df
 

@@ -199,7 +199,7 @@ def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hou
         .agg(F.min("_step").alias("res_us"))
         .where(F.col("res_us").isNotNull())
     )
-    cap = bounded_broadcast(zone_capacity(cells))
+    cap = bounded_broadcast(zone_capacity(cells), bound=cells)
     low = (
         out.join(cap, "zone")
         .join(res, "zone")

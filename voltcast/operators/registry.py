@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.functions import pad_postcode, shard_number, snap, unit_postcode
 from voltcast.functions.text import root_tag
-from voltcast.operators.common import bounded_broadcast
+from voltcast.operators.common import bounded_broadcast, proven_small
 
 # Keep text exactly as written: a status of '35 ' is not operating.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
@@ -98,21 +98,36 @@ def postcode_lookup(centroids: DataFrame) -> DataFrame:
     )
 
 
-def postcode_fallback(units: DataFrame, lookup: DataFrame) -> DataFrame:
+def postcode_fallback(units: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
     """Locate units lacking a coordinate at their postcode's centroid; drop those still unlocated.
 
-    Units with both coordinates keep them (``exact``). The others take both
-    coordinates from the centroid (``plz_centroid``) through an inner join, so
-    units without a postcode never meet the join and cannot pile onto one key.
+    Units with both coordinates keep them (``exact``); the others take both
+    coordinates from the centroid of their stripped, padded postcode
+    (``plz_centroid``). When the lookup is proven small (``lookup_bound``
+    is the raw centroid table it came from) this is one pass with a broadcast
+    left join. Otherwise the located units go through an inner shuffled join,
+    so units without a postcode never meet the join and cannot pile onto one
+    key, and the exact ones bypass it.
     """
-    exact = units.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+    found = lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    needs = F.col("latitude").isNull() | F.col("longitude").isNull()
+    if proven_small(lookup if lookup_bound is None else lookup_bound):
+        probe = units.withColumn("_plz", F.when(needs, unit_postcode("plz_text")))
+        joined = probe.join(F.broadcast(found), F.col("_plz") == F.col("plz"), "left")
+        return joined.where(~needs | F.col("plz").isNotNull()).select(
+            "technology",
+            F.when(needs, F.col("lat")).otherwise(F.col("latitude")).alias("latitude"),
+            F.when(needs, F.col("lng")).otherwise(F.col("longitude")).alias("longitude"),
+            "capacity_mw",
+            F.when(needs, F.lit("plz_centroid")).otherwise(F.lit("exact")).alias("location_source"),
+        )
+    exact = units.where(~needs).select(
         "technology", "latitude", "longitude", "capacity_mw", F.lit("exact").alias("location_source")
     )
-    missing = units.where(F.col("latitude").isNull() | F.col("longitude").isNull())
     located = (
-        missing.withColumn("_plz", unit_postcode("plz_text"))
-        .join(bounded_broadcast(lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())),
-              F.col("_plz") == F.col("plz"), "inner")
+        units.where(needs)
+        .withColumn("_plz", unit_postcode("plz_text"))
+        .join(found, F.col("_plz") == F.col("plz"), "inner")
         .select(
             "technology",
             F.col("lat").alias("latitude"),
@@ -124,9 +139,9 @@ def postcode_fallback(units: DataFrame, lookup: DataFrame) -> DataFrame:
     return exact.unionByName(located)
 
 
-def located_units(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def located_units(parsed: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
     """Registry elements to located, operating units."""
-    return postcode_fallback(unit_normalize(usable_unit_filter(parsed)), lookup)
+    return postcode_fallback(unit_normalize(usable_unit_filter(parsed)), lookup, lookup_bound)
 
 
 def shard_order(elements: DataFrame) -> DataFrame:
@@ -134,7 +149,7 @@ def shard_order(elements: DataFrame) -> DataFrame:
     return elements.select("source_file").distinct().withColumn("shard_no", shard_number("source_file"))
 
 
-def extraction_audit(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def extraction_audit(parsed: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
     """Per file: elements read, rejected for each reason in order, recovered by postcode, kept.
 
     One pass over the parsed elements: each gets a reason flag, elements that
@@ -155,7 +170,8 @@ def extraction_audit(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     found = bounded_broadcast(
         lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
             F.col("plz").alias("_plz"), F.lit(True).alias("_found")
-        )
+        ),
+        bound=lookup_bound,
     )
     joined = flagged.join(found, "_plz", "left")
     recovered = F.col("missing_coords") & F.coalesce(F.col("_found"), F.lit(False))

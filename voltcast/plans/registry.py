@@ -33,9 +33,9 @@ def registry_job(spark: SparkSession, elements: DataFrame, centroids: DataFrame,
     parsed = registry.parse_registry_elements(elements)
     lookup = registry.postcode_lookup(centroids)
     units_path = os.path.join(out_dir, "units")
-    written = snapshot_write(registry.located_units(parsed, lookup), units_path)
+    written = snapshot_write(registry.located_units(parsed, lookup, centroids), units_path)
     audit_path = os.path.join(out_dir, "extraction_audit")
-    audit = registry.extraction_audit(parsed, lookup).withColumn("shard_no", shard_number("source_file"))
+    audit = registry.extraction_audit(parsed, lookup, centroids).withColumn("shard_no", shard_number("source_file"))
     audit.orderBy(F.col("shard_no").asc_nulls_last(), "source_file").write.mode("overwrite").parquet(audit_path)
     capacity_path = os.path.join(out_dir, "capacity_by_source")
     units = spark.read.parquet(units_path)

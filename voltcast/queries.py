@@ -57,7 +57,11 @@ def centroid_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.located_units(parsed_registry(spark, tables_dir), centroid_lookup(spark, tables_dir))
+    return registry.located_units(
+        parsed_registry(spark, tables_dir),
+        centroid_lookup(spark, tables_dir),
+        read_table(spark, tables_dir, "postcode_centroids"),
+    )
 
 
 def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -284,7 +288,11 @@ def shard_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.extraction_audit(parsed_registry(spark, tables_dir), centroid_lookup(spark, tables_dir))
+    return registry.extraction_audit(
+        parsed_registry(spark, tables_dir),
+        centroid_lookup(spark, tables_dir),
+        read_table(spark, tables_dir, "postcode_centroids"),
+    )
 
 
 def capacity_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
