@@ -57,61 +57,48 @@ def next_day_rows(fva: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def quadratic_fit(rows: DataFrame) -> DataFrame:
-    """Per-zone least-squares fit ``y = a + b x + c x^2`` from ``(zone, x, y)`` rows.
-
-    The predictor is centred on its zone mean before the normal equations are
-    formed (power sums of centred values), which keeps the 3x3 system well
-    conditioned; the fit is solved by Cramer's rule in SQL expressions and
-    mapped back to the raw predictor. The residual sum of squares is taken in
-    a second pass over the rows, which is exact. Everything is grouped per
-    zone with map-side partial sums.
+    """Per-zone least-squares fit ``y = a + b x + c x^2`` from ``(zone, x, y)`` rows, in one pass.
+
+    The normal equations are written in the predictor centred on its mean,
+    where they need only central moments: the variance, skewness and
+    kurtosis of x give its 2nd to 4th central moments, and the covariances of
+    x and x^2 with y give the right-hand side. Spark computes all of these
+    with numerically stable, mergeable updates, so the fit is one grouped
+    aggregation with map-side partial states and no second pass; the
+    residual sum of squares follows from the normal equations. NULL
+    coefficients when fewer than 3 distinct x or no spread in y.
     """
-    means = rows.groupBy("zone").agg(
+    x, y = F.col("x"), F.col("y")
+    m = rows.groupBy("zone").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("x").alias("mx"),
-        F.avg("y").alias("my"),
-        F.count_distinct("x").alias("distinct_x"),
-    )
-    u = F.col("x") - F.col("mx")
-    centred = rows.join(means, "zone")
-    sums = centred.groupBy("zone", "n", "mx", "my", "distinct_x").agg(
-        F.sum(u).alias("s1"), F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"),
-        F.sum(u * u * u * u).alias("s4"),
-        F.sum(F.col("y")).alias("t0"), F.sum(u * F.col("y")).alias("t1"), F.sum(u * u * F.col("y")).alias("t2"),
-        F.sum((F.col("y") - F.col("my")) * (F.col("y") - F.col("my"))).alias("sst"),
+        F.count_distinct(x).alias("distinct_x"),
+        F.avg(x).alias("mx"),
+        F.avg(y).alias("my"),
+        F.var_pop(x).alias("v2"),
+        F.skewness(x).alias("skew"),
+        F.kurtosis(x).alias("kurt"),
+        F.var_pop(y).alias("vy"),
+        F.covar_pop(x, y).alias("cxy"),
+        F.covar_pop(x * x, y).alias("cx2y"),
     )
-    n, s1, s2, s3, s4 = (F.col(c).cast("double") for c in ("n", "s1", "s2", "s3", "s4"))
-    t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
-    det = _det3(n, s1, s2, s1, s2, s3, s2, s3, s4)
-    ap = _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4) / det
-    bp = _det3(n, t0, s2, s1, t1, s3, s2, t2, s4) / det
-    cp = _det3(n, s1, t0, s1, s2, t1, s2, s3, t2) / det
-    usable = (F.col("distinct_x") >= 3) & (F.col("sst") > 0) & (det != 0)
-    mx = F.col("mx")
-    coef = sums.select(
+    v2, mx, my, vy = F.col("v2"), F.col("mx"), F.col("my"), F.col("vy")
+    v3 = F.col("skew") * F.pow(v2, 1.5)
+    v4 = (F.col("kurt") + 3) * v2 * v2
+    t1 = F.col("cxy")
+    t2 = F.col("cx2y") - 2 * mx * F.col("cxy")
+    det = v2 * (v4 - v2 * v2) - v3 * v3
+    bp = (t1 * (v4 - v2 * v2) - v3 * t2) / det
+    cp = (v2 * t2 - v3 * t1) / det
+    ap = my - v2 * cp
+    usable = (F.col("distinct_x") >= 3) & (vy > 0) & (det != 0)
+    return m.select(
         "zone",
-        "n",
-        "sst",
+        F.col("n").cast("bigint").alias("n"),
         F.when(usable, ap - bp * mx + cp * mx * mx).alias("a"),
         F.when(usable, bp - 2 * cp * mx).alias("b"),
         F.when(usable, cp).alias("c"),
+        F.when(usable, (bp * t1 + cp * t2) / vy).alias("r2"),
     )
-    pred = F.col("a") + F.col("b") * F.col("x") + F.col("c") * F.col("x") * F.col("x")
-    ssr = rows.join(coef.select("zone", "a", "b", "c"), "zone").groupBy("zone").agg(
-        F.sum((F.col("y") - pred) * (F.col("y") - pred)).alias("ssr")
-    )
-    return coef.join(ssr, "zone", "left").select(
-        "zone",
-        F.col("n").cast("bigint").alias("n"),
-        "a",
-        "b",
-        "c",
-        F.when(F.col("a").isNotNull(), 1 - F.col("ssr") / F.col("sst")).alias("r2"),
-    )
-
-
-def _det3(a, b, c, d, e, f, g, h, i) -> Column:
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
 def proportional_fit(rows: DataFrame) -> DataFrame:
