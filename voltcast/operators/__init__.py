@@ -1,0 +1 @@
+"""DataFrame operators: weather, forecast responses, generation, comparison, registry, quality."""

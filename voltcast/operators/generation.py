@@ -429,3 +429,17 @@ def _widen_sql() -> str:
 
 
 GENERATION_WIDEN_SQL = _widen_sql()
+
+
+def _ingest_sql() -> str:
+    cols = ",\n  ".join(
+        f"MAX(mw) FILTER (WHERE production_type = '{pt}' AND measure = '{m}') AS {c}"
+        for (pt, m), c in zip(schemas.SERIES_LABELS, schemas.SERIES_COLUMNS)
+    )
+    return (
+        f"SELECT zone, valid_time, ingest_ts, CAST(timezone('UTC', ingest_ts) AS DATE) AS ingest_date,\n  {cols}\n"
+        f"FROM ({LOCAL_DAY_SLICE_SQL}) GROUP BY zone, valid_time, ingest_ts"
+    )
+
+
+GENERATION_INGEST_SQL = _ingest_sql()

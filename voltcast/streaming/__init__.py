@@ -1,0 +1 @@
+"""Structured Streaming models kept current as landed files arrive."""
