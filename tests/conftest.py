@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pandas as pd
@@ -23,6 +24,11 @@ TABLES = [
 ]
 
 
+# Collected timestamps come back as naive local datetimes; pin the local zone to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
