@@ -102,23 +102,28 @@ def quadratic_fit(rows: DataFrame) -> DataFrame:
 
 
 def proportional_fit(rows: DataFrame) -> DataFrame:
-    """Per-zone least-squares fit ``y = k x`` through the origin, with its r^2."""
+    """Per-zone least-squares fit ``y = k x`` through the origin, with its r^2, in one pass.
+
+    k = sum(xy) / sum(x^2); the residual sum of squares is
+    sum(y^2) - sum(xy)^2 / sum(x^2) and the total sum of squares n * var_pop(y),
+    all from one grouped aggregation with map-side partial sums.
+    """
+    x, y = F.col("x"), F.col("y")
     sums = rows.groupBy("zone").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.avg("y").alias("my"),
-    )
-    coef = sums.select("zone", "n", "my", F.try_divide(F.col("sxy"), F.col("sxx")).alias("k"))
-    resid = rows.join(coef, "zone").groupBy("zone").agg(
-        F.sum((F.col("y") - F.col("k") * F.col("x")) ** 2).alias("ssr"),
-        F.sum((F.col("y") - F.col("my")) ** 2).alias("sst"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+        F.var_pop(y).alias("vy"),
     )
-    return coef.join(resid, "zone").select(
+    k = F.try_divide(F.col("sxy"), F.col("sxx"))
+    ssr = F.col("syy") - F.coalesce(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
+    sst = F.col("n") * F.col("vy")
+    return sums.select(
         "zone",
         "n",
-        "k",
-        F.when(F.col("sst") != 0, 1 - F.col("ssr") / F.col("sst")).alias("r2"),
+        k.alias("k"),
+        F.when(sst != 0, 1 - ssr / sst).alias("r2"),
     )
 
 
