@@ -289,3 +289,36 @@ SELECT k.zone, k.n, k.k,
     THEN 1 - SUM((t.y - k.k * t.x) * (t.y - k.k * t.x)) / SUM((t.y - k.my) * (t.y - k.my)) END AS r2
 FROM k JOIN t ON k.zone = t.zone GROUP BY k.zone, k.n, k.k
 """
+
+
+def _low_output_sql(share: float, min_hours: float) -> str:
+    from voltcast.operators.generation import LATEST_ACTUALS_SQL
+
+    return f"""
+WITH l AS ({LATEST_ACTUALS_SQL}),
+o AS (SELECT zone, valid_time, (wind_onshore_mw + COALESCE(wind_offshore_mw, 0.0)) + solar_mw AS output_mw FROM l),
+t AS (SELECT DISTINCT zone, valid_time FROM o),
+d AS (
+  SELECT zone, epoch_us(valid_time) - lag(epoch_us(valid_time)) OVER (PARTITION BY zone ORDER BY valid_time) AS step
+  FROM t
+),
+r AS (SELECT zone, MIN(step) AS res FROM d GROUP BY zone HAVING MIN(step) IS NOT NULL),
+c AS (SELECT zone, SUM(wind_mw) + SUM(solar_mw) AS cap FROM capacity_cells GROUP BY zone),
+low AS (
+  SELECT o.zone, o.valid_time, o.output_mw, r.res FROM o JOIN c ON o.zone = c.zone JOIN r ON o.zone = r.zone
+  WHERE output_mw < {share} * cap
+),
+s AS (
+  SELECT *, CASE WHEN epoch_us(valid_time) - lag(epoch_us(valid_time)) OVER (PARTITION BY zone ORDER BY valid_time)
+                      = res THEN 0 ELSE 1 END AS st
+  FROM low
+),
+g AS (SELECT *, SUM(st) OVER (PARTITION BY zone ORDER BY valid_time ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT zone, MIN(valid_time) AS event_start, MAX(valid_time) + to_microseconds(res) AS event_end,
+  COUNT(*) AS intervals, MIN(output_mw) AS min_output_mw, AVG(output_mw) AS mean_output_mw
+FROM g GROUP BY zone, run, res
+HAVING COUNT(*) * res >= {int(min_hours * 3_600_000_000)}
+"""
+
+
+LOW_OUTPUT_EVENTS_SQL = _low_output_sql(0.1, 3.0)

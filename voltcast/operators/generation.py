@@ -443,3 +443,22 @@ def _ingest_sql() -> str:
 
 
 GENERATION_INGEST_SQL = _ingest_sql()
+
+
+GENERATION_MIX_DAILY_SQL = f"""
+WITH l AS ({LATEST_ACTUALS_SQL}),
+t AS (SELECT DISTINCT zone, valid_time FROM l),
+d AS (
+  SELECT zone, epoch_us(valid_time) - lag(epoch_us(valid_time)) OVER (PARTITION BY zone ORDER BY valid_time) AS step
+  FROM t
+),
+r AS (SELECT zone, COALESCE(MIN(step), 3600000000) AS res FROM d GROUP BY zone),
+long AS (
+  UNPIVOT (SELECT zone, valid_time, {", ".join(schemas.STAGED_COLUMNS)} FROM l)
+  ON {", ".join(schemas.STAGED_COLUMNS)} INTO NAME series VALUE mw
+)
+SELECT long.zone, CAST(timezone('Europe/Brussels', valid_time) AS DATE) AS day, series,
+  COUNT(*) AS intervals, SUM(mw) * res / 3600000000 AS energy_mwh
+FROM long JOIN r ON long.zone = r.zone
+GROUP BY long.zone, day, series, res
+"""

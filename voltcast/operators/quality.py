@@ -270,3 +270,26 @@ SELECT source, newest_ingest_ts, to_microseconds(age_us) AS age,
        WHEN age_us > 26 * 3600000000 THEN 'warn' ELSE 'pass' END AS status
 FROM a
 """
+
+
+DATA_TEST_REPORT_SQL_TEMPLATE = f"""
+WITH tests AS (
+  SELECT 'not_null_' || model || '_' || column_name AS test_name, null_rows AS failures FROM ({CHECK_NOT_NULL_SQL})
+  UNION ALL
+  SELECT 'accepted_values_stg_weather_zone', COUNT(DISTINCT zone) FILTER (WHERE zone NOT IN ('DE'))
+  FROM weather_landed
+  UNION ALL
+  SELECT 'accepted_values_stg_generation_zone', COUNT(DISTINCT zone) FILTER (WHERE zone NOT IN ('DE'))
+  FROM generation_landed
+  UNION ALL
+  SELECT 'unique_' || m.model, COUNT(u.model)
+  FROM (VALUES ('stg_weather'), ('stg_generation'), ('int_weather_national'), ('int_forecast_vs_actual')) m(model)
+  LEFT JOIN ({CHECK_UNIQUE_KEY_SQL}) u ON u.model = m.model
+  GROUP BY m.model
+  UNION ALL
+  SELECT 'lead_time_not_absurdly_negative', COUNT(*) FROM ({CHECK_LEAD_TIME_SQL})
+)
+SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM tests
+UNION ALL
+SELECT 'freshness_' || source, 0, status FROM ({{freshness}})
+"""

@@ -195,6 +195,8 @@ ZONE_AREA_LOOKUP_SQL = (
 
 SOURCE_FRESHNESS_SQL = quality.SOURCE_FRESHNESS_SQL_TEMPLATE.format(as_of=DEFAULT_AS_OF.isoformat())
 
+DATA_TEST_REPORT_SQL = quality.DATA_TEST_REPORT_SQL_TEMPLATE.format(freshness=SOURCE_FRESHNESS_SQL)
+
 
 def zone_area_lookup(spark: SparkSession, tables_dir: str, areas: dict[str, str] | None = None) -> DataFrame:
     responses = read_table(spark, tables_dir, "generation_responses")
