@@ -219,3 +219,46 @@ def test_low_output_classifier_beats_majority_on_held_out_hours(spark, medium):
     accuracy = sum(r["low_output"] == r["predicted_low"] for r in scored) / len(scored)
     assert all(0.0 <= r["p_low"] <= 1.0 for r in scored)
     assert accuracy >= majority - 0.02, (accuracy, majority)
+
+
+def _expected_landing_rows(folder):
+    responses, cells = _responses(folder)
+    rows = []
+    for r, locs, uneven, wrong_count in responses:
+        if uneven or wrong_count:
+            continue
+        for pos, loc in enumerate(locs):
+            c = cells[r["zone"]][pos]
+            h = loc["hourly"]
+            for j, t in enumerate(h["time"]):
+                rows.append((
+                    r["zone"],
+                    dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc),
+                    r["ingest_ts"],
+                    r["ingest_ts"].astimezone(dt.timezone.utc).date(),
+                    c["lat"], c["lon"], c["wind_mw"], c["solar_mw"],
+                    *[h[v][j] for v in schemas.WEATHER_VARIABLES],
+                ))
+    return rows
+
+
+def _key(row):
+    return tuple(repr(v) for v in row)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_weather_ingest_job_lands_exactly_the_valid_rows(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    want = sorted(_expected_landing_rows(path), key=_key)
+    got = sorted(
+        (
+            tuple(
+                v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v
+                for v in r
+            )
+            for r in q.weather_ingest_job(spark, path).collect()
+        ),
+        key=_key,
+    )
+    assert len(got) == len(want)
+    assert got == want
