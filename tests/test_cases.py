@@ -44,6 +44,7 @@ def generation_rows(spark, rows):
 
 @pytest.fixture()
 def weather_case(spark):
+    # Three grid cells of one pull, made up for the test.
     pull = dict(zone="DE", valid_time=ts(2026, 7, 21, 12), ingest_ts=ts(2026, 7, 20, 6), ingest_date=dt.date(2026, 7, 20))
     return weather_rows(spark, [
         {**pull, "lat": 54.0, "lon": 9.0, "wind_mw": 300.0, "solar_mw": 0.0, "wind_speed_10m": 8.0,
@@ -57,6 +58,7 @@ def weather_case(spark):
 
 @pytest.fixture()
 def generation_case(spark):
+    # Generation pulls made up for the test: a revision, a quarter hour and a missing onshore value.
     day = dt.date(2026, 7, 22)
     return generation_rows(spark, [
         dict(zone="DE", valid_time=ts(2026, 7, 21, 12), ingest_ts=ts(2026, 7, 22, 6), ingest_date=day,
@@ -270,7 +272,7 @@ def test_freshness_grades(spark, age_h, status):
 
 
 def test_checks_find_planted_defects(spark, weather_case):
-    # Planted defects: a NULL zone, a zone outside the accepted set and a repeated row.
+    # Planted defects, made up for the test: a NULL zone, a zone outside the accepted set, a repeated row.
     bad = weather_case.unionByName(weather_case.limit(1)).unionByName(
         weather_case.limit(1).withColumn("zone", F.lit("FR"))
     ).unionByName(weather_case.limit(1).withColumn("zone", F.lit(None).cast("string")))
@@ -289,6 +291,7 @@ def test_elapsed_micros_negative(spark):
 
 
 def test_generation_widen_labels(spark):
+    # Provider rows made up for the test, with one misspelt production type.
     raw = spark.createDataFrame([
         ("DE", ts(2026, 7, 22, 6), "2026-07-21T00:00+02:00", "Fossil Brown coal/Lignite", "Actual Aggregated", 1.0),
         ("DE", ts(2026, 7, 22, 6), "2026-07-21T00:00+02:00", "Hydro Pumped Storage", "Actual Consumption", 2.0),
@@ -319,6 +322,7 @@ def test_rows_survive_repartitioning(spark, weather_case):
 
 
 def test_low_output_events(spark):
+    # A one-cell grid and hourly outputs made up for the test.
     cells = spark.createDataFrame([("DE", 0, 50.0, 8.0, 100.0, 100.0)], schemas.CAPACITY_CELLS)
     base = ts(2026, 1, 1)
     outs = [5, 5, 50, 5, 5, 5, 5, 300]

@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 @pytest.fixture()
 def one_row(spark):
+    # One forecast row made up for the test.
     return spark.createDataFrame([("2026-07-21T00:00:00Z", 5.4)], "valid_time string, wind_speed_10m double").select(
         F.to_timestamp("valid_time").alias("valid_time"), "wind_speed_10m"
     )
