@@ -286,13 +286,12 @@ def _desc_nulls_last_key(c: Column) -> Column:
     return F.struct(c.isNull().alias("n"), (-c).alias("v"))
 
 
-def approx_actual_quantiles(latest_output: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile of actual wind output per zone."""
+def approx_actual_quantiles(latest_output: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 95th percentile of actual wind output per zone, from one sketch per zone."""
     v = F.col("actual_wind_mw")
-    return latest_output.groupBy("zone").agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, 0.5, accuracy).alias("p50"),
-        F.percentile_approx(v, 0.95, accuracy).alias("p95"),
+    q = F.percentile_approx(v, [0.5, 0.95], accuracy)
+    return latest_output.groupBy("zone").agg(F.count(v).alias("n"), q.alias("_q")).select(
+        "zone", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
     )
 
 

@@ -190,19 +190,18 @@ def _close(a: Column, b: Column, rel: float = 1e-9) -> Column:
     return F.coalesce(F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
 
 
-def approx_wind_speed_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_wind_speed_quantiles(staged: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of cell wind speed at 120 m per pull.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so the pull-level
-    aggregation is combined map-side; a relative rank error of 1/accuracy is
-    well inside one percent.
+    One mergeable quantile sketch per pull answers all three percentiles, so
+    the aggregation combines map-side and keeps one small sketch per group; a
+    relative rank error of 1/accuracy is ten times inside one percent.
     """
     v = F.col("wind_speed_120m")
-    return staged.groupBy("zone", "ingest_ts").agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, 0.1, accuracy).alias("p10"),
-        F.percentile_approx(v, 0.5, accuracy).alias("p50"),
-        F.percentile_approx(v, 0.9, accuracy).alias("p90"),
+    q = F.percentile_approx(v, [0.1, 0.5, 0.9], accuracy)
+    return staged.groupBy("zone", "ingest_ts").agg(F.count(v).alias("n"), q.alias("_q")).select(
+        "zone", "ingest_ts", "n",
+        F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
     )
 
 
