@@ -32,3 +32,20 @@ def test_export_files_round_trip(spark, small, tmp_path):
     split = sorted(map(tuple, registry.parse_registry_elements(elements_table(spark, str(tmp_path))).collect()),
                    key=repr)
     assert split == want
+
+
+def test_centroid_csv_round_trip(spark, small, tmp_path):
+    from voltcast.sources.centroid_files import read_postcode_centroid_file
+
+    rows = sorted(pq.read_table(os.path.join(small, "postcode_centroids.parquet")).to_pylist(),
+                  key=lambda r: r["line_no"])
+    path = tmp_path / "plz_centroids.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("plz,lat,lng\n")
+        for r in rows:
+            lat = "" if r["lat"] is None else repr(r["lat"])
+            lng = "" if r["lng"] is None else repr(r["lng"])
+            f.write(f"{r['plz']},{lat},{lng}\n")
+    got = sorted(tuple(r) for r in read_postcode_centroid_file(spark, str(path)).collect())
+    want = sorted((r["line_no"], r["plz"], r["lat"], r["lng"]) for r in rows)
+    assert got == want

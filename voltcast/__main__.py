@@ -1,7 +1,7 @@
 """Command-line entry points for the operational jobs.
 
     python -m voltcast daily --as-of 2026-07-21T06:00:00+00:00 --tables DIR \
-        --weather-store DIR --generation-store DIR --models DIR --quarantine DIR
+        --weather-store DIR --generation-store DIR --models DIR --quarantine DIR [--areas DE=DE_LU,FR=FR]
     python -m voltcast registry --xml-dir DIR --plz-centroids PATH --out DIR
     python -m voltcast grid --units PATH --out PATH
 
@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 from voltcast import schemas
 from voltcast.plans import models
 from voltcast.plans import registry as registry_plans
+from voltcast.sources.centroid_files import read_postcode_centroid_file
 from voltcast.sources.registry_files import elements_table
 from voltcast.sources.tables import read_table
 
@@ -39,6 +40,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> dict:
         args.generation_store,
         args.models,
         args.quarantine,
+        areas=_areas(args.areas),
         fail_on_tests=args.fail_on_tests,
     )
     return {
@@ -46,12 +48,26 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> dict:
         "quarantined": run.weather.quarantined,
         "generation_rows": run.generation.rows_written,
         "steps": run.steps,
-        "tests_failed": run.error,
+        "tests_failed": sorted(
+            r["test_name"] for r in run.tests.where("status IN ('fail', 'error')").collect()
+        ) if run.tests is not None else None,
     }
 
 
+def _areas(text: str | None) -> dict[str, str]:
+    """``DE=DE_LU,FR=FR`` as a map; the fixed DE entry is always present."""
+    areas = dict(schemas.DEFAULT_ZONE_AREAS)
+    for item in filter(None, (text or "").split(",")):
+        zone, _, area = item.partition("=")
+        areas[zone.strip()] = area.strip()
+    return areas
+
+
 def _registry(spark: SparkSession, args: argparse.Namespace) -> dict:
-    centroids = spark.read.schema(schemas.POSTCODE_CENTROIDS).parquet(args.plz_centroids)
+    if args.plz_centroids.endswith(".csv"):
+        centroids = read_postcode_centroid_file(spark, args.plz_centroids)
+    else:
+        centroids = spark.read.schema(schemas.POSTCODE_CENTROIDS).parquet(args.plz_centroids)
     run = registry_plans.registry_job(spark, elements_table(spark, args.xml_dir), centroids, args.out)
     return {"units": run.units_written, "units_path": run.units_path, "audit_path": run.audit_path}
 
@@ -69,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--as-of", required=True)
     for name in ("tables", "weather-store", "generation-store", "models", "quarantine"):
         daily.add_argument(f"--{name}", required=True)
+    daily.add_argument("--areas", help="zone to market-area codes, ZONE=AREA,... (DE=DE_LU is always set)")
     daily.add_argument("--fail-on-tests", action="store_true")
     reg = sub.add_parser("registry", help="registry export to located units and reports")
     reg.add_argument("--xml-dir", required=True)
