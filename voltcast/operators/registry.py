@@ -378,3 +378,5 @@ SELECT DISTINCT source_file,
        THEN TRY_CAST(regexp_extract(source_file, '^EinheitenSolar_([0-9]+)\\.xml$', 1) AS INTEGER) END AS shard_no
 FROM registry_elements
 """
+
+UNITS_UNION_SQL = f"SELECT source_file, technology, unit_id FROM ({REGISTRY_SCAN_SQL})"
