@@ -61,9 +61,5 @@ def parse_offset_minutes(text: Column | str) -> Column:
     return F.to_timestamp(_c(text), "yyyy-MM-dd'T'HH:mmXXX")
 
 
-def floor_to_hour(ts: Column | str) -> Column:
-    return F.timestamp_micros(F.floor(F.unix_micros(_c(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
-
-
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x

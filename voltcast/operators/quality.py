@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltcast import schemas
 from voltcast.functions import elapsed, elapsed_micros, utc_date
@@ -201,10 +200,6 @@ def _aware(ts: dt.datetime) -> dt.datetime:
     return ts.astimezone(dt.timezone.utc)
 
 
-EMPTY_REPORT = T.StructType(
-    [T.StructField("test_name", T.StringType()), T.StructField("failures", T.LongType()),
-     T.StructField("status", T.StringType())]
-)
 
 
 def failed_tests(report_rows: Sequence) -> list[str]:

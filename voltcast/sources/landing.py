@@ -107,10 +107,6 @@ def landed_pulls(spark: SparkSession, store: str) -> DataFrame:
         raise
 
 
-def utc_landing_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("ingest_date", utc_date("ingest_ts"))
-
-
 def snapshot_write(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned table with ``df``; returns the row count written."""
     return write_counted(df, path, mode="overwrite")
