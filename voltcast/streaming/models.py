@@ -6,9 +6,9 @@ state lives in the query's checkpoint, so a restarted query resumes exactly
 where it stopped, and no watermark is set, because late and revised rows must
 never be dropped. Every micro-batch emits the groups it changed (update
 mode); ``foreachBatch`` replaces those rows, by key, in a partitioned model
-table. Each micro-batch's output is first written to a staging table in the
-shared checkpoint folder, so the merge and the follow-up refresh read it
-without running the stateful step again. Replacing by key is idempotent, so a
+table. Each micro-batch's output is first written to a staging folder beside
+the query's checkpoint (replaced by the next micro-batch), so the merge and the
+follow-up refresh read it without running the stateful step again. Replacing by key is idempotent, so a
 micro-batch that is re-run after a failure leaves the same table.
 """
 
@@ -36,6 +36,11 @@ class StreamPaths:
     checkpoint: str
     table: str
 
+    @property
+    def staging(self) -> str:
+        """Folder the current micro-batch's output is staged in, beside the checkpoint."""
+        return self.checkpoint.rstrip("/") + "-staging"
+
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -77,7 +82,7 @@ def run_weather_landing_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = incremental.stage(spark, batch.withColumn("pull_date", utc_date("ingest_ts")))
+        rows = incremental.stage(spark, batch.withColumn("pull_date", utc_date("ingest_ts")), paths.staging)
         incremental.replace_national_rows(spark, paths.table, rows)
         if on_update is not None:
             on_update(rows.select("zone", "valid_time").distinct())
@@ -127,6 +132,7 @@ def run_latest_actuals_stream(
             batch.withColumn("valid_month", incremental.valid_month("valid_time")).select(
                 *[f.name for f in incremental.CURRENT_ACTUALS_SCHEMA.fields]
             ),
+            paths.staging,
         )
         incremental.replace_rows(
             spark, paths.table, rows, ["zone", "valid_time"], incremental.ACTUALS_PARTITIONS,
