@@ -7,14 +7,15 @@ shuffles one row per vintage-hour and one per interval, never raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltcast import schemas
 from voltcast.functions import elapsed, elapsed_micros
 from voltcast.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from voltcast.operators.common import bounded_broadcast
-from voltcast.operators.generation import actual_wind
+from voltcast.operators.generation import actual_wind, zone_resolution
+from voltcast.operators.sequence import running_sum, with_previous
 
 
 def latest_output(latest: DataFrame) -> DataFrame:
@@ -175,36 +176,28 @@ def zone_capacity(cells: DataFrame) -> DataFrame:
 def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hours: float) -> DataFrame:
     """Maximal runs of consecutive intervals whose wind plus solar output stays below a capacity share.
 
-    Runs are numbered by a running count of run starts over the low
-    intervals of each zone, then reduced to one row per run. The per-zone
-    windows hold one row per distinct interval of the zone's newest actuals,
-    which grows with the covered time span, not with the number of pulls.
+    A low interval starts a run unless the previous low interval of its zone
+    is exactly one resolution earlier; runs are numbered by a running count of
+    starts. Both the predecessor and the running count come from two-level
+    ordered scans (day buckets), so no task holds a whole zone, and each run
+    reduces to one row with combinable aggregates.
     """
     out = latest_output(latest).select(
         "zone", "valid_time", (F.col("actual_wind_mw") + F.col("actual_solar_mw")).alias("output_mw")
     )
-    w_all = Window.partitionBy("zone").orderBy("valid_time")
-    times = out.select("zone", "valid_time").distinct()
-    res = (
-        times.withColumn("_step", F.unix_micros("valid_time") - F.unix_micros(F.lag("valid_time").over(w_all)))
-        .groupBy("zone")
-        .agg(F.min("_step").alias("res_us"))
-        .where(F.col("res_us").isNotNull())
-    )
+    res = zone_resolution(latest).where(F.col("resolution_us").isNotNull())
     cap = bounded_broadcast(zone_capacity(cells), bound=cells)
     low = (
         out.join(cap, "zone")
         .join(res, "zone")
         .where(F.col("output_mw") < F.lit(share) * F.col("capacity_mw"))
     )
-    # A run starts where the previous low interval is not exactly one resolution earlier.
-    w_low = Window.partitionBy("zone").orderBy("valid_time")
-    gap = F.unix_micros("valid_time") - F.unix_micros(F.lag("valid_time").over(w_low))
-    starts = low.withColumn("_start", F.when(gap.isNull() | (gap != F.col("res_us")), 1).otherwise(0))
-    islands = starts.withColumn(
-        "_run", F.sum("_start").over(w_low.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    step = F.unix_micros("valid_time") - F.unix_micros("prev")
+    starts = with_previous(low, "zone", "valid_time").withColumn(
+        "_start", F.when(F.col("prev").isNull() | (step != F.col("resolution_us")), 1).otherwise(0)
     )
-    events = islands.groupBy("zone", "_run", "res_us").agg(
+    runs = running_sum(starts, "zone", "valid_time", "_start", "_run")
+    events = runs.groupBy("zone", "_run", "resolution_us").agg(
         F.min("valid_time").alias("event_start"),
         F.max("valid_time").alias("_last"),
         F.count(F.lit(1)).alias("intervals"),
@@ -212,11 +205,11 @@ def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hou
         F.avg("output_mw").alias("mean_output_mw"),
     )
     return events.where(
-        F.col("intervals") * F.col("res_us") >= F.lit(min_hours * MICROS_PER_HOUR)
+        F.col("intervals") * F.col("resolution_us") >= F.lit(min_hours * MICROS_PER_HOUR)
     ).select(
         "zone",
         "event_start",
-        F.timestamp_micros(F.unix_micros("_last") + F.col("res_us")).alias("event_end"),
+        F.timestamp_micros(F.unix_micros("_last") + F.col("resolution_us")).alias("event_end"),
         "intervals",
         "min_output_mw",
         "mean_output_mw",

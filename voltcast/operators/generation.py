@@ -23,6 +23,7 @@ from voltcast.functions import (
     utc_date,
 )
 from voltcast.functions.time import MICROS_PER_HOUR
+from voltcast.operators.sequence import with_previous
 
 # --- raw responses -------------------------------------------------------------------------
 
@@ -190,13 +191,13 @@ def renewable_share(latest: DataFrame) -> DataFrame:
 def zone_resolution(latest: DataFrame, default_minutes: int | None = None) -> DataFrame:
     """Smallest step between a zone's consecutive distinct interval starts, in microseconds.
 
-    Computed as a per-zone minimum of consecutive differences; the window is
-    over distinct instants of one zone, which are few (one per interval).
+    Each instant's predecessor comes from a two-level ordered scan (day
+    buckets), and the steps reduce to a per-zone minimum with map-side
+    partial aggregation.
     """
     times = latest.select("zone", "valid_time").distinct()
-    w = Window.partitionBy("zone").orderBy("valid_time")
-    steps = times.withColumn(
-        "_step", F.unix_micros("valid_time") - F.unix_micros(F.lag("valid_time").over(w))
+    steps = with_previous(times, "zone", "valid_time").withColumn(
+        "_step", F.unix_micros("valid_time") - F.unix_micros("prev")
     )
     res = steps.groupBy("zone").agg(F.min("_step").alias("resolution_us"))
     if default_minutes is not None:
@@ -209,13 +210,16 @@ def zone_resolution(latest: DataFrame, default_minutes: int | None = None) -> Da
 def check_generation_gaps(latest: DataFrame) -> DataFrame:
     """Runs of missing intervals between reported ones in each zone's newest actuals."""
     times = latest.select("zone", "valid_time").distinct()
-    w = Window.partitionBy("zone").orderBy("valid_time")
-    pairs = times.select(
-        "zone",
-        F.col("valid_time").alias("gap_after"),
-        F.lead("valid_time").over(w).alias("gap_before"),
-    ).where(F.col("gap_before").isNotNull())
-    pairs = pairs.withColumn("_diff", F.unix_micros("gap_before") - F.unix_micros("gap_after"))
+    pairs = (
+        with_previous(times, "zone", "valid_time")
+        .where(F.col("prev").isNotNull())
+        .select(
+            "zone",
+            F.col("prev").alias("gap_after"),
+            F.col("valid_time").alias("gap_before"),
+            (F.unix_micros("valid_time") - F.unix_micros("prev")).alias("_diff"),
+        )
+    )
     res = pairs.groupBy("zone").agg(F.min("_diff").alias("_res"))
     return (
         pairs.join(res, "zone")
