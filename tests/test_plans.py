@@ -65,3 +65,13 @@ def test_landing_scan_prunes_partitions(spark, small, tmp_path):
     )
     text = plan(scan)
     assert "PartitionFilters: [isnotnull(zone" in text and "(zone#" in text
+
+
+@pytest.mark.parametrize("name", ["forecast_explode", "grid_attach", "forecast_response_quarantine"])
+def test_each_body_is_parsed_once(spark, small, name):
+    assert plan(getattr(q, name)(spark, small)).count("from_json(ArrayType") == 1
+
+
+@pytest.mark.parametrize("name", ["usable_unit_filter", "postcode_fallback", "capacity_grid_build"])
+def test_each_registry_element_is_parsed_once(spark, small, name):
+    assert plan(getattr(q, name)(spark, small)).count("from_xml(") == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import weakref
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (capacity grid, postcode centroids, per-zone counts) stay far
@@ -50,3 +50,14 @@ def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots, *keys)
     return df
+
+
+def computed_once(expr: Column, name: str) -> Column:
+    """A generator yielding ``expr`` as column ``name``, one row per input row.
+
+    Use in ``select`` for an expensive expression (parsing a document) that
+    later filters test: the optimizer pushes filters through projections by
+    copying the projected expression, so a projected parse would run once per
+    use; it never pushes a filter on generator output below the generator.
+    """
+    return F.inline(F.array(F.struct(expr.alias(name))))

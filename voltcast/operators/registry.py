@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.functions import pad_postcode, shard_number, snap, unit_postcode
 from voltcast.functions.text import root_tag
-from voltcast.operators.common import bounded_broadcast, proven_small
+from voltcast.operators.common import bounded_broadcast, computed_once, proven_small
 
 # Keep text exactly as written: a status of '35 ' is not operating.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
@@ -33,12 +33,13 @@ def parse_registry_elements(elements: DataFrame) -> DataFrame:
     """One row per element with the fields the extraction needs, as raw text.
 
     An empty child element gives '' and an absent one NULL; surrounding spaces
-    are kept.
+    are kept. Each element is parsed once (``computed_once``), however many
+    filters test its fields afterwards.
     """
     parsed = elements.select(
         "source_file",
         technology_of(root_tag("unit_xml")).alias("technology"),
-        F.from_xml("unit_xml", schemas.REGISTRY_ELEMENT_SCHEMA, XML_OPTIONS).alias("_e"),
+        computed_once(F.from_xml("unit_xml", schemas.REGISTRY_ELEMENT_SCHEMA, XML_OPTIONS), "_e"),
     )
     return parsed.select(
         "source_file",
