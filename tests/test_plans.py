@@ -67,11 +67,21 @@ def test_landing_scan_prunes_partitions(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(zone" in text and "(zone#" in text
 
 
-@pytest.mark.parametrize("name", ["forecast_explode", "grid_attach", "forecast_response_quarantine"])
+@pytest.mark.parametrize("name", ["forecast_explode", "grid_attach"])
 def test_each_body_is_parsed_once(spark, small, name):
     assert plan(getattr(q, name)(spark, small)).count("from_json(ArrayType") == 1
 
 
+def test_quarantine_parses_each_body_once(spark, small):
+    from voltcast.operators import forecast
+    from voltcast.sources.tables import read_table
+
+    rejected = forecast.forecast_response_quarantine(
+        read_table(spark, small, "forecast_responses"), read_table(spark, small, "capacity_cells")
+    )
+    assert plan(rejected).count("from_json(ArrayType") == 1
+
+
 @pytest.mark.parametrize("name", ["usable_unit_filter", "postcode_fallback", "capacity_grid_build"])
 def test_each_registry_element_is_parsed_once(spark, small, name):
     assert plan(getattr(q, name)(spark, small)).count("from_xml(") == 1

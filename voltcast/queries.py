@@ -136,9 +136,15 @@ def forecast_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.forecast_response_quarantine(
-        read_table(spark, tables_dir, "forecast_responses"), read_table(spark, tables_dir, "capacity_cells")
+    """Rejected responses, written to a quarantine table and read back (without their bodies)."""
+    path = os.path.join(fresh_dir(spark, "quarantine"), "forecast_responses")
+    ingest.quarantine_job(
+        spark,
+        read_table(spark, tables_dir, "forecast_responses"),
+        read_table(spark, tables_dir, "capacity_cells"),
+        path,
     )
+    return spark.read.parquet(path).select("zone", "ingest_ts", "reason", "locations", "expected_locations")
 
 
 def grid_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
