@@ -45,7 +45,8 @@ def generation_rows(spark, rows):
 @pytest.fixture()
 def weather_case(spark):
     # Three grid cells of one pull, made up for the test.
-    pull = dict(zone="DE", valid_time=ts(2026, 7, 21, 12), ingest_ts=ts(2026, 7, 20, 6), ingest_date=dt.date(2026, 7, 20))
+    pull = dict(zone="DE", valid_time=ts(2026, 7, 21, 12), ingest_ts=ts(2026, 7, 20, 6),
+                ingest_date=dt.date(2026, 7, 20))
     return weather_rows(spark, [
         {**pull, "lat": 54.0, "lon": 9.0, "wind_mw": 300.0, "solar_mw": 0.0, "wind_speed_10m": 8.0,
          "wind_speed_80m": 10.0, "shortwave_radiation": 100.0},
@@ -214,7 +215,8 @@ def test_registry_units_and_audit(spark):
              ("total", "wrong_status", "missing_capacity", "missing_coords", "recovered", "kept")}
     assert total == dict(total=8, wrong_status=2, missing_capacity=1, missing_coords=3, recovered=2, kept=4)
     for a in audit.values():
-        assert a["total"] == a["wrong_status"] + a["missing_capacity"] + a["missing_coords"] - a["recovered"] + a["kept"]
+        rejected = a["wrong_status"] + a["missing_capacity"] + a["missing_coords"] - a["recovered"]
+        assert a["total"] == rejected + a["kept"]
 
 
 def test_registry_scan_keeps_spaces_and_empty_text(spark):

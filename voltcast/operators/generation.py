@@ -428,7 +428,10 @@ def _widen_sql() -> str:
         f"MAX(mw) FILTER (WHERE production_type = '{pt}' AND measure = '{m}') AS {c}"
         for (pt, m), c in zip(schemas.SERIES_LABELS, schemas.SERIES_COLUMNS)
     )
-    return f"SELECT zone, ingest_ts, local_time,\n  {cols}\nFROM generation_responses GROUP BY zone, ingest_ts, local_time"
+    return (
+        f"SELECT zone, ingest_ts, local_time,\n  {cols}\n"
+        "FROM generation_responses GROUP BY zone, ingest_ts, local_time"
+    )
 
 
 GENERATION_WIDEN_SQL = _widen_sql()

@@ -222,7 +222,11 @@ def grid_location_quality(units: DataFrame, step: float = 0.5) -> DataFrame:
     centroid = F.when(F.col("location_source") == "plz_centroid", F.col("capacity_mw")).otherwise(F.lit(0.0))
     return (
         cells.groupBy("lat", "lon")
-        .agg(F.count(F.lit(1)).alias("units"), F.sum("capacity_mw").alias("total_mw"), F.sum(centroid).alias("centroid_mw"))
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.sum("capacity_mw").alias("total_mw"),
+            F.sum(centroid).alias("centroid_mw"),
+        )
         .withColumn("centroid_share", F.try_divide(F.col("centroid_mw"), F.col("total_mw")))
     )
 

@@ -294,8 +294,10 @@ WITH cell AS (
 )
 SELECT l.zone, l.ingest_ts, landed_wind_mw, landed_solar_mw,
   COALESCE(gw, 0.0) AS grid_wind_mw, COALESCE(gs, 0.0) AS grid_solar_mw,
-  COALESCE(abs(landed_wind_mw - COALESCE(gw, 0.0)) <= 1e-9 * greatest(abs(landed_wind_mw), abs(COALESCE(gw, 0.0))), false)
-  AND COALESCE(abs(landed_solar_mw - COALESCE(gs, 0.0)) <= 1e-9 * greatest(abs(landed_solar_mw), abs(COALESCE(gs, 0.0))), false)
+  COALESCE(abs(landed_wind_mw - COALESCE(gw, 0.0))
+           <= 1e-9 * greatest(abs(landed_wind_mw), abs(COALESCE(gw, 0.0))), false)
+  AND COALESCE(abs(landed_solar_mw - COALESCE(gs, 0.0))
+           <= 1e-9 * greatest(abs(landed_solar_mw), abs(COALESCE(gs, 0.0))), false)
   AS matches
 FROM landed l LEFT JOIN grid g ON l.zone = g.zone
 """

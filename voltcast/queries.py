@@ -444,4 +444,5 @@ def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
     from voltcast.operators import classify
 
-    return classify.low_output_classifier(fva(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells"), share)
+    cells = read_table(spark, tables_dir, "capacity_cells")
+    return classify.low_output_classifier(fva(spark, tables_dir), cells, share)

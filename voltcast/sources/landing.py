@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +55,8 @@ def landing_write(
 ) -> int:
     """Append one pull to its zone and landing-day folder; returns the number of rows written.
 
-    Guards run first. The row count is observed while writing, so the batch is
-    computed only once.
+    Guards run first. The batch is persisted while it is counted and written,
+    so it is computed only once.
     """
     ts = landing_guards(df, ingest_ts)
     stamped = ingest_stamp(df.withColumn("zone", F.lit(zone)), ts)
@@ -64,17 +65,23 @@ def landing_write(
 
 def append_partitioned(rows: DataFrame, store: str) -> int:
     """Append rows that carry ``zone`` and ``ingest_date`` to the store; returns the row count."""
-    obs = Observation("landed")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
-    return int(obs.get["rows"])
+    return _counted_write(rows, lambda df: df.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store))
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "append") -> int:
-    """Write ``df`` to an unpartitioned table and return the rows written, counted while writing."""
-    obs = Observation("written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    """Write ``df`` to an unpartitioned table and return the rows written."""
+    return _counted_write(df, lambda d: d.write.mode(mode).parquet(path))
+
+
+def _counted_write(df: DataFrame, write) -> int:
+    """Count and write ``df`` from one computation (persisted, spilling to disk)."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = kept.count()
+        write(kept)
+    finally:
+        kept.unpersist()
+    return rows
 
 
 def land_pulls(rows: DataFrame, store: str, allow_empty: bool = False) -> DataFrame:
