@@ -3,8 +3,10 @@
 ``tables_dir`` holds one Parquet dataset per table (``weather_landed``,
 ``generation_landed``, ``capacity_cells``, ``forecast_responses``,
 ``generation_responses``, ``registry_elements``, ``postcode_centroids``).
-Every function reads only the tables it needs, with declared schemas, and
-returns a lazy DataFrame; nothing is collected.
+Every function reads only the tables it needs, with declared schemas. Table
+reports return a lazy DataFrame; job reports run their job, writing under a
+new folder of the session's shared folder (``spark.checkpoint.dir``), and
+return what the job wrote, read back.
 """
 
 from __future__ import annotations
