@@ -273,7 +273,7 @@ def test_freshness_grades(spark, age_h, status):
     assert rows["g"]["status"] == "error" and rows["g"]["newest_ingest_ts"] is None
 
 
-def test_checks_find_planted_defects(spark, weather_case):
+def test_data_tests_find_planted_defects(spark, weather_case):
     # Planted defects, made up for the test: a NULL zone, a zone outside the accepted set, a repeated row.
     bad = weather_case.unionByName(weather_case.limit(1)).unionByName(
         weather_case.limit(1).withColumn("zone", F.lit("FR"))
