@@ -84,18 +84,20 @@ def _counted_write(df: DataFrame, write) -> int:
     return rows
 
 
-def land_pulls(rows: DataFrame, store: str, allow_empty: bool = False) -> DataFrame:
+def land_pulls(rows: DataFrame, store: str, allow_empty: bool = False) -> list[tuple]:
     """Append many stamped pulls (rows with ``zone``, ``ingest_ts``, ``ingest_date``) at once.
 
-    Returns the rows written per pull. An empty batch is refused unless
+    Returns (zone, ingest_ts, rows_written) per pull, one small row per pull,
+    counted before the write; a batch without rows is refused unless
     ``allow_empty``, in which case nothing is written.
     """
-    if rows.isEmpty():
+    per_pull = [tuple(r) for r in rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1))).collect()]
+    if not per_pull:
         if not allow_empty:
             raise ValueError("refusing to land an empty batch")
-        return rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1)).alias("rows_written"))
+        return []
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
-    return rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1)).alias("rows_written"))
+    return per_pull
 
 
 def landing_scan(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
