@@ -31,34 +31,42 @@ DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def staged_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged weather model over the landed weather table."""
     return weather.stage_weather(read_table(spark, tables_dir, "weather_landed"))
 
 
 def staged_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged generation model over the landed generation table."""
     return generation.stage_generation(read_table(spark, tables_dir, "generation_landed"))
 
 
 def national(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National weather: capacity-weighted means and capacity totals per zone, valid hour and vintage."""
     return weather.national_weather(staged_weather(spark, tables_dir))
 
 
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest pull per zone and interval of the staged generation."""
     return generation.latest_actuals(staged_generation(spark, tables_dir))
 
 
 def fva(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every national vintage joined to the newest actual output of its zone and hour."""
     return compare.forecast_vs_actual(national(spark, tables_dir), latest(spark, tables_dir))
 
 
 def parsed_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry unit elements parsed to raw text fields."""
     return registry.parse_registry_elements(read_table(spark, tables_dir, "registry_elements"))
 
 
 def centroid_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postcode centroid lookup: five-digit postcodes, the last line winning."""
     return registry.postcode_lookup(read_table(spark, tables_dir, "postcode_centroids"))
 
 
 def units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located, operating wind and solar units."""
     return registry.located_units(
         parsed_registry(spark, tables_dir),
         centroid_lookup(spark, tables_dir),
@@ -67,6 +75,7 @@ def units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The two staged and the two modelled tables the data tests cover."""
     return {
         "stg_weather": staged_weather(spark, tables_dir),
         "stg_generation": staged_generation(spark, tables_dir),
@@ -76,6 +85,7 @@ def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def landed_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The landed tables graded by the freshness rules, by source name."""
     return {name: read_table(spark, tables_dir, table) for name, table in quality.FRESHNESS_SOURCES.items()}
 
 
@@ -83,50 +93,61 @@ def landed_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def stage_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed weather as the staged model, values unchanged."""
     return staged_weather(spark, tables_dir)
 
 
 def weighted_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity-weighted mean of each forecast variable per zone, valid hour and vintage."""
     return weather.weighted_weather(staged_weather(spark, tables_dir))
 
 
 def capacity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind and solar capacity behind each national forecast group."""
     return weather.capacity_totals(staged_weather(spark, tables_dir))
 
 
 def national_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national weather model: weighted means and capacity totals in one row per group."""
     return national(spark, tables_dir)
 
 
 def lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead time of each vintage and valid hour, exact and signed."""
     return weather.lead_time(staged_weather(spark, tables_dir))
 
 
 def latest_national_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest vintage's national row per zone and valid hour."""
     return weather.latest_national_forecast(national(spark, tables_dir))
 
 
 def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How successive vintages disagree about each zone and hour."""
     return weather.forecast_revision_spread(national(spark, tables_dir))
 
 
 def weather_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing forecast values per pull and variable."""
     return weather.weather_null_report(staged_weather(spark, tables_dir))
 
 
 def check_forecast_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed pull holds every grid cell for each of its hours, once."""
     return weather.check_forecast_completeness(
         staged_weather(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells")
     )
 
 
 def capacity_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity copied into each landed pull against the zone's current grid."""
     return weather.capacity_reconciliation(
         staged_weather(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells")
     )
 
 
 def approx_wind_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of wind at 120 m per pull."""
     return weather.approx_wind_speed_quantiles(staged_weather(spark, tables_dir))
 
 
@@ -134,6 +155,7 @@ def approx_wind_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def forecast_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored responses as one row per location and hour."""
     return forecast.forecast_explode(read_table(spark, tables_dir, "forecast_responses"))
 
 
@@ -150,6 +172,7 @@ def forecast_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def grid_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploded rows of valid responses with their grid cells attached by position."""
     responses = read_table(spark, tables_dir, "forecast_responses")
     cells = read_table(spark, tables_dir, "capacity_cells")
     return forecast.grid_attach(forecast.valid_responses(responses, cells), cells)
@@ -159,26 +182,32 @@ def grid_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed generation as the staged model: renamed series, others dropped."""
     return staged_generation(spark, tables_dir)
 
 
 def actual_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual wind and solar output per staged generation row."""
     return generation.actual_output(staged_generation(spark, tables_dir))
 
 
 def latest_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest pull per zone and interval, NULLs kept."""
     return latest(spark, tables_dir)
 
 
 def generation_time_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC instants of the zone-local interval starts of the raw responses."""
     return generation.generation_time_utc(read_table(spark, tables_dir, "generation_responses"))
 
 
 def local_day_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw generation rows within the Brussels day each pull asked for."""
     return generation.local_day_slice(read_table(spark, tables_dir, "generation_responses"))
 
 
 def generation_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw generation rows widened to one column per provider series label."""
     return generation.generation_widen(read_table(spark, tables_dir, "generation_responses"))
 
 
@@ -207,27 +236,33 @@ DATA_TEST_REPORT_SQL = quality.DATA_TEST_REPORT_SQL_TEMPLATE.format(freshness=SO
 
 
 def zone_area_lookup(spark: SparkSession, tables_dir: str, areas: dict[str, str] | None = None) -> DataFrame:
+    """Market-area code per zone; a zone without a code fails the query."""
     responses = read_table(spark, tables_dir, "generation_responses")
     return generation.zone_area_lookup(responses, ZONE_AREAS if areas is None else areas)
 
 
 def renewable_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewable share of output per zone and interval."""
     return generation.renewable_share(latest(spark, tables_dir))
 
 
 def check_generation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing intervals in each zone's newest actuals."""
     return generation.check_generation_gaps(latest(spark, tables_dir))
 
 
 def generation_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy per zone, Brussels day and series from the newest actuals."""
     return generation.generation_mix_daily(latest(spark, tables_dir))
 
 
 def generation_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How actual generation gets revised, per zone and interval."""
     return generation.generation_revision_audit(staged_generation(spark, tables_dir))
 
 
 def approx_actual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of actual wind output per zone."""
     return generation.approx_actual_quantiles(compare.latest_output(latest(spark, tables_dir)))
 
 
@@ -235,32 +270,39 @@ def approx_actual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every national vintage with the newest actual output and the lead time."""
     return fva(spark, tables_dir)
 
 
 def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vintage: national hours and how many found an actual."""
     return compare.join_coverage(national(spark, tables_dir), latest(spark, tables_dir))
 
 
 def wind_output_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-zone quadratic fit of wind output on next-day forecast wind at 120 m."""
     return compare.wind_output_regression(fva(spark, tables_dir))
 
 
 def solar_output_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-zone proportional fit of solar output on next-day shortwave radiation."""
     return compare.solar_output_regression(fva(spark, tables_dir))
 
 
 def wind_power_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual wind output per 2 km/h band of next-day forecast wind at 120 m."""
     return compare.wind_power_curve(fva(spark, tables_dir))
 
 
 def forecast_skill_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the next-day wind fit at each lead day."""
     return compare.forecast_skill_scores(fva(spark, tables_dir))
 
 
 def low_output_events(
     spark: SparkSession, tables_dir: str, share: float = 0.1, min_hours: float = 3.0
 ) -> DataFrame:
+    """Runs of intervals with wind plus solar output below a share of capacity."""
     return compare.low_output_events(
         latest(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells"), share, min_hours
     )
@@ -270,34 +312,42 @@ def low_output_events(
 
 
 def registry_xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry elements as raw text fields."""
     return parsed_registry(spark, tables_dir)
 
 
 def units_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bag of unit elements of the wind file and all solar shards."""
     return registry.units_union(parsed_registry(spark, tables_dir))
 
 
 def usable_unit_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating units that state a net capacity."""
     return registry.usable_unit_filter(parsed_registry(spark, tables_dir))
 
 
 def unit_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable units with numeric coordinates and capacity in MW."""
     return registry.unit_normalize(registry.usable_unit_filter(parsed_registry(spark, tables_dir)))
 
 
 def postcode_centroid_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postcode centroid lookup."""
     return centroid_lookup(spark, tables_dir)
 
 
 def postcode_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units located exactly or at their postcode's centroid; unlocated ones dropped."""
     return units(spark, tables_dir)
 
 
 def shard_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry files with their place in the audit report."""
     return registry.shard_order(read_table(spark, tables_dir, "registry_elements"))
 
 
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry file: elements read, rejected by reason, recovered and kept."""
     return registry.extraction_audit(
         parsed_registry(spark, tables_dir),
         centroid_lookup(spark, tables_dir),
@@ -306,24 +356,29 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capacity_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installed MW and units per technology and location source."""
     return registry.capacity_by_source(units(spark, tables_dir))
 
 
 def capacity_grid_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit capacity per 0.5-degree cell, wind and solar."""
     return registry.capacity_grid_build(units(spark, tables_dir))
 
 
 def grid_location_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per built cell: capacity placed at postcode centroids."""
     return registry.grid_location_quality(units(spark, tables_dir))
 
 
 def grid_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Built capacity grid against the shipped grid of zone DE."""
     return registry.grid_drift(
         registry.capacity_grid_build(units(spark, tables_dir)), read_table(spark, tables_dir, "capacity_cells")
     )
 
 
 def approx_distinct_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements and estimated distinct unit ids per registry file."""
     return registry.approx_distinct_unit_ids(parsed_registry(spark, tables_dir))
 
 
@@ -331,27 +386,33 @@ def approx_distinct_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL keys in the four models: the twelve not-null tests."""
     return quality.check_not_null(four_models(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones outside the accepted set in the staged models."""
     models = four_models(spark, tables_dir)
     return quality.check_accepted_values({m: models[m] for m in quality.STAGED_MODELS})
 
 
 def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated keys in the four models: the four uniqueness tests."""
     return quality.check_unique_key(four_models(spark, tables_dir))
 
 
 def check_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comparison rows with a lead time below minus 24 hours."""
     return quality.check_lead_time(fva(spark, tables_dir))
 
 
 def source_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Age and grade of each landed source's newest pull."""
     return quality.source_freshness(landed_sources(spark, tables_dir), as_of)
 
 
 def check_ingest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose landing day is not the UTC date of their pull."""
     return quality.check_ingest_date(
         {
             "weather": read_table(spark, tables_dir, "weather_landed"),
@@ -377,12 +438,14 @@ FROM weather_landed
 
 
 def ingest_stamp(spark: SparkSession, tables_dir: str, ingest_ts: dt.datetime = STAMP_INSTANT) -> DataFrame:
+    """Landed weather restamped with one pull instant and its UTC landing day."""
     return landing.ingest_stamp(read_table(spark, tables_dir, "weather_landed"), ingest_ts).select(
         *weather.WEATHER_COLUMNS
     )
 
 
 def weather_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the weather ingest job lands from the stored responses."""
     run_dir = fresh_dir(spark, "weather-ingest")
     store = os.path.join(run_dir, "openmeteo", "weather_forecast")
     ingest.weather_ingest_job(
@@ -396,6 +459,7 @@ def weather_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generation_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the generation ingest job lands from the raw responses."""
     run_dir = fresh_dir(spark, "generation-ingest")
     store = os.path.join(run_dir, "entsoe", "generation")
     ingest.generation_ingest_job(spark, read_table(spark, tables_dir, "generation_responses"), store, ZONE_AREAS)
@@ -404,6 +468,7 @@ def generation_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison table rebuilt in full from the landing stores."""
     return models.model_build_job(
         spark,
         table_path(tables_dir, "weather_landed"),
@@ -413,6 +478,7 @@ def model_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_test_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One row per data test and freshness rule, with failures and status."""
     models_dir = fresh_dir(spark, "models")
     weather_store = table_path(tables_dir, "weather_landed")
     generation_store = table_path(tables_dir, "generation_landed")
@@ -429,6 +495,7 @@ def materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The located-units table written by the registry job, read back."""
     run = registry_plans.registry_job(
         spark,
         read_table(spark, tables_dir, "registry_elements"),
@@ -439,11 +506,13 @@ def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capacity grid table written from the located units, read back."""
     run_dir = fresh_dir(spark, "grid")
     return registry_plans.capacity_grid_job(spark, units(spark, tables_dir), os.path.join(run_dir, "capacity_grid"))
 
 
 def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """Held-out hours flagged by the low-output classifier."""
     from voltcast.operators import classify
 
     cells = read_table(spark, tables_dir, "capacity_cells")
