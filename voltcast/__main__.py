@@ -79,6 +79,7 @@ def _grid(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and print its summary as JSON."""
     parser = argparse.ArgumentParser(prog="voltcast")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily", help="land responses, rebuild the models, run the data tests")

@@ -23,6 +23,7 @@ def elapsed(end: Column | str, start: Column | str) -> Column:
 
 
 def elapsed_micros(end: Column | str, start: Column | str) -> Column:
+    """Exact signed microseconds from ``start`` to ``end``."""
     return F.unix_micros(_c(end)) - F.unix_micros(_c(start))
 
 

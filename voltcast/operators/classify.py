@@ -32,6 +32,7 @@ HELD_OUT_BUCKETS = 5  # one hour in five is held out
 
 
 def labelled_hours(fva: DataFrame, cells: DataFrame, share: float) -> DataFrame:
+    """Comparison rows with both actuals, their low-output label, held-out flag and features."""
     cap = bounded_broadcast(zone_capacity(cells), bound=cells)
     rows = fva.join(cap, "zone").where(
         F.col("actual_wind_mw").isNotNull() & F.col("actual_solar_mw").isNotNull() & (F.col("capacity_mw") > 0)

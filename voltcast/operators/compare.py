@@ -170,6 +170,7 @@ def forecast_skill_scores(fva: DataFrame) -> DataFrame:
 
 
 def zone_capacity(cells: DataFrame) -> DataFrame:
+    """Installed wind plus solar capacity per zone, from its grid."""
     return cells.groupBy("zone").agg((F.sum("wind_mw") + F.sum("solar_mw")).alias("capacity_mw"))
 
 

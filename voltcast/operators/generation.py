@@ -90,6 +90,7 @@ def zone_area_lookup(responses: DataFrame, areas: Mapping[str, str] | None = Non
 
 
 def area_code(zone: Column, areas: Mapping[str, str]) -> Column:
+    """The market-area code of ``zone`` in ``areas``; a zone without one fails the query."""
     mapping = F.create_map(*[x for k, v in areas.items() for x in (F.lit(k), F.lit(v))]) if areas else None
     code = F.try_element_at(mapping, zone) if mapping is not None else F.lit(None).cast("string")
     return F.when(
@@ -138,6 +139,7 @@ def stage_generation(landed: DataFrame) -> DataFrame:
 
 
 def actual_wind(staged_or_row_prefix: str = "") -> Column:
+    """Onshore plus offshore wind, a missing offshore value counting as 0."""
     p = staged_or_row_prefix
     return F.col(f"{p}wind_onshore_mw") + F.coalesce(F.col(f"{p}wind_offshore_mw"), F.lit(0.0))
 

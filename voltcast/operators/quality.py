@@ -92,6 +92,7 @@ def check_lead_time(fva: DataFrame, floor_hours: float = LEAD_TIME_FLOOR_HOURS)
 
 
 def grade(age_micros, warn_hours: float = WARN_AFTER_HOURS, error_hours: float = ERROR_AFTER_HOURS):
+    """pass, warn or error for an age in microseconds (error when there is no pull)."""
     return (
         F.when(age_micros.isNull(), "error")
         .when(age_micros > F.lit(int(error_hours * MICROS_PER_HOUR)), "error")

@@ -25,6 +25,7 @@ PARSED_COLUMNS = [
 
 
 def technology_of(tag: Column) -> Column:
+    """wind or solar for a unit element's root tag, NULL for any other tag."""
     mapping = F.create_map(*[x for k, v in schemas.UNIT_TAGS.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(mapping, tag)
 

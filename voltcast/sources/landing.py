@@ -29,6 +29,7 @@ def require_aware(ingest_ts: dt.datetime) -> dt.datetime:
 
 
 def now_utc() -> dt.datetime:
+    """The current instant, time-zone aware."""
     return dt.datetime.now(dt.timezone.utc)
 
 

@@ -27,6 +27,7 @@ DECLARED = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a named table in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

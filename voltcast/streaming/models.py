@@ -91,6 +91,7 @@ def run_weather_landing_stream(
 
 
 def read_national_table(spark: SparkSession, table: str) -> DataFrame:
+    """The national weather table a weather stream keeps."""
     return incremental.read_national(spark, table)
 
 
@@ -145,6 +146,7 @@ def run_latest_actuals_stream(
 
 
 def read_actuals_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current-actuals table an actuals stream keeps."""
     return incremental.read_current_actuals(spark, table)
 
 
@@ -203,6 +205,7 @@ def run_forecast_vs_actual_stream(
 
 
 def read_comparison(spark: SparkSession, fva_table: str) -> DataFrame:
+    """The comparison table the two streams keep."""
     return spark.read.schema(FVA_SCHEMA).parquet(fva_table).select(*schemas.FVA_COLUMNS)
 
 
@@ -243,4 +246,5 @@ def run_freshness_stream(
 
 
 def read_freshness(spark: SparkSession, table: str) -> DataFrame:
+    """Newest pull time and rows seen per source."""
     return spark.read.schema(FRESHNESS_SCHEMA).parquet(table)
