@@ -21,12 +21,20 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-LIBRARY_REPORTS = [
-    "forecast_vs_actual", "weighted_weather", "latest_actuals", "forecast_explode", "grid_attach",
-    "generation_widen", "local_day_slice", "postcode_fallback", "extraction_audit", "capacity_grid_build",
-    "check_unique_key", "generation_mix_daily", "wind_output_regression", "weather_null_report",
-    "generation_revision_audit", "low_output_events", "renewable_share", "registry_xml_scan",
-]
+# Reports that run a job (writes, model training) when called; the rest return lazy plans.
+JOB_REPORTS = {
+    "weather_ingest_job", "generation_ingest_job", "model_build_job", "data_test_job", "materialize",
+    "registry_job", "capacity_grid_job", "forecast_response_quarantine", "low_output_classifier",
+}
+SHARED_INPUTS = {
+    "staged_weather", "staged_generation", "national", "latest", "fva", "parsed_registry",
+    "centroid_lookup", "units", "four_models", "landed_sources",
+}
+LIBRARY_REPORTS = sorted(
+    name for name, fn in vars(q).items()
+    if callable(fn) and getattr(fn, "__module__", "") == q.__name__ and not name.startswith("_")
+    and name not in JOB_REPORTS | SHARED_INPUTS
+)
 
 
 @pytest.mark.parametrize("name", LIBRARY_REPORTS)
