@@ -93,3 +93,16 @@ def test_quarantine_parses_each_body_once(spark, small):
 @pytest.mark.parametrize("name", ["usable_unit_filter", "postcode_fallback", "capacity_grid_build"])
 def test_each_registry_element_is_parsed_once(spark, small, name):
     assert plan(getattr(q, name)(spark, small)).count("from_xml(") == 1
+
+
+def test_spread_rows_only_spreads_narrow_scans(spark, tmp_path):
+    from voltcast.operators.common import spread_rows
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_rows(narrow, "id").rdd.getNumPartitions() == slots
+    path = str(tmp_path / "wide")
+    spark.range(0, 10_000, 1, slots * 2).write.parquet(path)
+    wide = spark.read.option("maxPartitionBytes", 1).parquet(path)
+    assert wide.rdd.getNumPartitions() >= slots
+    assert "Exchange" not in plan(spread_rows(wide, "id"))
