@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.llm import exact_dedup, mixing, phrase_dedup, url_filter
+from voltcast.llm import decontamination, exact_dedup, mixing, phrase_dedup, simhash_dedup, url_filter
 
 #: Hosts and paths to allow or block; the longest fitting rule wins.
 URL_RULES = [
@@ -39,6 +39,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"), keep="largest")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints of four-word shingles at most 4 bits apart."""
+    return simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return decontamination.contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from each document."""
     return mixing.mix_sources(table(spark, tables_dir, "documents")).drop("pieces")
