@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltcast.llm.storage import stored
-from voltcast.llm.texts import LARGEST, Words, portions, rolling, runs, sliding_min, utf8
+from voltcast.llm.texts import LARGEST, Words, beside_keys, portions, rolling, runs, sliding_min, utf8
 
 #: Words in a phrase. Each word is spelled by one of sixteen letters, so a phrase fits 64 bits.
 PHRASE = 16
@@ -65,29 +65,21 @@ def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def _automaton(known: list[np.ndarray]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for phrases in known:
+        for letters in _letters(phrases):
+            automaton.add_word(letters)
+    automaton.make_automaton()
+    return automaton
+
+
 def _located(window: int, schema: pa.Schema):
-    """Streams documents through their bucket's automaton; rows with phrases come before the bucket's documents."""
+    """Streams every document through the automaton of its bucket."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known, automaton = None, [], None
-        for batch in portions(batches):
-            buckets = batch.column("bucket").to_numpy()
-            is_text = batch.column("phrase").is_null().to_numpy(zero_copy_only=False)
-            for begin, end in zip(*runs(buckets, is_text), strict=True):
-                part = batch.slice(begin, end - begin)
-                if buckets[begin] != current:
-                    current, known, automaton = buckets[begin], [], None
-                if not is_text[begin]:
-                    known.append(part.column("phrase").to_numpy().view(np.uint64))
-                    continue
-                if automaton is None:
-                    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-                    for phrases in known:
-                        for letters in _letters(phrases):
-                            automaton.add_word(letters)
-                    automaton.make_automaton()
-                    known = []
-                yield _candidates(part, automaton, window, schema)
+        for automaton, part in beside_keys(batches, "phrase", _automaton):
+            yield _candidates(part, automaton, window, schema)
 
     return of
 
@@ -133,8 +125,8 @@ def _cut(window: int):
                 edges = np.zeros(len(words) + 1, np.int32)
                 if starts.is_valid:
                     at = np.asarray(starts.values)
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
+                    np.add.at(edges, np.minimum(at, len(words)), 1)
+                    np.add.at(edges, np.minimum(at + window, len(words)), -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
                 removed.append(int(gone.sum()))

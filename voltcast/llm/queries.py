@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.llm import decontamination, exact_dedup, mixing, phrase_dedup, simhash_dedup, url_filter
+from voltcast.llm import decontamination, exact_dedup, mixing, phrase_dedup, simhash_dedup, suffix_dedup, url_filter
 
 #: Hosts and paths to allow or block; the longest fitting rule wins.
 URL_RULES = [
@@ -39,6 +39,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"), keep="largest")
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes or more that occur anywhere else."""
+    return suffix_dedup.repeated_strings(table(spark, tables_dir, "documents")).drop("kept")
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by SimHash fingerprints of four-word shingles at most 4 bits apart."""
     return simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)

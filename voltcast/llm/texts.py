@@ -5,7 +5,8 @@ A word is a run of bytes other than ASCII white space, as in ``bytes.split``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -123,5 +124,27 @@ def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most: int
             yield batch.slice(begin)
 
 
+def beside_keys(batches: Iterator[pa.RecordBatch], key: str, build: Callable[[list[np.ndarray]], Any]) -> Iterator[tuple[Any, pa.RecordBatch]]:
+    """Documents with what ``build`` makes of the keys of their bucket.
+
+    Rows are sorted by bucket; in each, rows with a key come before the
+    documents, whose key is null.
+    """
+    current, known, built = None, [], None
+    for batch in portions(batches):
+        buckets = batch.column("bucket").to_numpy()
+        is_text = batch.column(key).is_null().to_numpy(zero_copy_only=False)
+        for begin, end in zip(*runs(buckets, is_text), strict=True):
+            part = batch.slice(begin, end - begin)
+            if buckets[begin] != current:
+                current, known, built = buckets[begin], [], None
+            if not is_text[begin]:
+                known.append(part.column(key).to_numpy().view(np.uint64))
+                continue
+            if built is None:
+                built, known = build(known), []
+            yield built, part
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
