@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.llm import decontamination, exact_dedup, mixing, phrase_dedup, simhash_dedup, suffix_dedup, url_filter
+from voltcast.llm import decontamination, exact_dedup, mixing, personal_data, phrase_dedup, quality, simhash_dedup, suffix_dedup, url_filter
 
 #: Hosts and paths to allow or block; the longest fitting rule wins.
 URL_RULES = [
@@ -44,6 +44,16 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.repeated_strings(table(spark, tables_dir, "documents")).drop("kept")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where emails, IP addresses, card and phone numbers stand in each document."""
+    return personal_data.personal_data(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, and whether it is kept."""
+    return quality.quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by SimHash fingerprints of four-word shingles at most 4 bits apart."""
     return simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
