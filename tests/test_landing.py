@@ -1,69 +1,49 @@
-"""The landing store: partition folders, stamping, appends, and the two guards."""
+"""Landing stores compared with a plain list of everything that was landed in them."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from voltcast import schemas
 from voltcast.sources import landing
 
-UTC = dt.timezone.utc
+SCHEMA = "valid_time timestamp, shortwave_radiation double, ingest_ts timestamp"
+EAST = dt.timezone(dt.timedelta(hours=9))
 
+# Batches made up for the test: (zone, pull instant, radiation values).
+BATCHES = [
+    ("AT", dt.datetime(2026, 3, 2, 3, 15, tzinfo=EAST), [110.0, None, 110.0]),
+    ("AT", dt.datetime(2026, 3, 1, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), [7.5]),
+    ("FR", dt.datetime(2026, 3, 2, 9, 0, tzinfo=EAST), [0.0, 640.25]),
+    ("AT", dt.datetime(2026, 3, 2, 3, 15, tzinfo=EAST), [110.0]),
+]
 
-@pytest.fixture()
-def one_row(spark):
-    # One forecast row made up for the test.
-    return spark.createDataFrame([("2026-07-21T00:00:00Z", 5.4)], "valid_time string, wind_speed_10m double").select(
-        F.to_timestamp("valid_time").alias("valid_time"), "wind_speed_10m"
-    )
 
+def batch(spark, values):
+    """Rows that already carry some other pull's instant."""
+    return spark.createDataFrame([(dt.datetime(2026, 3, 3, h), v, dt.datetime(1999, 9, 9)) for h, v in enumerate(values)], SCHEMA)
 
-@pytest.fixture()
-def store(tmp_path):
-    return str(tmp_path / "openmeteo" / "weather_forecast")
 
+def test_a_store_holds_every_batch_under_its_zone_and_utc_day(spark, tmp_path):
+    store, want = tmp_path / "radiation", Counter()
+    for zone, pulled, values in BATCHES:
+        assert landing.landing_write(batch(spark, values), str(store), zone, pulled) == len(values)
+        instant = pulled.astimezone(dt.timezone.utc)
+        want.update((zone, str(instant.date()), round(instant.timestamp() * 1e6), v) for v in values)
 
-def test_lands_in_zone_and_day_folder(one_row, store):
-    written = landing.landing_write(one_row, store, "DE", dt.datetime(2026, 7, 20, 6, tzinfo=UTC))
-    assert written == 1
-    folder = os.path.join(store, "zone=DE", "ingest_date=2026-07-20")
-    assert any(name.endswith(".parquet") for name in os.listdir(folder))
+    held = spark.read.parquet(str(store)).select("zone", F.col("ingest_date").cast("string"), F.unix_micros("ingest_ts"), "shortwave_radiation")
+    assert Counter(map(tuple, held.collect())) == want
+    folders = {str(p.parent.relative_to(store)) for p in store.rglob("*.parquet")}
+    assert folders == {f"zone={zone}/ingest_date={day}" for zone, day, *_ in want}
 
 
-def test_stamps_ingest_ts_and_keeps_columns(spark, one_row, store):
-    landing.landing_write(one_row, store, "DE", dt.datetime(2026, 7, 20, 6, tzinfo=UTC))
-    row = landing.landing_scan(spark, store, schemas.WEATHER_LANDED).first()
-    assert row["wind_speed_10m"] == 5.4 and row["zone"] == "DE"
-    assert row["ingest_date"] == dt.date(2026, 7, 20)
-    stamped = spark.read.parquet(store).select(F.unix_micros("ingest_ts")).first()[0]
-    assert stamped == int(dt.datetime(2026, 7, 20, 6, tzinfo=UTC).timestamp() * 1e6)
-
-
-def test_two_pulls_on_one_day_both_survive(spark, one_row, store):
-    landing.landing_write(one_row, store, "DE", dt.datetime(2026, 7, 20, 6, tzinfo=UTC))
-    landing.landing_write(one_row, store, "DE", dt.datetime(2026, 7, 20, 12, tzinfo=UTC))
-    pulls = landing.landing_scan(spark, store, schemas.WEATHER_LANDED).select("ingest_ts").distinct().count()
-    assert pulls == 2
-
-
-def test_empty_batch_is_refused(one_row, store):
-    with pytest.raises(ValueError, match="empty"):
-        landing.landing_write(one_row.limit(0), store, "DE", dt.datetime(2026, 7, 20, 6, tzinfo=UTC))
-    assert not os.path.exists(store)
-
-
-def test_naive_timestamp_is_refused(one_row, store):
-    with pytest.raises(ValueError, match="timezone-aware"):
-        landing.landing_write(one_row, store, "DE", dt.datetime(2026, 7, 20, 6))
-    assert not os.path.exists(store)
-
-
-def test_stamp_replaces_existing_instant_and_derives_utc_day(spark, one_row):
-    pre = one_row.withColumn("ingest_ts", F.lit(dt.datetime(2020, 1, 1, tzinfo=UTC)))
-    berlin = dt.timezone(dt.timedelta(hours=2))
-    out = landing.ingest_stamp(pre, dt.datetime(2026, 7, 21, 1, 30, tzinfo=berlin)).first()
-    assert out["ingest_date"] == dt.date(2026, 7, 20)
+@pytest.mark.parametrize(("values", "pulled", "why"), [([], BATCHES[0][1], "empty"), ([1.0], dt.datetime(2026, 3, 2), "timezone-aware")])
+def test_refused_batches_leave_no_trace(spark, tmp_path, values, pulled, why):
+    rows = batch(spark, values or [1.0]).limit(len(values))
+    with pytest.raises(ValueError, match=why):
+        landing.landing_write(rows, f"{tmp_path}/store", "FR", pulled)
+    assert not Path(tmp_path, "store").exists()

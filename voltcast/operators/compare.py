@@ -124,7 +124,7 @@ def proportional_fit(rows: DataFrame) -> DataFrame:
         "zone",
         "n",
         k.alias("k"),
-        F.when(sst != 0, 1 - ssr / sst).alias("r2"),
+        F.when(k.isNotNull() & (sst != 0), 1 - ssr / sst).alias("r2"),
     )
 
 

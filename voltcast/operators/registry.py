@@ -70,9 +70,13 @@ def usable_unit_filter(parsed: DataFrame) -> DataFrame:
     return parsed.where(_operating() & _has_capacity())
 
 
+#: Decimal numbers with an optional exponent. A cast alone would also read type suffixes such as ``12d``.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(text: Column, what: str) -> Column:
-    """Text as a double: NULL or empty is missing, anything else unparsable fails the query."""
-    value = F.nullif(text, F.lit("")).try_cast("double")
+    """Text as a double: NULL or empty is missing, anything else that is not a number fails the query."""
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(
         (F.length(text) > 0) & value.isNull(),
         F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)),
