@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.storage import stored
+from voltcast.llm.storage import shuffle_files_removed, stored
 
 #: Names of the fields of an ARC header line, by version of the file.
 ARC_FIELDS = {
@@ -140,7 +140,8 @@ def to_warc(records: DataFrame, least_bytes: int = 100) -> DataFrame:
 
 def write_warc(records: DataFrame, path: str) -> None:
     """Write the records of ``to_warc`` as gzip WARC files, one per partition."""
-    records.write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
+    with shuffle_files_removed(records.sparkSession):
+        records.write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

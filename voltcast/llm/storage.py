@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
     """Spark removes the shuffle files of what runs here as soon as it ends."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key, None)
@@ -36,6 +36,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the executors that did it, and the shuffle files behind the table can go.
     """
     path = shared_folder(df.sparkSession, label)
-    with _shuffle_files_removed(df.sparkSession):
+    with shuffle_files_removed(df.sparkSession):
         df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
