@@ -181,7 +181,7 @@ def converted(spark: SparkSession, arc_path: str, warc_path: str, key_header: st
     key of the response that a revisit stands for.
     """
     key = F.regexp_extract("http_head", rf"(?i)(?:^|\n){key_header}: *(\d+)", 1).cast("long").alias("key")
-    write_warc(to_warc(stored(read_arc(spark, arc_path).select("*", key), "arc-records")), warc_path)
+    write_warc(to_warc(read_arc(spark, arc_path).select("*", key)), warc_path)
     held = stored(read_warc(spark, warc_path).select("record_id", "record_type", "payload_bytes", "payload_digest", "refers_to_id", key), "warc-report")
     responses = held.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"))
     return held.join(responses, "refers_to_id", "left").select("key", "payload_bytes", "payload_digest", "record_type", "refers_to")
