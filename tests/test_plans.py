@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,14 +96,23 @@ def test_each_registry_element_is_parsed_once(spark, small, name):
     assert plan(getattr(q, name)(spark, small)).count("from_xml(") == 1
 
 
-def test_spread_rows_only_spreads_narrow_scans(spark, tmp_path):
-    from voltcast.operators.common import spread_rows
+@pytest.mark.parametrize(("name", "scans"), [("units_union", 1), ("check_unique_key", 4), ("check_not_null", 4)])
+def test_each_table_is_scanned_once(spark, small, name, scans):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(getattr(q, name)(spark, small)), re.M)) == scans
 
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_rows(narrow, "id").rdd.getNumPartitions() == slots
-    path = str(tmp_path / "wide")
-    spark.range(0, 10_000, 1, slots * 2).write.parquet(path)
-    wide = spark.read.option("maxPartitionBytes", 1).parquet(path)
-    assert wide.rdd.getNumPartitions() >= slots
-    assert "Exchange" not in plan(spread_rows(wide, "id"))
+
+def test_skill_scores_broadcast_the_fit(spark, small):
+    assert "BroadcastHashJoin" in plan(q.forecast_skill_scores(spark, small))
+
+
+@pytest.mark.parametrize("name", ["postcode_fallback", "extraction_audit"])
+def test_located_units_do_not_share_a_join_key(spark, small, name):
+    want = sorted(map(tuple, getattr(q, name)(spark, small).collect()), key=repr)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = getattr(q, name)(spark, small)
+        assert "SortMergeJoin" in plan(shuffled)
+        assert sorted(map(tuple, shuffled.collect()), key=repr) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

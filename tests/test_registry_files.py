@@ -6,32 +6,31 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from voltcast.operators import registry
-from voltcast.sources.registry_files import elements_table, read_export
+from voltcast.sources.registry_files import read_export
 
 
-def write_export(folder: str, small: str) -> None:
+def write_export(folder: str, small: str, encoding: str = "utf-8") -> None:
     rows = pq.read_table(os.path.join(small, "registry_elements.parquet")).to_pylist()
     files = defaultdict(list)
     for r in rows:
         files[r["source_file"]].append(r["unit_xml"])
     for name, elements in files.items():
         root = "EinheitenWind" if name.startswith("EinheitenWind") else "EinheitenSolar"
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
-            f.write('<?xml version="1.0" encoding="utf-8"?>\n')
+        with open(os.path.join(folder, name), "w", encoding=encoding) as f:
+            f.write(f'<?xml version="1.0" encoding="{encoding}"?>\n')
             f.write(f"<{root}>\n" + "\n".join(elements) + f"\n</{root}>\n")
 
 
-def test_export_files_round_trip(spark, small, tmp_path):
-    write_export(str(tmp_path), small)
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_export_files_round_trip(spark, small, tmp_path, encoding):
+    write_export(str(tmp_path), small, encoding)
     table = spark.read.parquet(os.path.join(small, "registry_elements.parquet"))
     want = sorted(map(tuple, registry.parse_registry_elements(table).collect()), key=repr)
     got = sorted(map(tuple, read_export(spark, str(tmp_path)).collect()), key=repr)
     assert got == want
-    split = sorted(map(tuple, registry.parse_registry_elements(elements_table(spark, str(tmp_path))).collect()),
-                   key=repr)
-    assert split == want
 
 
 def test_centroid_csv_round_trip(spark, small, tmp_path):

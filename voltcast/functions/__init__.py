@@ -1,11 +1,10 @@
 """Scalar column expressions shared by the operators."""
 
-from voltcast.functions.grid import safe_ratio, snap, weighted_mean
+from voltcast.functions.grid import snap, weighted_mean
 from voltcast.functions.text import pad_postcode, series_column_of, shard_number, strip_whitespace, unit_postcode
 from voltcast.functions.time import (
     elapsed,
     elapsed_micros,
-    interval_micros,
     local_date,
     local_midnight,
     parse_offset_minutes,
@@ -16,13 +15,11 @@ from voltcast.functions.time import (
 __all__ = [
     "elapsed",
     "elapsed_micros",
-    "interval_micros",
     "local_date",
     "local_midnight",
     "pad_postcode",
     "parse_offset_minutes",
     "parse_utc_minutes",
-    "safe_ratio",
     "series_column_of",
     "shard_number",
     "snap",

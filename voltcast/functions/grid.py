@@ -20,8 +20,3 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     value is NULL or the weights sum to zero.
     """
     return F.try_divide(F.sum(value * weight), F.sum(weight))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
-    return F.try_divide(num, den)

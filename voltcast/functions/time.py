@@ -27,11 +27,6 @@ def elapsed_micros(end: Column | str, start: Column | str) -> Column:
     return F.unix_micros(_c(end)) - F.unix_micros(_c(start))
 
 
-def interval_micros(micros: Column) -> Column:
-    """Interval of a number of microseconds."""
-    return F.lit(_ONE_MICRO) * micros
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / MICROS_PER_DAY).cast("int"))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.functions import elapsed_micros
 from voltcast.functions.time import MICROS_PER_HOUR
-from voltcast.operators.common import bounded_broadcast
 from voltcast.operators.compare import zone_capacity
 
 HELD_OUT_BUCKETS = 5  # one hour in five is held out
@@ -33,8 +32,7 @@ HELD_OUT_BUCKETS = 5  # one hour in five is held out
 
 def labelled_hours(fva: DataFrame, cells: DataFrame, share: float) -> DataFrame:
     """Comparison rows with both actuals, their low-output label, held-out flag and features."""
-    cap = bounded_broadcast(zone_capacity(cells), bound=cells)
-    rows = fva.join(cap, "zone").where(
+    rows = fva.join(zone_capacity(cells), "zone").where(
         F.col("actual_wind_mw").isNotNull() & F.col("actual_solar_mw").isNotNull() & (F.col("capacity_mw") > 0)
     )
     output = F.col("actual_wind_mw") + F.col("actual_solar_mw")
@@ -61,9 +59,12 @@ def labelled_hours(fva: DataFrame, cells: DataFrame, share: float) -> DataFrame:
     )
 
 
-def low_output_classifier(fva: DataFrame, cells: DataFrame, share: float = 0.1) -> DataFrame:
-    """Train on the training hours and return the held-out hours with label, probability and flag."""
-    rows = labelled_hours(fva, cells, share)
+def low_output_classifier(rows: DataFrame) -> DataFrame:
+    """Train on the training hours and return the held-out hours with label, probability and flag.
+
+    ``rows`` are labelled hours; store them first, because scaling, every
+    training step and scoring each read them again.
+    """
     feature_cols = [c for c in rows.columns if c.startswith("f_")]
     pipeline = Pipeline(
         stages=[

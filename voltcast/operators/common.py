@@ -1,56 +1,10 @@
-"""Join helpers shared by the operators."""
+"""Helpers shared by the operators."""
 
 from __future__ import annotations
 
-import weakref
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Dimension tables (capacity grid, postcode centroids, per-zone counts) stay far
-# below this many rows; a bigger side falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Proofs already made for a frame within this process, so one report checks each dimension once.
-_PROVEN: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
-
-def proven_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    known = _PROVEN.setdefault(df, {})
-    if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    ``bound`` is a frame known to have at least as many rows as ``df`` (the raw
-    dimension table that ``df`` filters or aggregates); counting it is cheaper
-    than computing ``df``. Above the bound the frame is returned unmarked and
-    Spark plans a shuffled join.
-    """
-    if proven_small(df if bound is None else bound, max_rows):
-        return F.broadcast(df)
-    return df
-
-
-def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan of few, large rows over all task slots before heavy per-row work.
-
-    Stored responses are few rows of several megabytes each; a small table of
-    them is read as one or two partitions, which would parse every body in one
-    task. When the scan has fewer partitions than the cluster has slots, rows
-    are spread by a hash of ``keys`` (deterministic on retry); a scan that is
-    already wide is left as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *keys)
-    return df
-
 
 def computed_once(expr: Column, name: str) -> Column:
     """A generator yielding ``expr`` as column ``name``, one row per input row.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.functions import elapsed, elapsed_micros
 from voltcast.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
-from voltcast.operators.common import bounded_broadcast
 from voltcast.operators.generation import actual_wind, zone_resolution
 from voltcast.operators.sequence import running_sum, with_previous
 
@@ -151,13 +150,17 @@ def wind_power_curve(fva: DataFrame, band_kmh: float = 2.0) -> DataFrame:
 
 
 def forecast_skill_scores(fva: DataFrame) -> DataFrame:
-    """Errors of the next-day wind fit applied to every lead day, per zone."""
+    """Errors of the next-day wind fit applied to every lead day, per zone.
+
+    The fit has one row of three numbers per market zone (some dozens), so it
+    is broadcast, and the comparison rows are never shuffled by zone.
+    """
     coef = wind_output_regression(fva).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("c").isNotNull()
     )
     v = F.col("wind_speed_120m_weighted")
     scored = fva.where(v.isNotNull() & F.col("actual_wind_mw").isNotNull()).join(
-        coef.select("zone", "a", "b", "c"), "zone"
+        F.broadcast(coef.select("zone", "a", "b", "c")), "zone"
     )
     err = (F.col("a") + F.col("b") * v + F.col("c") * v * v) - F.col("actual_wind_mw")
     lead_day = F.floor(elapsed_micros("valid_time", "ingest_ts") / MICROS_PER_DAY).cast("int")
@@ -187,9 +190,8 @@ def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hou
         "zone", "valid_time", (F.col("actual_wind_mw") + F.col("actual_solar_mw")).alias("output_mw")
     )
     res = zone_resolution(latest).where(F.col("resolution_us").isNotNull())
-    cap = bounded_broadcast(zone_capacity(cells), bound=cells)
     low = (
-        out.join(cap, "zone")
+        out.join(zone_capacity(cells), "zone")
         .join(res, "zone")
         .where(F.col("output_mw") < F.lit(share) * F.col("capacity_mw"))
     )

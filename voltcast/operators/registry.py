@@ -1,20 +1,20 @@
 """Registry operators: unit elements to located units, audit counts and the capacity grid.
 
 Each registry element is parsed independently with ``from_xml``, so the work
-spreads over all tasks however the export is split into files. The postcode
-centroid lookup is a fixed-size dimension and is broadcast after its size is
-checked; units are never collected.
+spreads over all tasks however the export is split into files. Units meet the
+postcode centroids in one left join that Spark broadcasts or shuffles by its
+own size estimate; units are never collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast import schemas
 from voltcast.functions import pad_postcode, shard_number, snap, unit_postcode
 from voltcast.functions.text import root_tag
-from voltcast.operators.common import bounded_broadcast, computed_once, proven_small
+from voltcast.operators.common import computed_once
 
 # Keep text exactly as written: a status of '35 ' is not operating.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
@@ -51,10 +51,7 @@ def parse_registry_elements(elements: DataFrame) -> DataFrame:
 
 def units_union(parsed: DataFrame) -> DataFrame:
     """The bag of unit elements of the wind file and every solar shard; identical ones stay apart."""
-    wind = parsed.where(F.col("technology") == "wind")
-    solar = parsed.where(F.col("technology") == "solar")
-    other = parsed.where(F.col("technology").isNull())
-    return wind.unionByName(solar).unionByName(other).select("source_file", "technology", "unit_id")
+    return parsed.select("source_file", "technology", "unit_id")
 
 
 def _operating() -> Column:
@@ -104,50 +101,39 @@ def postcode_lookup(centroids: DataFrame) -> DataFrame:
     )
 
 
-def postcode_fallback(units: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
+def _lookup_key(needed: Column, *spread: str) -> Column:
+    """The postcode to look up, or for units without one a key that matches no postcode.
+
+    Those keys differ by ``spread``, so that in a shuffled join the many units
+    with coordinates of their own do not meet in one task.
+    """
+    nowhere = F.concat(F.lit("-"), F.pmod(F.xxhash64(*spread), F.lit(100_000)))
+    return F.coalesce(F.when(needed, unit_postcode("plz_text")), nowhere)
+
+
+def postcode_fallback(units: DataFrame, lookup: DataFrame) -> DataFrame:
     """Locate units lacking a coordinate at their postcode's centroid; drop those still unlocated.
 
     Units with both coordinates keep them (``exact``); the others take both
     coordinates from the centroid of their stripped, padded postcode
-    (``plz_centroid``). When the lookup is proven small (``lookup_bound``
-    is the raw centroid table it came from) this is one pass with a broadcast
-    left join. Otherwise the located units go through an inner shuffled join,
-    so units without a postcode never meet the join and cannot pile onto one
-    key, and the exact ones bypass it.
+    (``plz_centroid``).
     """
     found = lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     needs = F.col("latitude").isNull() | F.col("longitude").isNull()
-    if proven_small(lookup if lookup_bound is None else lookup_bound):
-        probe = units.withColumn("_plz", F.when(needs, unit_postcode("plz_text")))
-        joined = probe.join(F.broadcast(found), F.col("_plz") == F.col("plz"), "left")
-        return joined.where(~needs | F.col("plz").isNotNull()).select(
-            "technology",
-            F.when(needs, F.col("lat")).otherwise(F.col("latitude")).alias("latitude"),
-            F.when(needs, F.col("lng")).otherwise(F.col("longitude")).alias("longitude"),
-            "capacity_mw",
-            F.when(needs, F.lit("plz_centroid")).otherwise(F.lit("exact")).alias("location_source"),
-        )
-    exact = units.where(~needs).select(
-        "technology", "latitude", "longitude", "capacity_mw", F.lit("exact").alias("location_source")
-    )
-    located = (
-        units.where(needs)
-        .withColumn("_plz", unit_postcode("plz_text"))
-        .join(found, F.col("_plz") == F.col("plz"), "inner")
-        .select(
-            "technology",
-            F.col("lat").alias("latitude"),
-            F.col("lng").alias("longitude"),
-            "capacity_mw",
-            F.lit("plz_centroid").alias("location_source"),
-        )
+    probe = units.withColumn("_plz", _lookup_key(needs, "latitude", "longitude", "capacity_mw"))
+    joined = probe.join(found, F.col("_plz") == F.col("plz"), "left")
+    return joined.where(~needs | F.col("plz").isNotNull()).select(
+        "technology",
+        F.when(needs, F.col("lat")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(needs, F.col("lng")).otherwise(F.col("longitude")).alias("longitude"),
+        "capacity_mw",
+        F.when(needs, F.lit("plz_centroid")).otherwise(F.lit("exact")).alias("location_source"),
     )
-    return exact.unionByName(located)
 
 
-def located_units(parsed: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
+def located_units(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Registry elements to located, operating units."""
-    return postcode_fallback(unit_normalize(usable_unit_filter(parsed)), lookup, lookup_bound)
+    return postcode_fallback(unit_normalize(usable_unit_filter(parsed)), lookup)
 
 
 def shard_order(elements: DataFrame) -> DataFrame:
@@ -155,11 +141,11 @@ def shard_order(elements: DataFrame) -> DataFrame:
     return elements.select("source_file").distinct().withColumn("shard_no", shard_number("source_file"))
 
 
-def extraction_audit(parsed: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None) -> DataFrame:
+def extraction_audit(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per file: elements read, rejected for each reason in order, recovered by postcode, kept.
 
     One pass over the parsed elements: each gets a reason flag, elements that
-    lack a coordinate probe the broadcast centroid lookup, and one grouped
+    lack a coordinate probe the centroid lookup, and one grouped
     aggregation counts the flags per file.
     """
     ok_status = _operating()
@@ -171,13 +157,10 @@ def extraction_audit(parsed: DataFrame, lookup: DataFrame, lookup_bound: DataFra
         (ok_status & ~_has_capacity()).alias("missing_capacity"),
         no_coords.alias("missing_coords"),
         (ok_capacity & ~no_coords).alias("exact"),
-        F.when(no_coords, unit_postcode("plz_text")).alias("_plz"),
+        _lookup_key(no_coords, "unit_id", "lat_text", "lon_text").alias("_plz"),
     )
-    found = bounded_broadcast(
-        lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
-            F.col("plz").alias("_plz"), F.lit(True).alias("_found")
-        ),
-        bound=lookup_bound,
+    found = lookup.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
+        F.col("plz").alias("_plz"), F.lit(True).alias("_found")
     )
     joined = flagged.join(found, "_plz", "left")
     recovered = F.col("missing_coords") & F.coalesce(F.col("_found"), F.lit(False))
@@ -216,6 +199,18 @@ def capacity_grid_build(units: DataFrame, step: float = 0.5) -> DataFrame:
     )
 
 
+def grid_cells(grid: DataFrame, zone: str) -> DataFrame:
+    """A built grid as the capacity cells of ``zone``, numbered from 0 by latitude, then longitude.
+
+    Forecast requests list the cells in this order. A grid has at most one row
+    per cell of the globe, so it is numbered in one ordered window.
+    """
+    position = F.row_number().over(Window.partitionBy("zone").orderBy("lat", "lon")) - 1
+    return grid.withColumn("zone", F.lit(zone)).select(
+        "zone", position.alias("pos"), "lat", "lon", "wind_mw", "solar_mw"
+    )
+
+
 def grid_location_quality(units: DataFrame, step: float = 0.5) -> DataFrame:
     """Per built cell: units, capacity, and the part placed at a postcode centroid."""
     cells = units.select(

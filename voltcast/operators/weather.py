@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.functions import elapsed, elapsed_micros, weighted_mean
 from voltcast.functions.time import MICROS_PER_HOUR
-from voltcast.operators.common import bounded_broadcast
 
 WEATHER_COLUMNS = [f.name for f in schemas.WEATHER_LANDED.fields]
 
@@ -139,7 +138,7 @@ def check_forecast_completeness(staged: DataFrame, cells: DataFrame) -> DataFram
         F.max("valid_time").alias("last_hour"),
         F.max(F.unix_micros("valid_time") % MICROS_PER_HOUR).alias("max_off_hour"),
     )
-    counts = bounded_broadcast(zone_cell_counts(cells).select("zone", "expected_cells"), bound=cells)
+    counts = zone_cell_counts(cells).select("zone", "expected_cells")
     span_hours = elapsed_micros("last_hour", "first_hour") / MICROS_PER_HOUR + 1
     out = per_pull.join(counts, "zone", "left").withColumn(
         "expected_cells", F.coalesce("expected_cells", F.lit(0)).cast("bigint")
@@ -170,7 +169,7 @@ def capacity_reconciliation(staged: DataFrame, cells: DataFrame) -> DataFrame:
     landed = per_cell.groupBy("zone", "ingest_ts").agg(
         F.sum("wind_mw").alias("landed_wind_mw"), F.sum("solar_mw").alias("landed_solar_mw")
     )
-    grid = bounded_broadcast(zone_cell_counts(cells).select("zone", "grid_wind_mw", "grid_solar_mw"), bound=cells)
+    grid = zone_cell_counts(cells).select("zone", "grid_wind_mw", "grid_solar_mw")
     out = landed.join(grid, "zone", "left").select(
         "zone",
         "ingest_ts",

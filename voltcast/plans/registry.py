@@ -21,21 +21,20 @@ class RegistryRun:
     capacity_path: str
 
 
-def registry_job(spark: SparkSession, elements: DataFrame, centroids: DataFrame, out_dir: str) -> RegistryRun:
-    """Registry elements and postcode centroids to the located-units table and its reports.
+def registry_job(spark: SparkSession, parsed: DataFrame, centroids: DataFrame, out_dir: str) -> RegistryRun:
+    """Parsed registry units and postcode centroids to the located-units table and its reports.
 
-    ``elements`` holds one row per unit element (``source_file``, ``unit_xml``),
-    as produced by ``sources.registry.read_export`` from the export folder or
-    kept as a table. Writes, under ``out_dir``: ``units`` (overwritten, row
+    ``parsed`` holds the raw text fields of each unit, read from an export
+    folder by ``sources.registry_files.read_export`` or from a table of XML
+    elements by ``operators.registry.parse_registry_elements``. Writes, under ``out_dir``: ``units`` (overwritten, row
     count reported), ``extraction_audit`` (one row per file, wind first, then
     solar shards by number) and ``capacity_by_source``.
     """
-    parsed = registry.parse_registry_elements(elements)
     lookup = registry.postcode_lookup(centroids)
     units_path = os.path.join(out_dir, "units")
-    written = snapshot_write(registry.located_units(parsed, lookup, centroids), units_path)
+    written = snapshot_write(registry.located_units(parsed, lookup), units_path)
     audit_path = os.path.join(out_dir, "extraction_audit")
-    audit = registry.extraction_audit(parsed, lookup, centroids).withColumn("shard_no", shard_number("source_file"))
+    audit = registry.extraction_audit(parsed, lookup).withColumn("shard_no", shard_number("source_file"))
     audit.orderBy(F.col("shard_no").asc_nulls_last(), "source_file").write.mode("overwrite").parquet(audit_path)
     capacity_path = os.path.join(out_dir, "capacity_by_source")
     units = spark.read.parquet(units_path)

@@ -70,18 +70,15 @@ def units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.located_units(
         parsed_registry(spark, tables_dir),
         centroid_lookup(spark, tables_dir),
-        read_table(spark, tables_dir, "postcode_centroids"),
     )
 
 
 def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The two staged and the two modelled tables the data tests cover."""
-    return {
-        "stg_weather": staged_weather(spark, tables_dir),
-        "stg_generation": staged_generation(spark, tables_dir),
-        "int_weather_national": national(spark, tables_dir),
-        "int_forecast_vs_actual": fva(spark, tables_dir),
-    }
+    """The two staged models and the two stored ones, built once, that the data tests cover."""
+    models_dir = fresh_dir(spark, "models")
+    stores = table_path(tables_dir, "weather_landed"), table_path(tables_dir, "generation_landed")
+    models.model_build_job(spark, *stores, models_dir)
+    return models.stored_models(spark, *stores, models_dir)
 
 
 def landed_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -351,7 +348,6 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.extraction_audit(
         parsed_registry(spark, tables_dir),
         centroid_lookup(spark, tables_dir),
-        read_table(spark, tables_dir, "postcode_centroids"),
     )
 
 
@@ -392,8 +388,9 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones outside the accepted set in the staged models."""
-    models = four_models(spark, tables_dir)
-    return quality.check_accepted_values({m: models[m] for m in quality.STAGED_MODELS})
+    return quality.check_accepted_values(
+        {"stg_weather": staged_weather(spark, tables_dir), "stg_generation": staged_generation(spark, tables_dir)}
+    )
 
 
 def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,7 +495,7 @@ def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The located-units table written by the registry job, read back."""
     run = registry_plans.registry_job(
         spark,
-        read_table(spark, tables_dir, "registry_elements"),
+        parsed_registry(spark, tables_dir),
         read_table(spark, tables_dir, "postcode_centroids"),
         fresh_dir(spark, "registry"),
     )
@@ -516,4 +513,6 @@ def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0
     from voltcast.operators import classify
 
     cells = read_table(spark, tables_dir, "capacity_cells")
-    return classify.low_output_classifier(fva(spark, tables_dir), cells, share)
+    hours = os.path.join(fresh_dir(spark, "low-output"), "labelled_hours")
+    labelled = landing.materialize(spark, classify.labelled_hours(fva(spark, tables_dir), cells, share), hours)
+    return classify.low_output_classifier(labelled)

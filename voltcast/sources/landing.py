@@ -10,15 +10,22 @@ column missing from some files reads as NULL there.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltcast.functions import utc_date
-
 PARTITION_COLUMNS = ["zone", "ingest_date"]
+PULL_SCHEMA = T.StructType(
+    [
+        T.StructField("zone", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("ingest_date", T.DateType()),
+    ]
+)
 
 
 def require_aware(ingest_ts: dt.datetime) -> dt.datetime:
@@ -69,9 +76,9 @@ def append_partitioned(rows: DataFrame, store: str) -> int:
     return _counted_write(rows, lambda df: df.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store))
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "append") -> int:
-    """Write ``df`` to an unpartitioned table and return the rows written."""
-    return _counted_write(df, lambda d: d.write.mode(mode).parquet(path))
+def write_counted(df: DataFrame, path: str) -> int:
+    """Append ``df`` to an unpartitioned table and return the rows written."""
+    return _counted_write(df, lambda d: d.write.mode("append").parquet(path))
 
 
 def _counted_write(df: DataFrame, write) -> int:
@@ -85,19 +92,21 @@ def _counted_write(df: DataFrame, write) -> int:
     return rows
 
 
-def land_pulls(rows: DataFrame, store: str, allow_empty: bool = False) -> list[tuple]:
+def land_pulls(rows: DataFrame, store: str, counts: DataFrame, allow_empty: bool = False) -> list[tuple]:
     """Append many stamped pulls (rows with ``zone``, ``ingest_ts``, ``ingest_date``) at once.
 
-    Returns (zone, ingest_ts, rows_written) per pull, one small row per pull,
-    counted before the write; a batch without rows is refused unless
-    ``allow_empty``, in which case nothing is written.
+    ``counts`` has the rows of each pull and is read before the write; it is
+    returned as (zone, ingest_ts, rows). A batch without rows is refused
+    unless ``allow_empty``, in which case nothing is written. Each pull is
+    written by one task into one file, so a stopped run leaves whole pulls.
     """
-    per_pull = [tuple(r) for r in rows.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1))).collect()]
+    per_pull = [tuple(r) for r in counts.select("zone", "ingest_ts", "rows").collect()]
     if not per_pull:
         if not allow_empty:
             raise ValueError("refusing to land an empty batch")
         return []
-    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
+    by_pull = rows.repartition("zone", "ingest_ts")
+    by_pull.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
     return per_pull
 
 
@@ -106,20 +115,26 @@ def landing_scan(spark: SparkSession, store: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(store)
 
 
-def landed_pulls(spark: SparkSession, store: str) -> DataFrame:
-    """The distinct (zone, ingest_ts) pulls already in a store (empty if the store does not exist)."""
-    schema = T.StructType([T.StructField("zone", T.StringType()), T.StructField("ingest_ts", T.TimestampType())])
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, without rows as long as nothing has been written there."""
     try:
-        return spark.read.schema(schema).parquet(store).select("zone", "ingest_ts").distinct()
-    except Exception as err:  # a missing store has no pulls
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def landed_pulls(spark: SparkSession, store: str, days: Sequence[dt.date]) -> DataFrame:
+    """The distinct (zone, ingest_ts) pulls in the landing-day folders of ``days``."""
+    return stored_rows(spark, store, PULL_SCHEMA).where(F.col("ingest_date").isin(list(days))).select(
+        "zone", "ingest_ts"
+    ).distinct()
 
 
 def snapshot_write(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned table with ``df``; returns the row count written."""
-    return write_counted(df, path, mode="overwrite")
+    """Replace an unpartitioned table with ``df``; returns the row count, taken from the written files."""
+    return materialize(df.sparkSession, df, path).count()
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

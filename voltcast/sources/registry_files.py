@@ -5,8 +5,7 @@ The export folder holds ``EinheitenWind.xml`` (elements ``<EinheitWind>``) and
 family is read with its row tag and an all-text schema, surrounding spaces
 kept, and the families are united as a bag: identical elements are separate
 units. An XML file is not split across tasks, so parallelism follows the
-number of files; for a large export, ``elements_table`` keeps one element per
-row instead and spreads them over all tasks.
+number of files; the reader streams each file and holds one element at a time.
 """
 
 from __future__ import annotations
@@ -43,19 +42,3 @@ def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
             ).select(*PARSED_COLUMNS)
         )
     return parts[0].unionByName(parts[1])
-
-
-def elements_table(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The export as an element table (``source_file``, ``unit_xml``), one element per row.
-
-    Reads each file whole and cuts it at element boundaries, so a later
-    ``parse_registry_elements`` spreads the elements over all tasks.
-    """
-    files = spark.read.text(os.path.join(export_dir, "Einheiten*.xml"), wholetext=True).select(
-        F.col("_metadata.file_name").alias("source_file"), "value"
-    )
-    # Group 1 is a whole element, group 2 its tag; an element ends at the matching closing tag.
-    element = r"(?s)(<(EinheitWind|EinheitSolar)\b[^>]*?(?:/>|>.*?</\2>))"
-    return files.select(
-        "source_file", F.explode(F.regexp_extract_all("value", F.lit(element), 1)).alias("unit_xml")
-    )

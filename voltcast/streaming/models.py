@@ -24,6 +24,7 @@ from voltcast import schemas
 from voltcast.functions import utc_date
 from voltcast.operators import compare, generation, weather
 from voltcast.plans import incremental
+from voltcast.sources.landing import materialize, stored_rows
 
 FVA_PARTITIONS = ["zone", "valid_month"]
 
@@ -82,8 +83,11 @@ def run_weather_landing_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = incremental.stage(spark, batch.withColumn("pull_date", utc_date("ingest_ts")), paths.staging)
-        incremental.replace_national_rows(spark, paths.table, rows)
+        rows = materialize(spark, batch.withColumn("pull_date", utc_date("ingest_ts")), paths.staging)
+        incremental.replace_rows(
+            spark, paths.table, rows, rows, schemas.NATIONAL_KEY, incremental.NATIONAL_PARTITIONS,
+            incremental.NATIONAL_SCHEMA,
+        )
         if on_update is not None:
             on_update(rows.select("zone", "valid_time").distinct())
 
@@ -128,7 +132,7 @@ def run_latest_actuals_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = incremental.stage(
+        rows = materialize(
             spark,
             batch.withColumn("valid_month", incremental.valid_month("valid_time")).select(
                 *[f.name for f in incremental.CURRENT_ACTUALS_SCHEMA.fields]
@@ -136,7 +140,7 @@ def run_latest_actuals_stream(
             paths.staging,
         )
         incremental.replace_rows(
-            spark, paths.table, rows, ["zone", "valid_time"], incremental.ACTUALS_PARTITIONS,
+            spark, paths.table, rows, rows, ["zone", "valid_time"], incremental.ACTUALS_PARTITIONS,
             incremental.CURRENT_ACTUALS_SCHEMA,
         )
         if on_update is not None:
@@ -171,16 +175,34 @@ def refresh_comparison(spark: SparkSession, national_table: str, actuals_table:
     Every vintage of an hour is compared with the newest actual of that hour,
     so a newer actual replaces the compared values of all of them.
     """
-    national = incremental.read_stored(spark, national_table, incremental.NATIONAL_SCHEMA)
-    actuals = incremental.read_stored(spark, actuals_table, incremental.CURRENT_ACTUALS_SCHEMA)
-    if national is None or actuals is None:
-        return
-    national = national.join(keys, ["zone", "valid_time"], "left_semi").select(*schemas.NATIONAL_COLUMNS)
-    actuals = actuals.join(keys, ["zone", "valid_time"], "left_semi")
-    rows = compare.forecast_vs_actual(national, actuals).withColumn(
+    rows = compared_hours(spark, national_table, actuals_table, keys).withColumn(
         "valid_month", incremental.valid_month("valid_time")
     )
-    incremental.replace_rows(spark, fva_table, rows, schemas.NATIONAL_KEY, FVA_PARTITIONS, FVA_SCHEMA)
+    hours = keys.withColumn("valid_month", incremental.valid_month("valid_time"))
+    incremental.replace_rows(spark, fva_table, rows, hours, ["zone", "valid_time"], FVA_PARTITIONS, FVA_SCHEMA)
+
+
+def compared_hours(spark: SparkSession, national_table: str, actuals_table: str, keys: DataFrame) -> DataFrame:
+    """The comparison of the given (zone, valid_time) keys, from the folders and row groups that can hold them.
+
+    Actuals are stored by month. National rows are stored by pull day, which an
+    hour does not determine, so there the zone selects the folders and the span
+    of hours the row groups.
+    """
+    hours = keys.withColumn("valid_month", incremental.valid_month("valid_time"))
+    actuals = stored_rows(spark, actuals_table, incremental.CURRENT_ACTUALS_SCHEMA).where(
+        incremental.in_partitions_of(hours, incremental.ACTUALS_PARTITIONS)
+    )
+    spans = keys.groupBy("zone").agg(F.min("valid_time").alias("first"), F.max("valid_time").alias("last")).collect()
+    national = stored_rows(spark, national_table, incremental.NATIONAL_SCHEMA).where(
+        F.col("zone").isin([s["zone"] for s in spans])
+    )
+    known = [s for s in spans if s["first"] is not None]
+    if known:
+        first, last = min(s["first"] for s in known), max(s["last"] for s in known)
+        national = national.where(F.col("valid_time").between(first, last))
+    national = national.join(keys, ["zone", "valid_time"], "left_semi").select(*schemas.NATIONAL_COLUMNS)
+    return compare.forecast_vs_actual(national, actuals)
 
 
 def run_forecast_vs_actual_stream(
