@@ -21,6 +21,10 @@ TABLES = [
     "generation_responses",
     "registry_elements",
     "postcode_centroids",
+    "forecast_backlog",
+    "generation_backlog",
+    "comparison_history",
+    "zone_areas",
 ]
 
 

@@ -9,12 +9,12 @@
     python -m voltcast backfill --tables DIR --weather-store DIR --generation-store DIR --models DIR \
         --quarantine DIR --progress DIR [--areas DE=DE_LU,FR=FR] [--max-days N]
     python -m voltcast registry --xml-dir DIR --plz-centroids PATH --out DIR
-    python -m voltcast grid --units PATH --out PATH [--zone DE --cells PATH]
+    python -m voltcast grid --units PATH --out PATH [--tables DIR --cells PATH --zone DE]
 
 ``--tables`` names the folder holding the stored responses
 (``forecast_responses``, ``generation_responses``) and the grid
-(``capacity_cells``). ``grid --cells`` also writes the grid as the capacity
-cells of one zone, which ``weather --cells`` reads. The Spark session comes
+(``capacity_cells``). ``grid --cells`` also writes the capacity cells with the
+new grid for one zone, to be read by ``weather --cells``. The Spark session comes
 from the environment (``spark-submit`` or a default local session).
 """
 
@@ -28,7 +28,6 @@ import sys
 from pyspark.sql import SparkSession
 
 from voltcast import schemas
-from voltcast.operators import registry
 from voltcast.plans import ingest, models
 from voltcast.plans import registry as registry_plans
 from voltcast.sources.centroid_files import read_postcode_centroid_file
@@ -128,8 +127,8 @@ def _grid(spark: SparkSession, args: argparse.Namespace) -> dict:
     units = spark.read.schema(schemas.UNITS).parquet(args.units)
     cells = registry_plans.capacity_grid_job(spark, units, args.out).count()
     if args.cells:
-        grid = registry.grid_cells(spark.read.parquet(args.out), args.zone)
-        grid.write.mode("overwrite").parquet(args.cells)
+        current = read_table(spark, args.tables, "capacity_cells")
+        registry_plans.ingestion_grid_job(spark, units, current, args.cells, args.zone)
     return {"cells": cells, "path": args.out}
 
 
@@ -168,8 +167,9 @@ def argument_parser() -> argparse.ArgumentParser:
     commands["daily"].add_argument("--fail-on-tests", action="store_true")
     commands["backfill"].add_argument("--max-days", type=int, help="stop after this many days")
     commands["weather"].add_argument("--cells", help="capacity cells to use instead of the table")
-    commands["grid"].add_argument("--cells", help="also write the grid as the capacity cells of one zone")
-    commands["grid"].add_argument("--zone", default="DE", help="zone of the written capacity cells")
+    commands["grid"].add_argument("--cells", help="also write the capacity cells of --tables with the new grid")
+    commands["grid"].add_argument("--tables", help="folder with the capacity cells in use")
+    commands["grid"].add_argument("--zone", default="DE", help="zone that the grid replaces")
     return parser
 
 

@@ -2,13 +2,14 @@
 
 Training rows are forecast-versus-actual rows with both actuals known; the
 label compares actual wind plus solar output with ``share`` times the zone's
-installed capacity (from its capacity grid). Features are the seven weighted
-forecast variables (missing as 0, with a missing flag for the wind speeds),
-the lead time in hours, the wind part of the capacity behind the forecast and
-the UTC hour of day as a point on the unit circle. The model is a Spark ML
-logistic regression, trained with distributed tree aggregation over the
-rows. Hours are split into training and held-out sets by a hash of
-(zone, valid_time), so all vintages of one hour fall on the same side.
+installed capacity. Features are the seven weighted forecast variables
+(missing as 0, with a missing flag for the wind speeds), the lead time in
+hours, the wind part of the capacity, the UTC hour of day as a point on the
+unit circle, and what the two technologies can be expected to yield: wind
+power grows with up to the cube of the wind speed, each weighted by the
+technology's part of the capacity. The model is a Spark ML logistic
+regression, trained with distributed tree aggregation over the rows. Every
+fifth UTC day is held out, with all vintages of its hours.
 """
 
 from __future__ import annotations
@@ -24,36 +25,41 @@ from pyspark.sql import functions as F
 
 from voltcast import schemas
 from voltcast.functions import elapsed_micros
-from voltcast.functions.time import MICROS_PER_HOUR
-from voltcast.operators.compare import zone_capacity
+from voltcast.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 
-HELD_OUT_BUCKETS = 5  # one hour in five is held out
+HELD_OUT_DAYS = 5  # one day in five is held out
 
 
-def labelled_hours(fva: DataFrame, cells: DataFrame, share: float) -> DataFrame:
-    """Comparison rows with both actuals, their low-output label, held-out flag and features."""
-    rows = fva.join(zone_capacity(cells), "zone").where(
-        F.col("actual_wind_mw").isNotNull() & F.col("actual_solar_mw").isNotNull() & (F.col("capacity_mw") > 0)
+def labelled_hours(rows: DataFrame, share: float) -> DataFrame:
+    """Comparison rows with both actuals, their low-output label, held-out flag and features.
+
+    ``rows`` also has ``capacity_mw``, the capacity that output is compared with.
+    """
+    rows = rows.where(F.col("actual_wind_mw").isNotNull() & F.col("actual_solar_mw").isNotNull())
+    low = F.col("actual_wind_mw") + F.col("actual_solar_mw") < F.lit(share) * F.col("capacity_mw")
+    wind_part = F.coalesce(
+        F.try_divide(F.col("total_wind_mw"), F.col("total_wind_mw") + F.col("total_solar_mw")), F.lit(0.0)
     )
-    output = F.col("actual_wind_mw") + F.col("actual_solar_mw")
+    speed = F.coalesce("wind_speed_120m_weighted", F.lit(0.0))
+    sun = F.coalesce("shortwave_radiation_weighted", F.lit(0.0))
     hour = F.floor(F.unix_micros("valid_time") / MICROS_PER_HOUR) % 24
     angle = hour * F.lit(2 * math.pi / 24)
     features = [
         *[F.coalesce(F.col(f"{v}_weighted"), F.lit(0.0)).alias(f"f_{v}") for v in schemas.WEATHER_VARIABLES],
         *[F.col(f"{v}_weighted").isNull().cast("double").alias(f"f_{v}_missing") for v in schemas.WIND_SPEEDS],
         (elapsed_micros("valid_time", "ingest_ts") / MICROS_PER_HOUR).alias("f_lead_hours"),
-        F.coalesce(
-            F.try_divide(F.col("total_wind_mw"), F.col("total_wind_mw") + F.col("total_solar_mw")), F.lit(0.0)
-        ).alias("f_wind_part"),
+        wind_part.alias("f_wind_part"),
+        *[(wind_part * F.pow(speed, F.lit(n))).alias(f"f_wind_yield_{n}") for n in (1, 2, 3)],
+        ((1 - wind_part) * sun).alias("f_solar_yield"),
         F.sin(angle).alias("f_hour_sin"),
         F.cos(angle).alias("f_hour_cos"),
     ]
-    held_out = (F.abs(F.xxhash64("zone", "valid_time")) % HELD_OUT_BUCKETS) == 0
+    held_out = F.floor(F.unix_micros("valid_time") / MICROS_PER_DAY) % HELD_OUT_DAYS == 0
     return rows.select(
         "zone",
         "valid_time",
         "ingest_ts",
-        (output < F.lit(share) * F.col("capacity_mw")).cast("double").alias("label"),
+        F.coalesce(low, F.lit(False)).cast("double").alias("label"),
         held_out.alias("held_out"),
         *features,
     )
@@ -70,7 +76,7 @@ def low_output_classifier(rows: DataFrame) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=feature_cols, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0001),
         ]
     )
     train = rows.where(~F.col("held_out"))
@@ -84,3 +90,20 @@ def low_output_classifier(rows: DataFrame) -> DataFrame:
         vector_to_array("probability")[1].alias("p_low"),
         (F.col("prediction") == 1.0).alias("predicted_low"),
     )
+
+
+def classifier_scores(scored: DataFrame) -> DataFrame:
+    """Accuracy, precision and recall of the flags of ``low_output_classifier`` per zone."""
+    hit = F.col("low_output") & F.col("predicted_low")
+    return (
+        scored.groupBy("zone")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if("low_output").alias("low_rows"),
+            F.count_if("predicted_low").alias("flagged_rows"),
+            F.count_if(hit).alias("hits"),
+            F.avg((F.col("low_output") == F.col("predicted_low")).cast("double")).alias("accuracy"),
+        )
+        .withColumn("precision", F.try_divide("hits", "flagged_rows"))
+        .withColumn("recall", F.try_divide("hits", "low_rows"))
+    )

@@ -66,7 +66,7 @@ def quadratic_fit(rows: DataFrame) -> DataFrame:
     with numerically stable, mergeable updates, so the fit is one grouped
     aggregation with map-side partial states and no second pass; the
     residual sum of squares follows from the normal equations. NULL
-    coefficients when fewer than 3 distinct x or no spread in y.
+    coefficients when fewer than 3 distinct x; NULL r2 also without spread in y.
     """
     x, y = F.col("x"), F.col("y")
     m = rows.groupBy("zone").agg(
@@ -90,14 +90,14 @@ def quadratic_fit(rows: DataFrame) -> DataFrame:
     bp = (t1 * (v4 - v2 * v2) - v3 * t2) / det
     cp = (v2 * t2 - v3 * t1) / det
     ap = my - v2 * cp
-    usable = (F.col("distinct_x") >= 3) & (vy > 0) & (det != 0)
+    usable = (F.col("distinct_x") >= 3) & (det != 0)
     return m.select(
         "zone",
         F.col("n").cast("bigint").alias("n"),
         F.when(usable, ap - bp * mx + cp * mx * mx).alias("a"),
         F.when(usable, bp - 2 * cp * mx).alias("b"),
         F.when(usable, cp).alias("c"),
-        F.when(usable, (bp * t1 + cp * t2) / vy).alias("r2"),
+        F.when(usable, F.try_divide(bp * t1 + cp * t2, vy)).alias("r2"),
     )
 
 
@@ -128,8 +128,12 @@ def proportional_fit(rows: DataFrame) -> DataFrame:
 
 
 def wind_output_regression(fva: DataFrame) -> DataFrame:
-    """Quadratic fit of actual wind output on next-day forecast wind speed at 120 m, per zone."""
-    return quadratic_fit(next_day_rows(fva, "wind_speed_120m_weighted", "actual_wind_mw"))
+    """Quadratic fit of actual wind output on next-day forecast wind speed at 120 m, per zone.
+
+    A zone whose output never changes has nothing to explain and gets NULL coefficients.
+    """
+    fit = quadratic_fit(next_day_rows(fva, "wind_speed_120m_weighted", "actual_wind_mw"))
+    return fit.withColumns({c: F.when(F.col("r2").isNotNull(), F.col(c)) for c in ("a", "b", "c")})
 
 
 def solar_output_regression(fva: DataFrame) -> DataFrame:
@@ -195,6 +199,14 @@ def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hou
         .join(res, "zone")
         .where(F.col("output_mw") < F.lit(share) * F.col("capacity_mw"))
     )
+    events = consecutive_runs(low)
+    return events.where(
+        F.col("intervals") * F.col("resolution_us") >= F.lit(min_hours * MICROS_PER_HOUR)
+    ).drop("resolution_us")
+
+
+def consecutive_runs(low: DataFrame) -> DataFrame:
+    """Maximal runs of rows (zone, valid_time, output_mw) that follow each other by their ``resolution_us``."""
     step = F.unix_micros("valid_time") - F.unix_micros("prev")
     starts = with_previous(low, "zone", "valid_time").withColumn(
         "_start", F.when(F.col("prev").isNull() | (step != F.col("resolution_us")), 1).otherwise(0)
@@ -207,15 +219,73 @@ def low_output_events(latest: DataFrame, cells: DataFrame, share: float, min_hou
         F.min("output_mw").alias("min_output_mw"),
         F.avg("output_mw").alias("mean_output_mw"),
     )
-    return events.where(
-        F.col("intervals") * F.col("resolution_us") >= F.lit(min_hours * MICROS_PER_HOUR)
-    ).select(
+    return events.select(
         "zone",
         "event_start",
         F.timestamp_micros(F.unix_micros("_last") + F.col("resolution_us")).alias("event_end"),
         "intervals",
         "min_output_mw",
         "mean_output_mw",
+        "resolution_us",
+    )
+
+
+def predicted_output(forecasts: DataFrame, history: DataFrame, cells: DataFrame) -> DataFrame:
+    """Wind plus solar output expected for each forecast row, from fits on past forecasts, with the installed capacity.
+
+    A technology without capacity in the zone adds nothing; without a fit or a
+    forecast value for one that counts, the prediction is NULL.
+    """
+    wind = quadratic_fit(next_day_rows(history, "wind_speed_120m_weighted", "actual_wind_mw"))
+    solar = proportional_fit(next_day_rows(history, "shortwave_radiation_weighted", "actual_solar_mw"))
+    capacity = cells.groupBy("zone").agg(F.sum("wind_mw").alias("_wind_mw"), F.sum("solar_mw").alias("_solar_mw"))
+    zones = capacity.join(wind.select("zone", "a", "b", "c"), "zone", "left").join(solar.select("zone", "k"), "zone", "left")
+    v = F.col("wind_speed_120m_weighted")
+    blown = F.col("a") + F.col("b") * v + F.col("c") * v * v
+    from_wind = F.when(F.col("_wind_mw") == 0, 0.0).when(blown < 0, 0.0).otherwise(blown)
+    from_sun = F.when(F.col("_solar_mw") == 0, 0.0).otherwise(F.col("k") * F.col("shortwave_radiation_weighted"))
+    # One row per market zone, some dozens.
+    return forecasts.join(F.broadcast(zones), "zone").select(
+        "zone", "valid_time", (from_wind + from_sun).alias("output_mw"),
+        (F.col("_wind_mw") + F.col("_solar_mw")).alias("capacity_mw"),
+    )
+
+
+def low_output_outlook(newest: DataFrame, history: DataFrame, cells: DataFrame, share: float = 0.1) -> DataFrame:
+    """Coming windows in which a zone's predicted output stays below a share of its capacity, hour after hour."""
+    predicted = predicted_output(newest, history, cells)
+    low = predicted.where(F.col("output_mw") < share * F.col("capacity_mw"))
+    return consecutive_runs(low.withColumn("resolution_us", F.lit(MICROS_PER_HOUR))).select(
+        "zone",
+        F.col("event_start").alias("window_start"),
+        F.col("event_end").alias("window_end"),
+        F.col("intervals").alias("hours"),
+        F.col("min_output_mw").alias("min_predicted_mw"),
+        F.col("mean_output_mw").alias("mean_predicted_mw"),
+    )
+
+
+def zone_shortage_overlap(history: DataFrame, share: float = 0.1) -> DataFrame:
+    """How often low output in one zone coincides with low output in another, and how their outputs correlate.
+
+    Hours are cut to their newest row first. What meets in an hour are the
+    market zones, some dozens, and their pairs are what is asked for; they are
+    summed up before they are shuffled again.
+    """
+    output = F.struct((F.col("actual_wind_mw") + F.col("actual_solar_mw")).alias("mw"),
+                      (F.col("total_wind_mw") + F.col("total_solar_mw")).alias("capacity"))
+    newest = history.groupBy("zone", "valid_time").agg(F.max_by(output, "ingest_ts").alias("o"))
+    shares = newest.select("zone", "valid_time", F.try_divide("o.mw", "o.capacity").alias("share")).where("share IS NOT NULL")
+    a = shares.select(F.col("zone").alias("zone_a"), "valid_time", F.col("share").alias("a"))
+    b = shares.select(F.col("zone").alias("zone_b"), "valid_time", F.col("share").alias("b"))
+    pairs = a.join(b, "valid_time").where("zone_a < zone_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.groupBy("zone_a", "zone_b").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("a") < share).alias("low_a"),
+        F.count_if(F.col("b") < share).alias("low_b"),
+        F.count_if((F.col("a") < share) & (F.col("b") < share)).alias("low_both"),
+        F.when(varied, F.corr("a", "b")).alias("correlation"),
     )
 
 
@@ -318,3 +388,17 @@ HAVING COUNT(*) * res >= {int(min_hours * 3_600_000_000)}
 
 
 LOW_OUTPUT_EVENTS_SQL = _low_output_sql(0.1, 3.0)
+
+ZONE_SHORTAGE_OVERLAP_SQL = """
+WITH newest AS (
+  SELECT * FROM comparison_history
+  QUALIFY row_number() OVER (PARTITION BY zone, valid_time ORDER BY ingest_ts DESC) = 1
+), s AS (
+  SELECT zone, valid_time, (actual_wind_mw + actual_solar_mw) / NULLIF(total_wind_mw + total_solar_mw, 0) AS share FROM newest
+), known AS (SELECT * FROM s WHERE share IS NOT NULL)
+SELECT a.zone AS zone_a, b.zone AS zone_b, COUNT(*) AS hours,
+  COUNT(*) FILTER (WHERE a.share < 0.1) AS low_a, COUNT(*) FILTER (WHERE b.share < 0.1) AS low_b,
+  COUNT(*) FILTER (WHERE a.share < 0.1 AND b.share < 0.1) AS low_both,
+  CASE WHEN MIN(a.share) < MAX(a.share) AND MIN(b.share) < MAX(b.share) THEN corr(a.share, b.share) END AS correlation
+FROM known a JOIN known b ON a.valid_time = b.valid_time AND a.zone < b.zone GROUP BY ALL
+"""

@@ -83,6 +83,16 @@ def require_known_labels(responses: DataFrame) -> DataFrame:
     )
 
 
+def generation_response_quarantine(responses: DataFrame, areas: Mapping[str, str]) -> DataFrame:
+    """Pulls that cannot be landed: their zone has no area code, or a row has a series label without a column."""
+    known = series_column_of(F.col("production_type"), F.col("measure")).isNotNull()
+    label = F.struct("production_type", "measure")
+    pulls = responses.groupBy("zone", "ingest_ts").agg(F.count_distinct(F.when(~known, label)).alias("unknown_labels"))
+    has_area = F.coalesce(F.col("zone").isin(list(areas)), F.lit(False))
+    reason = F.when(~has_area, "no_area_code").when(F.col("unknown_labels") > 0, "unknown_series")
+    return pulls.select("zone", "ingest_ts", reason.alias("reason"), "unknown_labels").where("reason IS NOT NULL")
+
+
 def zone_area_lookup(responses: DataFrame, areas: Mapping[str, str] | None = None) -> DataFrame:
     """Market-area code of each zone; a zone without a code fails the query."""
     areas = dict(schemas.DEFAULT_ZONE_AREAS if areas is None else areas)
@@ -470,3 +480,15 @@ SELECT long.zone, CAST(timezone('Europe/Brussels', valid_time) AS DATE) AS day,
 FROM long JOIN r ON long.zone = r.zone
 GROUP BY long.zone, day, series, res
 """
+
+_KNOWN_LABELS = ", ".join(f"('{pt}', '{m}')" for pt, m in schemas.SERIES_LABELS)
+
+GENERATION_QUARANTINE_SQL = f"""
+WITH known(production_type, measure) AS (VALUES {_KNOWN_LABELS}), pulls AS (
+  SELECT r.zone, r.ingest_ts, bool_or(r.zone IN (SELECT zone FROM zone_areas)) AS has_area,
+    COUNT(DISTINCT CASE WHEN k.measure IS NULL THEN r.production_type || '/' || r.measure END) AS unknown_labels
+  FROM generation_backlog r LEFT JOIN known k USING (production_type, measure) GROUP BY ALL
+)
+SELECT zone, ingest_ts, CASE WHEN has_area THEN 'unknown_series' ELSE 'no_area_code' END AS reason, unknown_labels
+FROM pulls WHERE NOT has_area OR unknown_labels > 0
+"""

@@ -385,3 +385,9 @@ FROM registry_elements
 """
 
 UNITS_UNION_SQL = f"SELECT source_file, technology, unit_id FROM ({REGISTRY_SCAN_SQL})"
+
+INGESTION_GRID_SQL = f"""
+SELECT zone, pos, lat, lon, wind_mw, solar_mw FROM capacity_cells WHERE zone IS DISTINCT FROM 'DE'
+UNION ALL
+SELECT 'DE', row_number() OVER (ORDER BY lat, lon) - 1, lat, lon, wind_mw, solar_mw FROM ({CAPACITY_GRID_SQL})
+"""

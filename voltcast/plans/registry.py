@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltcast.functions import shard_number
 from voltcast.operators import registry
-from voltcast.sources.landing import snapshot_write
+from voltcast.sources.landing import materialize, snapshot_write
 
 
 @dataclass
@@ -42,6 +42,17 @@ def registry_job(spark: SparkSession, parsed: DataFrame, centroids: DataFrame, o
     return RegistryRun(units_path, written, audit_path, capacity_path)
 
 
+def ingestion_grid_job(spark: SparkSession, units: DataFrame, cells: DataFrame, path: str, zone: str = "DE") -> DataFrame:
+    """Store ``cells`` at ``path`` with the rows of ``zone`` replaced by the grid built from its units.
+
+    Weather ingestion reads the stored table from then on; landed forecasts
+    keep the weights they were landed with.
+    """
+    others = cells.where(~F.col("zone").eqNullSafe(F.lit(zone)))
+    built = registry.grid_cells(registry.capacity_grid_build(units), zone)
+    return materialize(spark, others.unionByName(built), path)
+
+
 def capacity_grid_job(spark: SparkSession, units: DataFrame, grid_path: str, step: float = 0.5) -> DataFrame:
     """Build the capacity grid from located units and overwrite the grid table, sorted by lat, lon."""
     grid = registry.capacity_grid_build(units, step).orderBy("lat", "lon")

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcast import schemas
-from voltcast.operators import compare, forecast, generation, quality, registry, weather
+from voltcast.operators import classify, compare, forecast, generation, quality, registry, weather
 from voltcast.plans import ingest, models
 from voltcast.plans import registry as registry_plans
 from voltcast.sources import landing
@@ -508,11 +508,60 @@ def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_plans.capacity_grid_job(spark, units(spark, tables_dir), os.path.join(run_dir, "capacity_grid"))
 
 
+def _classified(spark: SparkSession, rows: DataFrame, share: float) -> DataFrame:
+    hours = os.path.join(fresh_dir(spark, "low-output"), "labelled_hours")
+    return classify.low_output_classifier(landing.materialize(spark, classify.labelled_hours(rows, share), hours))
+
+
 def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
     """Held-out hours flagged by the low-output classifier."""
-    from voltcast.operators import classify
+    capacity = compare.zone_capacity(read_table(spark, tables_dir, "capacity_cells"))
+    return _classified(spark, fva(spark, tables_dir).join(capacity, "zone"), share)
 
-    cells = read_table(spark, tables_dir, "capacity_cells")
-    hours = os.path.join(fresh_dir(spark, "low-output"), "labelled_hours")
-    labelled = landing.materialize(spark, classify.labelled_hours(fva(spark, tables_dir), cells, share), hours)
-    return classify.low_output_classifier(labelled)
+
+def low_output_classifier_scores(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """How well the classifier flags the low hours of days it has not seen, per zone, over past comparisons."""
+    history = read_table(spark, tables_dir, "comparison_history")
+    rows = history.withColumn("capacity_mw", history["total_wind_mw"] + history["total_solar_mw"])
+    return classify.classifier_scores(_classified(spark, rows, share))
+
+
+def low_output_outlook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coming windows of low wind and solar output per zone, predicted from the newest forecasts."""
+    return compare.low_output_outlook(
+        weather.latest_national_forecast(national(spark, tables_dir)),
+        read_table(spark, tables_dir, "comparison_history"),
+        read_table(spark, tables_dir, "capacity_cells"),
+    )
+
+
+def zone_shortage_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often low output in one zone coincides with low output in another."""
+    return compare.zone_shortage_overlap(read_table(spark, tables_dir, "comparison_history"))
+
+
+def ingestion_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grid that weather ingestion reads, with the German cells built anew from the registry."""
+    path = os.path.join(fresh_dir(spark, "ingestion-grid"), "capacity_cells")
+    return registry_plans.ingestion_grid_job(
+        spark, units(spark, tables_dir), read_table(spark, tables_dir, "capacity_cells"), path
+    )
+
+
+def area_codes(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """The market-area code of each zone, a small table of fixed size."""
+    return {r["zone"]: r["area_code"] for r in read_table(spark, tables_dir, "zone_areas").collect()}
+
+
+def generation_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation pulls of the backlog that were set aside while the others landed, with the reason."""
+    run_dir = fresh_dir(spark, "generation-quarantine")
+    quarantine = os.path.join(run_dir, "quarantine")
+    ingest.generation_ingest_job(
+        spark,
+        read_table(spark, tables_dir, "generation_backlog"),
+        os.path.join(run_dir, "entsoe", "generation"),
+        area_codes(spark, tables_dir),
+        quarantine=quarantine,
+    )
+    return spark.read.parquet(quarantine)

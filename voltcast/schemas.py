@@ -189,6 +189,12 @@ FVA_COLUMNS = (
     + ["total_wind_mw", "total_solar_mw", "actual_wind_mw", "actual_solar_mw"]
 )
 
+# Stored comparison rows of a past period; the lead time follows from the two instants.
+COMPARISON_HISTORY = _struct(
+    ("zone", S), ("valid_time", TS), ("ingest_ts", TS), *[(c, D) for c in FVA_COLUMNS if c not in NATIONAL_KEY + ["lead_time"]]
+)
+ZONE_AREAS = _struct(("zone", S), ("area_code", S))
+
 # Default bidding-zone to market-area code used by the generation provider.
 DEFAULT_ZONE_AREAS = {"DE": "DE_LU"}
 # Zones the staging tests accept.

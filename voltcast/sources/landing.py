@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltcast.functions import utc_date
+
 PARTITION_COLUMNS = ["zone", "ingest_date"]
 PULL_SCHEMA = T.StructType(
     [
@@ -125,11 +127,40 @@ def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def landed_pulls(spark: SparkSession, store: str, days: Sequence[dt.date]) -> DataFrame:
-    """The distinct (zone, ingest_ts) pulls in the landing-day folders of ``days``."""
-    return stored_rows(spark, store, PULL_SCHEMA).where(F.col("ingest_date").isin(list(days))).select(
-        "zone", "ingest_ts"
-    ).distinct()
+def missing_rows(
+    spark: SparkSession, rows: DataFrame, counts: DataFrame, store: str, key: Sequence[str], staging: str
+) -> tuple[DataFrame, DataFrame]:
+    """What a store still lacks of the pulls in ``rows``, and how many rows of each.
+
+    ``counts`` says how many rows each pull has in full. Only the landing days
+    of these pulls are read, and only pulls that a stopped run left half
+    written are compared row by ``key``. The numbers are kept in ``staging``, a
+    new folder, because they must not change when the store does.
+    """
+    days = [r["day"] for r in counts.select(utc_date("ingest_ts").alias("day")).distinct().collect()]
+    schema = rows.select(*key, "ingest_date").schema
+    stored = stored_rows(spark, store, schema).where(F.col("ingest_date").isin(days))
+    held = stored.groupBy("zone", "ingest_ts").agg(F.count(F.lit(1)).alias("held"))
+    lacking = counts.join(held, ["zone", "ingest_ts"], "left").select(
+        "zone", "ingest_ts", (F.col("rows") - F.coalesce("held", F.lit(0))).alias("rows"), F.col("held").isNotNull().alias("begun")
+    )
+    lacking = materialize(spark, lacking.where("rows > 0"), staging)
+    wanted = rows.join(lacking.select("zone", "ingest_ts"), ["zone", "ingest_ts"], "left_semi")
+    if not lacking.where("begun").isEmpty():
+        begun = stored.join(lacking.where("begun"), ["zone", "ingest_ts"], "left_semi").select(*key)
+        wanted = wanted.join(begun, list(key), "left_anti")
+    return wanted, lacking
+
+
+def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T.StructType) -> DataFrame:
+    """Write a landing store anew with each row under its UTC pull day and repeated rows once.
+
+    Rows that differ in any column all stay. The repaired store is a new one,
+    so a stopped repair leaves the old store as it was.
+    """
+    rows = landing_scan(spark, store, schema).withColumn("ingest_date", utc_date("ingest_ts")).distinct()
+    rows.repartition("zone", "ingest_ts").write.partitionBy(*PARTITION_COLUMNS).parquet(repaired)
+    return landing_scan(spark, repaired, schema).select(*schema.fieldNames())
 
 
 def snapshot_write(df: DataFrame, path: str) -> int:

@@ -19,7 +19,7 @@ from voltcast import schemas
 from voltcast.operators.registry import PARSED_COLUMNS
 
 # File name pattern of each family and its row tag.
-EXPORT_FILES = {"EinheitWind": "EinheitenWind.xml", "EinheitSolar": "EinheitenSolar_*.xml"}
+EXPORT_FILES = {"EinheitWind": "EinheitenWind.xml", "EinheitSolar": "EinheitenSolar_[0-9]*.xml"}
 
 
 def read_export(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ DECLARED = {
     "generation_responses": schemas.GENERATION_RESPONSES,
     "registry_elements": schemas.REGISTRY_ELEMENTS,
     "postcode_centroids": schemas.POSTCODE_CENTROIDS,
+    "forecast_backlog": schemas.FORECAST_RESPONSES,
+    "generation_backlog": schemas.GENERATION_RESPONSES,
+    "comparison_history": schemas.COMPARISON_HISTORY,
+    "zone_areas": schemas.ZONE_AREAS,
 }
 
 
