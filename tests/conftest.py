@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import tempfile
@@ -13,6 +14,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from voltcast import schemas
+
 TABLES = [
     "weather_landed",
     "generation_landed",
@@ -71,6 +74,26 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+def _june(day: int, hour: int = 0) -> dt.datetime:
+    return dt.datetime(2026, 6, 29) + dt.timedelta(days=day, hours=hour)
+
+
+@pytest.fixture
+def stored_responses(spark):
+    """Two days of stored responses for one cell, made up for the tests."""
+    def body(day):
+        hours = [f"{_june(day, h):%Y-%m-%dT%H:%M}" for h in range(3)]
+        return json.dumps([{"hourly": {"time": hours} | {v: [1.0, 2.0, 3.0] for v in schemas.WEATHER_VARIABLES}}])
+
+    forecasts = spark.createDataFrame([("DE", _june(d, 6), body(d)) for d in (0, 1)], schemas.FORECAST_RESPONSES)
+    cells = spark.createDataFrame([("DE", 0, 50.0, 8.0, 100.0, 50.0)], "zone string, pos int, lat double, lon double, wind_mw double, solar_mw double")
+    series = spark.createDataFrame(
+        [("DE", _june(d, 6), (_june(d - 1, h)).strftime("%Y-%m-%dT%H:%M+02:00"), "Solar", "Actual Aggregated", 5.0) for d in (0, 1) for h in range(4)],
+        "zone string, ingest_ts timestamp, local_time string, production_type string, measure string, mw double",
+    )
+    return forecasts, cells, series
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -211,14 +211,62 @@ def test_units_union_keeps_every_element(spark, odd):
     assert q.units_union(spark, odd).count() == len(table(odd, "registry_elements"))
 
 
-def test_low_output_classifier_beats_majority_on_held_out_hours(spark, medium):
-    scored = q.low_output_classifier(spark, medium).collect()
+def test_low_output_classifier_flags_held_out_hours(spark, small):
+    scored = q.low_output_classifier(spark, small).collect()
     assert scored, "no held-out hours"
-    labels = [r["low_output"] for r in scored]
-    majority = max(sum(labels), len(labels) - sum(labels)) / len(labels)
-    accuracy = sum(r["low_output"] == r["predicted_low"] for r in scored) / len(scored)
-    assert all(0.0 <= r["p_low"] <= 1.0 for r in scored)
-    assert accuracy >= majority - 0.02, (accuracy, majority)
+    assert all(0.0 <= r["p_low"] <= 1.0 and r["predicted_low"] == (r["p_low"] > 0.5) for r in scored)
+
+
+def test_low_output_classifier_beats_a_fixed_rule(spark, small):
+    """The rule flags dark hours with less than 20 km/h of wind: nearly always right, but it misses most low hours.
+
+    So the two are compared by F1, the harmonic mean of precision and recall.
+    """
+    scores = q.low_output_classifier_scores(spark, small).collect()
+    n, low, flagged, hits = (sum(r[c] for r in scores) for c in ("n", "low_rows", "flagged_rows", "hits"))
+    held = [
+        r for r in table(small, "comparison_history")
+        if r["valid_time"].timestamp() // 86_400 % 5 == 0 and None not in (r["actual_wind_mw"], r["actual_solar_mw"])
+    ]
+    is_low = [r["actual_wind_mw"] + r["actual_solar_mw"] < 0.1 * (r["total_wind_mw"] + r["total_solar_mw"]) for r in held]
+    rule = [(r["wind_speed_120m_weighted"] or 0) < 20 and (r["shortwave_radiation_weighted"] or 0) < 50 for r in held]
+    assert (n, low) == (len(held), sum(is_low))
+    both = sum(a and b for a, b in zip(is_low, rule))
+    assert hits / flagged >= 0.7 and hits / low >= 0.7
+    assert 2 * hits / (flagged + low) > 2 * both / (sum(rule) + low)
+
+
+def test_low_output_outlook_equals_numpy(spark, small):
+    history, cells = table(small, "comparison_history"), table(small, "capacity_cells")
+    want = set()
+    forecasts = defaultdict(dict)
+    for r in q.latest_national_forecast(spark, small).collect():
+        forecasts[r["zone"]][r["valid_time"]] = (r["wind_speed_120m_weighted"], r["shortwave_radiation_weighted"])
+    for zone, hours in forecasts.items():
+        past = [r for r in history if r["zone"] == zone and 0 <= (r["valid_time"] - r["ingest_ts"]).total_seconds() < 86_400]
+        wind = np.array([(r["wind_speed_120m_weighted"], r["actual_wind_mw"]) for r in past], float).reshape(-1, 2)
+        sun = np.array([(r["shortwave_radiation_weighted"], r["actual_solar_mw"]) for r in past], float).reshape(-1, 2)
+        wind, sun = wind[~np.isnan(wind).any(axis=1)], sun[~np.isnan(sun).any(axis=1)]
+        wind_mw, solar_mw = (sum(c[k] for c in cells if c["zone"] == zone) for k in ("wind_mw", "solar_mw"))
+        if (wind_mw and len(set(wind[:, 0])) < 3) or (solar_mw and not sun[:, 0].any()):
+            continue
+        curve = np.polyfit(*wind.T, 2) if wind_mw else [0.0]
+        k = sun.prod(axis=1).sum() / (sun[:, 0] ** 2).sum() if solar_mw else 0.0
+        low = []
+        for t, (v, x) in sorted(hours.items()):
+            if (wind_mw and v is None) or (solar_mw and x is None):
+                continue
+            mw = max(0.0, np.polyval(curve, v or 0.0)) + k * (x or 0.0)
+            if mw < 0.1 * (wind_mw + solar_mw):
+                low.append((t, mw))
+        runs = []
+        for t, mw in low:
+            if not runs or t - runs[-1][-1][0] != dt.timedelta(hours=1):
+                runs.append([])
+            runs[-1].append((t, mw))
+        want |= {(zone, r[0][0], r[-1][0] + dt.timedelta(hours=1), len(r), round(min(m for _, m in r), 3)) for r in runs}
+    got = {(r[0], r[1], r[2], r[3], round(r[4], 3)) for r in q.low_output_outlook_job(spark, small).collect()}
+    assert want and got == want
 
 
 def _expected_landing_rows(folder):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import re
 
 import pytest
@@ -109,22 +108,6 @@ def test_streams_equal_the_models_after_late_revisions_and_restarts(spark, tmp_p
     assert held(streams.read_comparison(spark, table)) == held(compare.forecast_vs_actual(national, latest))
 
 
-@pytest.fixture
-def stored_responses(spark):
-    """Two days of stored responses for one cell."""
-    def body(day):
-        hours = [f"{instant(day, h):%Y-%m-%dT%H:%M}" for h in range(3)]
-        return json.dumps([{"hourly": {"time": hours} | {v: [1.0, 2.0, 3.0] for v in schemas.WEATHER_VARIABLES}}])
-
-    forecasts = spark.createDataFrame([("DE", instant(d, 6), body(d)) for d in (0, 1)], schemas.FORECAST_RESPONSES)
-    cells = spark.createDataFrame([("DE", 0, 50.0, 8.0, 100.0, 50.0)], "zone string, pos int, lat double, lon double, wind_mw double, solar_mw double")
-    series = spark.createDataFrame(
-        [("DE", instant(d, 6), (instant(d - 1, h)).strftime("%Y-%m-%dT%H:%M+02:00"), "Solar", "Actual Aggregated", 5.0) for d in (0, 1) for h in range(4)],
-        "zone string, ingest_ts timestamp, local_time string, production_type string, measure string, mw double",
-    )
-    return forecasts, cells, series
-
-
 def test_a_backfill_stopped_before_a_day_is_recorded_reports_the_same(spark, tmp_path, stored_responses, monkeypatch):
     def places(run):
         return [f"{tmp_path}/{run}/{k}" for k in ("weather", "generation", "models", "quarantine", "progress")]

@@ -26,10 +26,11 @@ def plan(df) -> str:
 JOB_REPORTS = {
     "weather_ingest_job", "generation_ingest_job", "model_build_job", "data_test_job", "materialize",
     "registry_job", "capacity_grid_job", "forecast_response_quarantine", "low_output_classifier",
+    "low_output_classifier_scores", "ingestion_grid_job", "generation_response_quarantine",
 }
 SHARED_INPUTS = {
     "staged_weather", "staged_generation", "national", "latest", "fva", "parsed_registry",
-    "centroid_lookup", "units", "four_models", "landed_sources",
+    "centroid_lookup", "units", "four_models", "landed_sources", "area_codes",
 }
 LIBRARY_REPORTS = sorted(
     name for name, fn in vars(q).items()
