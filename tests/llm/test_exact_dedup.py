@@ -25,3 +25,9 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (0, "a")], "doc_id long, text string")
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs).collect()) == [(0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True)]
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    rows = [(1, "a"), (1, "a"), (0, "a"), (2, "b"), (2, "c"), (3, "b"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, without_copies(docs).collect())) == [(1, "a"), (2, "c"), (3, "b"), (4, None)]

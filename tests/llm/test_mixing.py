@@ -62,3 +62,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(none).count() == 0 and mixed_documents(none).count() == 0
     assert [(r.target, r.taken) for r in mix_sources(spark.createDataFrame([(1, None, None)], none.schema)).collect()] == [(0.0, 0)]
+
+
+def test_repeated_ids_are_not_multiplied(spark):
+    rows = [(1, "a b c", "s")] * 3 + [(1, "d e", "s"), (2, "f", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(w for r in mixed_documents(docs, total_share=2, block_words=1).collect() for w in r.text.split())
+    assert taken == {"a": 6, "b": 6, "c": 6, "d": 2, "e": 2, "f": 2}

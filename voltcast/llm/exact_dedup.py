@@ -19,8 +19,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -
     runs stay spread over the cluster by digest. The last round leaves one
     entry per text, which is joined back to the documents.
 
-    A null text counts as empty. Rows that repeat a doc_id are all returned and
-    share its fate. An empty table gives an empty result. Other columns of
+    A null text counts as empty. Rows that repeat a doc_id and its text are all
+    returned and share their fate. An empty table gives an empty result. Other columns of
     ``docs`` are ignored.
 
     Returns doc_id, keep_id, group_size (long), kept (boolean), text_sha256.
@@ -55,6 +55,15 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -
 
 
 def without_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    copies = exact_duplicates(docs, keep).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text, the one that ``exact_duplicates`` keeps, with all its columns.
+
+    Of rows that repeat both the doc_id and the text one stays; rows that share
+    only the doc_id are judged apart.
+    """
+    same = ["doc_id", "__text_sha256"]
+    judged = exact_duplicates(docs, keep).withColumnRenamed("text_sha256", "__text_sha256")
+    gone = judged.filter(~F.col("kept")).select(same)
+    repeated = stored(judged.filter("kept").groupBy(same).count().filter("count > 1").select(same), "repeated-rows")
+    keyed = docs.withColumn("__text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    once = keyed.join(gone.unionByName(repeated), same, "left_anti")
+    return once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(same)).select(docs.columns)

@@ -100,10 +100,11 @@ def mix_sources(
     empty table gives an empty result. Rows that repeat a doc_id count as
     documents of their own. Other columns are ignored.
 
-    Returns doc_id, size, source_size, target, taken, and pieces: the runs of
-    words (first_word, words) that make up ``taken``.
+    Returns doc_id, size, source_size, target, taken; pieces, the runs of words
+    (first_word, words) that make up ``taken``; and text_hash, which tells rows
+    with the same doc_id apart.
     """
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
     n_shards = -(-sized.count() // shard_docs) or 1
     sized = sized.withColumn("party", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_shards)))
 
@@ -128,7 +129,7 @@ def mix_sources(
         F.when(used_up, most).otherwise(F.least(F.col("blocks") * block_words, most)).alias("words"),
     )
     placed = sized.withColumn(
-        "end", F.sum("size").over(Window.partitionBy("source", "party").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+        "end", F.sum("size").over(Window.partitionBy("source", "party").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("begin", F.col("end") - F.col("size"))
     rounds, rest = F.floor(F.expr("words / greatest(shard_size, 1)")), F.expr("words % greatest(shard_size, 1)")
     stop = F.col("start") + rest
@@ -139,7 +140,7 @@ def mix_sources(
     ).withColumn("pieces", F.filter(pieces, lambda p: p["words"] > 0)).select(
         "doc_id", "size", "source_size", "target",
         F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("taken"),
-        "pieces",
+        "pieces", "text_hash",
     )
 
 
@@ -147,10 +148,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row of ``docs`` for every piece that ``mix_sources`` takes, its text cut to the piece.
 
     A text taken whole stays as it is; a cut one has its words joined by one
-    space. Documents of which nothing is taken are left out. ``docs`` needs a
-    doc_id without repeats.
+    space. Documents of which nothing is taken are left out. Rows that repeat
+    both the doc_id and the text all give the same pieces.
     """
-    mix = mix_sources(docs, **options).select("doc_id", "size", F.explode("pieces").alias("piece")).select("doc_id", F.struct("size", "piece").alias("__taken"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("__taken.piece.first_word").cast("int") + 1, F.col("__taken.piece.words").cast("int")), " ")
-    whole = F.col("__taken.piece.words") == F.col("__taken.size")
-    return docs.join(mix, "doc_id").withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(docs.columns)
+    mix = mix_sources(docs, **options).groupBy("doc_id", "text_hash", "size").agg(F.min("pieces").alias("pieces"))
+    taken = mix.select("doc_id", F.col("text_hash").alias("__text_hash"), F.col("size").alias("__size"), F.explode("pieces").alias("__piece"))
+    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("__piece.first_word").cast("int") + 1, F.col("__piece.words").cast("int")), " ")
+    whole = F.col("__piece.words") == F.col("__size")
+    return docs.withColumn("__text_hash", F.xxhash64("text")).join(taken, ["doc_id", "__text_hash"]).withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(docs.columns)

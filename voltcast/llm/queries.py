@@ -66,4 +66,4 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from each document."""
-    return mixing.mix_sources(table(spark, tables_dir, "documents")).drop("pieces")
+    return mixing.mix_sources(table(spark, tables_dir, "documents")).drop("pieces", "text_hash")
