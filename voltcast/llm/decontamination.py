@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltcast.llm.texts import Words, mixed, portions, utf8
+from voltcast.llm.texts import Words, mixed, portions, runs, utf8
 
 #: Words compared (1) and ignored (0). Of any 13 words in a row, two may differ and one of these still fits.
 SEEDS = ("11001111", "1110001011")
+#: With fewer words a passage must be equal word for word: a few common words in a row prove nothing.
+LEAST_CHANGED = 8
 
 #: Letters in lower case; ASCII characters that are neither letters nor digits part words.
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -20,6 +22,14 @@ for _code in range(128):
     FOLDED[_code] = ord(chr(_code).lower()) if chr(_code).isalnum() else ord(" ")
 
 
+def _seeds(width: int, changes: int) -> tuple[str, ...]:
+    """Seeds of which one fits wherever at most ``changes`` of ``width`` words in a row differ."""
+    if width >= 13 and changes <= 2:
+        return SEEDS
+    # The changes part the equal words into runs; the longest has at least this many.
+    return ("1" * max(1, -(-(width - changes) // (changes + 1))),)
+
+
 def _seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
     """The hash of the compared words for every place of the seed."""
     n = max(0, len(words) - len(seed) + 1)
@@ -33,12 +43,20 @@ def _seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
 class Questions:
     """The words of benchmark items and, for each seed, its hashes in order with their places."""
 
-    def __init__(self, ids: list[int], texts: list[bytes | None]):
+    def __init__(self, ids: list[int], texts: list[bytes | None], overlap: int, similarity: float):
         words = Words(texts, FOLDED)
         self.ids, self.first, self.hashes, self.item = ids, words.first, words.hashes(), words.text_of_word()
+        self.length = np.diff(words.first)
+        self.width = np.minimum(overlap, self.length)
+        self.least = np.where(self.length < LEAST_CHANGED, self.width, np.ceil(similarity * self.width)).astype(np.int64)
+        sought: dict[str, np.ndarray] = {}
+        for width, least in set(zip(self.width.tolist(), self.least.tolist(), strict=True)) - {(0, 0)}:
+            for seed in _seeds(width, width - least):
+                sought[seed] = sought.get(seed, False) | ((self.width == width) & (self.least == least))
         self.seeds = []
-        for seed in SEEDS:
-            at = np.flatnonzero(words.whole_windows(len(seed)))
+        for seed, items in sought.items():
+            whole = words.whole_windows(len(seed))
+            at = np.flatnonzero(whole & items[self.item[: len(whole)]])
             hashes = _seed_hashes(self.hashes, seed)[at]
             order = np.argsort(hashes, kind="stable")
             bits = max(16, int(len(at)).bit_length() + 6)
@@ -48,7 +66,7 @@ class Questions:
 
     def diagonals(self, words: np.ndarray) -> np.ndarray:
         """Pairs (item, place in the texts of the item's first word) where a seed fits, each once."""
-        found = []
+        found = [np.zeros((0, 2), np.int64)]
         for seed, known, places, present, shift in self.seeds:
             hashes = _seed_hashes(words, seed)
             at = np.flatnonzero(present[hashes >> shift])
@@ -60,15 +78,32 @@ class Questions:
             found.append(np.stack([item, at - place + self.first[item]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
-
-def _overlaps(questions: Questions, overlap: int, similarity: float):
+    def whole(self, texts: Words, words: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Text, item, equal words and place where items fit as a whole: for each text and item the most equal and first."""
+        item, begin = diagonals[(diagonals[:, 1] >= 0) & (diagonals[:, 1] < len(words))].T
+        text = np.searchsorted(texts.first, begin, "right") - 1
+        inside = begin + self.length[item] <= texts.first[text + 1]
+        item, begin, text = item[inside], begin[inside], text[inside]
+        equal = np.zeros(len(item), np.int64)
+        for k in range(self.length[item].max(initial=0)):
+            at = np.flatnonzero(self.length[item] > k)
+            equal[at] += words[begin[at] + k] == self.hashes[self.first[item[at]] + k]
+        found = np.stack([text, item, equal, begin - texts.first[text]], axis=1)[equal >= self.least[item]]
+        found = found[np.lexsort((found[:, 3], -found[:, 2], found[:, 1], found[:, 0]))]
+        return found[runs(found[:, 0], found[:, 1])[0]]
+
+
+def _overlaps(questions: Questions):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             texts = Words(utf8(batch.column("text")), FOLDED)
-            words, best = texts.hashes(), {}
-            for item, begin in questions.diagonals(words).tolist():
+            words = texts.hashes()
+            diagonals = questions.diagonals(words)
+            short = questions.length[diagonals[:, 0]] == questions.width[diagonals[:, 0]]
+            best = {(text, item): (equal, -at) for text, item, equal, at in questions.whole(texts, words, diagonals[short]).tolist()}
+            for item, begin in diagonals[~short].tolist():
                 question = questions.hashes[questions.first[item] : questions.first[item + 1]]
-                width = min(overlap, len(question))
+                width = questions.width[item]
                 low, high = max(0, begin), min(len(words), begin + len(question))
                 equal = np.concatenate([[0], np.cumsum(words[low:high] == question[low - begin : high - begin])])
                 # One diagonal can cross several short texts; each is looked at alone.
@@ -77,7 +112,7 @@ def _overlaps(questions: Questions, overlap: int, similarity: float):
                     if b - a < width:
                         continue
                     same = equal[a + width : b + 1] - equal[a : b + 1 - width]
-                    if same.max() >= similarity * width:
+                    if same.max() >= questions.least[item]:
                         entry = (int(equal[b] - equal[a]), -int(a + low - texts.first[text]))
                         best[text, item] = max(best.get((text, item), entry), entry)
             rows = pa.array([text for text, _ in best], pa.int64())
@@ -100,9 +135,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, simil
     Seeds with gaps are hashed at every word of the benchmark and of the
     documents. Where two hashes meet, the texts are laid side by side: they
     overlap if among some ``overlap`` words in a row a share of ``similarity``
-    are equal in place. The default seeds find every such overlap. An item with
-    fewer words must fit as a whole; one shorter than a seed is too short to
-    tell and is never found. Letter case and punctuation don't count.
+    are equal in place. Every such overlap is found, as one of the seeds fits
+    wherever no more words differ. An item with fewer words must fit as a
+    whole, and one with fewer than ``LEAST_CHANGED`` word for word; an item
+    without words is never found. Letter case and punctuation don't count.
 
     The benchmark is sent to the executors in blocks of at most about
     ``block_bytes`` of text, and all documents are compared with each block.
@@ -121,9 +157,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, simil
     result = None
     for block in range(n_blocks):
         items = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        questions = Questions([r.item_id for r in items], [r.text.encode() for r in items])
+        questions = Questions([r.item_id for r in items], [r.text.encode() for r in items], overlap, similarity)
         found = docs.select("doc_id", "text").mapInArrow(
-            _overlaps(questions, overlap, similarity), "doc_id long, item_id long, equal_words long, first_word long"
+            _overlaps(questions), "doc_id long, item_id long, equal_words long, first_word long"
         )
         result = found if result is None else result.unionByName(found)
     return result
