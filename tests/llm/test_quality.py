@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from voltcast.llm.quality import good_documents, quality_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -32,6 +34,23 @@ def test_held_out_documents_are_told_apart(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_every_unlabelled_document_teaches(spark):
+    """Junk of a kind that no label covers is known by its source; its ids are those that a sample by hash takes last."""
+    draw = random.Random(4)
+    ids = [r.id for r in spark.range(8000).orderBy(F.xxhash64("id")).collect()]
+    rows, labels = [], []
+    for place, i in enumerate(ids):
+        rare, bad = place >= 7900, place % 5 == 0
+        letters = "0123456789" if rare else "ETAOIN!" if bad else "etaoinshrdlu"
+        text = " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(20))
+        rows.append((i, text, "en", "z" if rare or bad else "a", len(text), "x"))
+        if place < 1000:
+            labels.append((i, int(not bad)))
+    got = {r.doc_id: r.text_score for r in quality_scores(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    assert max(got[i] for i in ids[7900:]) < 0.5
+    assert min(got[i] for i, _, _, source, *_ in rows if source == "a") > 0.5
+
+
 def test_without_labels_all_are_kept(spark):
     docs = spark.createDataFrame(corpus()[0][:20], SCHEMA)
     for labels in ([], [(i, 1) for i in range(20)]):
