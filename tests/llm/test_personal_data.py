@@ -51,5 +51,14 @@ def test_context_finds_unseen_identifiers(spark):
         assert got[i].spans == ("email:18:31" if i == 100 else written)
 
 
+def test_common_numbers_are_not_identifiers(spark):
+    rows = [(i, f"Please write to user{i}@mail.example now") for i in range(100)]
+    rows += [(100, "Please write to 2 of them"), (101, "Please write to jane7(at)mail now")]
+    rows += [(200 + i, f"chapter{'abcdefghij'[i]} has 2 parts") for i in range(10)]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[101] == "email:16:29"
+    assert {got[i] for i in got if i >= 200 or i == 100} == {""}
+
+
 def test_empty_tables(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -53,13 +53,13 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _before(text: str, start: int) -> str | None:
-    """The two words before a place, in lower case: the pattern in which an identifier stands."""
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """The patterns in which an identifier stands: the two words before it, in lower case."""
     words = text[max(0, start - 80) : start].lower().split()[-2:]
-    return " ".join(words) if len(words) == 2 else None
+    return [" ".join(words)] if len(words) == 2 else []
 
 
-FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()), ("instance", pa.string())]))
+FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("patterns", pa.list_(pa.string())), ("instance", pa.string())]))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,46 +76,49 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     i += 1
                 if i == len(taken) or taken[i][0] >= m.end():
                     rows.append((None, *m.span()))
-            found.append([(k, a, b, _before(text, a), hashlib.md5(text[a:b].encode()).hexdigest()) for k, a, b in rows])
+            found.append([(k, a, b, _patterns(text, a, b), hashlib.md5(text[a:b].encode()).hexdigest()) for k, a, b in rows])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(digests, pa.string()), pa.array([[dict(zip(("kind", "start", "end", "pattern", "instance"), r, strict=True)) for r in rows] for rows in found], FOUND)],
+            [batch.column("doc_id"), pa.array(digests, pa.string()), pa.array([[dict(zip(("kind", "start", "end", "patterns", "instance"), r, strict=True)) for r in rows] for rows in found], FOUND)],
             ["doc_id", "base_sha256", "found"],
         )
 
 
-def learned_instances(edges: DataFrame, rounds: int = 3, least_seeds: int = 3, least_confidence: float = 0.75) -> DataFrame:
-    """Instances that stand in patterns of known personal data.
+def learned_instances(places: DataFrame, rounds: int = 3, least_seeds: int = 3, least_confidence: float = 0.75, least_share: float = 0.5) -> DataFrame:
+    """Instances that mostly stand in patterns of known personal data, with those patterns.
 
-    ``edges`` has pattern, instance and kind, null where unknown. A pattern's
+    ``places`` has patterns, instance and kind, null where unknown. A pattern's
     confidence in a kind is the summed belief in its instances of that kind over
-    their number plus one. An unknown instance takes the kind and the confidence
-    of its best pattern. Beliefs and confidences are worked out in turn;
-    patterns with less than ``least_seeds`` in summed belief or below
-    ``least_confidence`` teach nothing.
-
-    Returns instance and kind of the instances learned.
+    their number plus one; patterns with less than ``least_seeds`` in summed
+    belief or below ``least_confidence`` teach nothing. The belief in an unknown
+    instance is the mean confidence over all the different surroundings it
+    stands in, where each counts by its best pattern and one that teaches
+    nothing as 0. An instance is learned if ``least_share`` of its surroundings
+    teach the same kind, so a common number is not taken for an identifier
+    because it once stood in the place of one. Beliefs and confidences are worked
+    out in turn.
+
+    Returns pattern, instance and kind: where the instances learned are personal data.
     """
-    edges = edges.groupBy("pattern", "instance").agg(F.min("kind").alias("kind"))
-    seeds = edges.filter("kind is not null").groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("belief"))
-    links = stored(edges.select("pattern", "instance").join(seeds, "instance", "left"), "pattern-links")
+    known = stored(places.filter("kind is not null").groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("belief")), "known-instances")
+    around = stored(places.select("instance", "patterns").distinct().withColumn("around", F.xxhash64("patterns")), "surroundings")
+    links = around.select("instance", "around", F.explode("patterns").alias("pattern"))
+    pairs = stored(links.select("pattern", "instance").distinct(), "pattern-links")
+    unknown = stored(around.groupBy("instance").agg(F.count("*").alias("n")).join(known, "instance", "left_anti"), "unknown-instances")
+    beliefs, patterns, learned = known, None, None
     for _ in range(rounds):
-        beliefs = [F.sum(F.when(F.col("kind") == k, F.col("belief")).otherwise(0.0)).alias("belief") for k in range(len(KINDS))]
-        best = F.array_max(F.array(*[F.struct(b.alias("belief"), F.lit(-k).alias("kind")) for k, b in enumerate(beliefs)]))
-        patterns = links.groupBy("pattern").agg(best.alias("best"), F.count("*").alias("n")).select(
-            "pattern", (F.col("best.belief") / (F.col("n") + 1)).alias("confidence"), (-F.col("best.kind")).alias("taught"), F.col("best.belief").alias("seen")
-        ).filter((F.col("seen") >= least_seeds) & (F.col("confidence") >= least_confidence))
-        learned = links.filter("kind is null or belief < 1").select("pattern", "instance").join(patterns, "pattern").groupBy("instance").agg(
-            F.max(F.struct("confidence", F.col("taught").alias("kind"))).alias("best")
-        ).select("instance", F.col("best.kind").alias("learned"), F.col("best.confidence").alias("confidence"))
-        links = stored(
-            links.join(learned, "instance", "left").select(
-                "pattern", "instance",
-                F.when(F.col("belief") == 1, F.col("kind")).otherwise(F.col("learned")).alias("kind"),
-                F.when(F.col("belief") == 1, F.col("belief")).otherwise(F.col("confidence")).alias("belief"),
-            ),
-            "pattern-links",
-        )
-    return links.filter("belief < 1").groupBy("instance").agg(F.max("kind").alias("kind"))
+        summed = [F.sum(F.when(F.col("kind") == k, F.col("belief")).otherwise(0.0)).alias("belief") for k in range(len(KINDS))]
+        best = F.array_max(F.array(*[F.struct(b.alias("belief"), F.lit(-k).alias("kind")) for k, b in enumerate(summed)]))
+        patterns = stored(pairs.join(beliefs, "instance", "left").groupBy("pattern").agg(best.alias("best"), F.count("*").alias("n")).select(
+            "pattern", (F.col("best.belief") / (F.col("n") + 1)).alias("confidence"), (-F.col("best.kind")).alias("kind"), F.col("best.belief").alias("seen")
+        ).filter((F.col("seen") >= least_seeds) & (F.col("confidence") >= least_confidence)), "sure-patterns")
+        taught = links.join(patterns, "pattern").groupBy("instance", "around").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        learned = stored(taught.groupBy("instance", F.col("best.kind").alias("kind")).agg(F.sum("best.confidence").alias("total"), F.count("*").alias("sure")).join(
+            unknown, "instance"
+        ).filter(F.col("sure") >= least_share * F.col("n")).groupBy("instance").agg(
+            F.max(F.struct((F.col("total") / F.col("n")).alias("belief"), "kind")).alias("best")
+        ).select("instance", "best.kind", "best.belief"), "learned-instances")
+        beliefs = known.unionByName(learned)
+    return pairs.join(patterns.select("pattern", "kind"), "pattern").join(learned.select("instance", "kind"), ["instance", "kind"])
 
 
 def personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -124,8 +127,8 @@ def personal_data(docs: DataFrame, **options) -> DataFrame:
     Emails, IP addresses, card numbers and phone numbers in their usual forms
     are found in the whole text. They are the seeds from which
     ``learned_instances`` learns in which words such data stands; other words
-    with a digit or an @ in them that it recognises are added, unless they touch
-    data already found.
+    with a digit or an @ in them that it recognises are added where they stand in
+    such words, unless they touch data already found.
 
     A null text counts as empty. An empty table gives an empty result. Repeated
     rows are each returned. Other columns are ignored.
@@ -135,11 +138,12 @@ def personal_data(docs: DataFrame, **options) -> DataFrame:
     starts, joined by commas; and spans, all data found, written the same way.
     """
     found = stored(docs.select("doc_id", "text").mapInArrow(
-        _extracted, "doc_id long, base_sha256 string, found array<struct<kind: int, start: long, end: long, pattern: string, instance: string>>"
+        _extracted, "doc_id long, base_sha256 string, found array<struct<kind: int, start: long, end: long, patterns: array<string>, instance: string>>"
     ), "personal-data")
     single = found.select("doc_id", F.explode("found").alias("at")).select("doc_id", "at.*")
-    learned = learned_instances(single.filter("pattern is not null").select("pattern", "instance", "kind"), **options)
-    added = single.filter("kind is null").drop("kind").join(learned, "instance").groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+    learned = learned_instances(single.select("patterns", "instance", "kind"), **options)
+    unknown = single.filter("kind is null").select("doc_id", "start", "end", "instance", F.explode("patterns").alias("pattern"))
+    added = unknown.join(learned, ["pattern", "instance"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
 
     base = F.transform(F.filter("found", lambda s: s["kind"].isNotNull()), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     every = F.array_sort(F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added")))
