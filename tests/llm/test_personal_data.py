@@ -60,5 +60,15 @@ def test_common_numbers_are_not_identifiers(spark):
     assert {got[i] for i in got if i >= 200 or i == 100} == {""}
 
 
+def test_numbers_in_groups_and_patterns_of_one_word(spark):
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    rows = [(i, f"{name} tel. +49 30 555 01{i:02d} {name}") for i, name in enumerate(names)]
+    rows += [(50 + i, f"{name} +49 30 555 02{i:02d} (mobile) {name}") for i, name in enumerate(names)]
+    rows += [(100, "Smith tel. 030 123 4567"), (101, "tel. 0301234567"), (102, "Jones 030 765 4321 (mobile)"), (103, "rows 1 2 3"), (104, "tel. " + "123 " * 7)]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(100, 104)] == ["phone:11:23", "phone:5:15", "phone:6:18", ""]
+    assert all(got[i].count("phone") == 1 for i in range(36))
+
+
 def test_empty_tables(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -21,6 +21,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word with a digit or an @ could be an identifier.
 CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
+#: What a group of digits in a longer number is made of, and how many digits such a number has at most.
+GROUP, MOST_DIGITS = frozenset("0123456789()+/.-"), 19
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -53,10 +55,30 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _joined(text: str, words: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The words, with digit groups that one space parts taken as one number; a row of more digits than any number has stays apart."""
+    run: list[tuple[int, int]] = []
+    digits, is_open = 0, False
+    for start, end in [*words, (-1, -1)]:
+        word = text[start:end] if start >= 0 else ""
+        group = word.rstrip(".,;:!?")
+        is_group = bool(group) and GROUP.issuperset(group)
+        if not (is_open and is_group and start == run[-1][1] + 1 and text[start - 1] == " "):
+            yield from [(run[0][0], run[-1][1])] if run and digits <= MOST_DIGITS else run
+            run, digits = [], 0
+        if start >= 0:
+            run.append((start, end))
+            digits += sum(c.isdigit() for c in group)
+            is_open = is_group and group == word
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The patterns in which an identifier stands: the two words before it, in lower case."""
-    words = text[max(0, start - 80) : start].lower().split()[-2:]
-    return [" ".join(words)] if len(words) == 2 else []
+    """The patterns in which an identifier (_) stands: after two words, after one, and before one, in lower case."""
+    before = text[max(0, start - 80) : start].lower().split()[-2:]
+    after = text[end : end + 80].lower()
+    # What is left of the identifier's own word, such as a full stop, is not the next word.
+    following = after.split()[0 if after[:1].isspace() else 1 :][:1]
+    return [" ".join([*before[k:], "_"]) for k in range(len(before))] + [f"_ {word}" for word in following]
 
 
 FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("patterns", pa.list_(pa.string())), ("instance", pa.string())]))
@@ -70,12 +92,13 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = known_forms(text)
             digests.append(hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in base).encode()).hexdigest())
             taken = sorted((a, b) for _, a, b in base)
-            rows, i = list(base), 0
+            free, i = [], 0
             for m in CANDIDATE.finditer(text):
                 while i < len(taken) and taken[i][1] <= m.start():
                     i += 1
                 if i == len(taken) or taken[i][0] >= m.end():
-                    rows.append((None, *m.span()))
+                    free.append(m.span())
+            rows = [*base, *((None, *span) for span in _joined(text, free))]
             found.append([(k, a, b, _patterns(text, a, b), hashlib.md5(text[a:b].encode()).hexdigest()) for k, a, b in rows])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(digests, pa.string()), pa.array([[dict(zip(("kind", "start", "end", "patterns", "instance"), r, strict=True)) for r in rows] for rows in found], FOUND)],
@@ -127,7 +150,7 @@ def personal_data(docs: DataFrame, **options) -> DataFrame:
     Emails, IP addresses, card numbers and phone numbers in their usual forms
     are found in the whole text. They are the seeds from which
     ``learned_instances`` learns in which words such data stands; other words
-    with a digit or an @ in them that it recognises are added where they stand in
+    with a digit or an @ in them, and numbers in several groups of digits, that it recognises are added where they stand in
     such words, unless they touch data already found.
 
     A null text counts as empty. An empty table gives an empty result. Repeated
