@@ -1,4 +1,4 @@
-"""Exact duplicates: sorted digest runs, merged many at a time until one run per digest range is left."""
+"""Exact duplicates: runs of text digests, merged many at a time until one entry per text is left."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from voltcast.llm.storage import stored
 def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -> DataFrame:
     """Group documents with identical text and name the one that stays.
 
-    Every partition of the input makes a run of (digest, length, document),
-    sorted by digest. Each round merges ``fan_in`` neighbouring runs: equal
+    Every partition of the input makes a run of (digest, length, document).
+    Each round merges ``fan_in`` neighbouring runs: equal
     digests with equal lengths become one entry with their number and the id
     that stays (``keep``: "largest" or "smallest"). A text that fills many
     partitions so shrinks to one entry per run before it meets the others, and
@@ -33,7 +33,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -
             F.unhex(F.sha2(text, 256)).alias("digest"),
             F.octet_length(text).alias("n_bytes"),
             F.spark_partition_id().alias("run"),
-        ).sortWithinPartitions("digest"),
+        ),
         "digest-runs",
     )
     last_run = runs.agg(F.max("run")).first()[0] or 0
