@@ -31,3 +31,9 @@ def test_repeated_ids_lose_only_copies(spark):
     rows = [(1, "a"), (1, "a"), (0, "a"), (2, "b"), (2, "c"), (3, "b"), (4, None), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, without_copies(docs).collect())) == [(1, "a"), (2, "c"), (3, "b"), (4, None)]
+
+
+def test_null_ids_lose_only_copies(spark):
+    rows = [(None, "a"), (None, "a"), (1, "a"), (None, "b"), (None, "b"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, without_copies(docs).collect()), key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c")]

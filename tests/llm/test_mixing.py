@@ -69,3 +69,9 @@ def test_repeated_ids_are_not_multiplied(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     taken = Counter(w for r in mixed_documents(docs, total_share=2, block_words=1).collect() for w in r.text.split())
     assert taken == {"a": 6, "b": 6, "c": 6, "d": 2, "e": 2, "f": 2}
+
+
+def test_null_ids_are_mixed_too(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (None, "d e", "s"), (2, "f", "s")], "doc_id long, text string, source string")
+    taken = Counter(w for r in mixed_documents(docs, total_share=2, block_words=1).collect() for w in r.text.split())
+    assert taken == dict.fromkeys("abcdef", 2)

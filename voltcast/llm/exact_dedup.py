@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltcast.llm.storage import stored
@@ -58,12 +58,18 @@ def without_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """One document of each text, the one that ``exact_duplicates`` keeps, with all its columns.
 
     Of rows that repeat both the doc_id and the text one stays; rows that share
-    only the doc_id are judged apart.
+    only the doc_id are judged apart. A null doc_id is a value like any other.
     """
     same = ["doc_id", "__text_sha256"]
     judged = exact_duplicates(docs, keep).withColumnRenamed("text_sha256", "__text_sha256")
     gone = judged.filter(~F.col("kept")).select(same)
     repeated = stored(judged.filter("kept").groupBy(same).count().filter("count > 1").select(same), "repeated-rows")
     keyed = docs.withColumn("__text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    once = keyed.join(gone.unionByName(repeated), same, "left_anti")
-    return once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(same)).select(docs.columns)
+    once = keyed.join(*_matching(keyed, gone.unionByName(repeated)), "left_anti")
+    return once.unionByName(keyed.join(*_matching(keyed, repeated), "left_semi").dropDuplicates(same)).select(docs.columns)
+
+
+def _matching(keyed: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows to join with, and the condition that doc_id, null or not, and text are the same."""
+    rows = rows.select(F.col("doc_id").alias("__doc_id"), F.col("__text_sha256").alias("__sha256"))
+    return rows, keyed["doc_id"].eqNullSafe(rows["__doc_id"]) & (keyed["__text_sha256"] == rows["__sha256"])

@@ -152,7 +152,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     both the doc_id and the text all give the same pieces.
     """
     mix = mix_sources(docs, **options).groupBy("doc_id", "text_hash", "size").agg(F.min("pieces").alias("pieces"))
-    taken = mix.select("doc_id", F.col("text_hash").alias("__text_hash"), F.col("size").alias("__size"), F.explode("pieces").alias("__piece"))
+    taken = mix.select(F.col("doc_id").alias("__doc_id"), F.col("text_hash").alias("__taken_hash"), F.col("size").alias("__size"), F.explode("pieces").alias("__piece"))
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("__piece.first_word").cast("int") + 1, F.col("__piece.words").cast("int")), " ")
     whole = F.col("__piece.words") == F.col("__size")
-    return docs.withColumn("__text_hash", F.xxhash64("text")).join(taken, ["doc_id", "__text_hash"]).withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__text_hash") == F.col("__taken_hash"))
+    return docs.withColumn("__text_hash", F.xxhash64("text")).join(taken, same).withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(docs.columns)
