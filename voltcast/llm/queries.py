@@ -5,9 +5,13 @@ Every function takes (spark, tables_dir) and reads the whole tables that it name
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltcast.llm import decontamination, exact_dedup, mixing, personal_data, phrase_dedup, quality, simhash_dedup, suffix_dedup, url_filter
+from voltcast.llm import bpe, decontamination, exact_dedup, mixing, personal_data, phrase_dedup, quality, signature_search, simhash_dedup, suffix_dedup, token_alignment, url_filter
 
 #: Hosts and paths to allow or block; the longest fitting rule wins.
 URL_RULES = [
@@ -67,3 +71,36 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from each document."""
     return mixing.mix_sources(table(spark, tables_dir, "documents")).drop("pieces", "text_hash")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return signature_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=10)
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    tokens = bpe.decoded(bpe.encoded(table(spark, tables_dir, "documents"), path), path)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, with a digest of their groups."""
+    docs = table(spark, tables_dir, "documents")
+    links = token_alignment.aligned(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), keep=_sha256)
+    return links.withColumnRenamed("groups", "groups_sha256")
