@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan
 from voltcast import schemas
 from voltcast.operators import compare, generation, weather
 from voltcast.plans import incremental, models
+from voltcast.sources import versions
 from voltcast.streaming import models as streams
 
 DAY = dt.datetime(2026, 6, 29)
@@ -71,17 +73,55 @@ def test_rows_without_a_zone_keep_their_partition(spark, tmp_path):
     assert incremental.read_national(spark, table).groupBy("ingest_ts").count().count() == 2
 
 
-def test_only_touched_partitions_are_read(spark, tmp_path):
+def test_a_merge_writes_no_more_rows_than_its_batch(spark, tmp_path):
+    table = str(tmp_path / "actuals")
+    for pull, hours in ((instant(3), range(500)), (instant(4), range(2)), (instant(5), range(2))):
+        incremental.merge_latest_actuals(spark, table, generation.stage_generation(generation_rows(spark, pull, hours)))
+    rows = [spark.read.parquet(f"{table}/_versions/{c.folder}").count() for c in versions.commits(spark, table)]
+    assert rows == [500, 2, 2]
+
+
+def test_many_merges_are_combined_without_a_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MOST_MERGES", 2)
+    tables = [str(tmp_path / k) for k in ("actuals", "national")]
+    forecasts = [weather_rows(spark, instant(i % 3), range(5 + i), speed=float(i)) for i in range(5)]
+    actuals = [generation_rows(spark, instant(i % 3), range(5 + i), mw=float(i)) for i in range(5)]
+    for forecast, actual in zip(forecasts, actuals):
+        incremental.merge_latest_actuals(spark, tables[0], generation.stage_generation(actual))
+        incremental.merge_national_pulls(spark, tables[1], forecast)
+    assert max(len(versions.commits(spark, t)) for t in tables) <= 2
+    latest = generation.latest_actuals(generation.stage_generation(reduce(DataFrame.union, actuals)))
+    assert held(incremental.read_current_actuals(spark, tables[0])) == held(latest)
+    assert held(incremental.read_national(spark, tables[1])) == held(weather.national_weather(reduce(DataFrame.union, forecasts[2:])))
+
+
+def test_late_rows_are_added_once(spark, tmp_path):
+    table = str(tmp_path / "national")
+    pull, other = weather_rows(spark, instant(0), range(20)), weather_rows(spark, instant(0, 6), range(20))
+    on_time = pull.where("lat = 50 AND valid_time < '2026-06-29 10:00'").withColumn("wind_speed_10m", F.lit(None).cast("double"))
+    late = pull.where("lat > 50 OR valid_time >= '2026-06-29 10:00'")
+    incremental.merge_national_pulls(spark, table, on_time.union(other))
+    assert incremental.add_late_rows(spark, table, late, "late-1")
+    assert not incremental.add_late_rows(spark, table, late, "late-1")
+    want = weather.national_weather(on_time.union(other).union(late))
+    assert held(incremental.read_national(spark, table)) == held(want)
+    incremental.merge_national_pulls(spark, table, pull)
+    assert held(incremental.read_national(spark, table)) == held(weather.national_weather(pull.union(other)))
+
+
+def test_only_folders_with_the_hours_are_opened(spark, tmp_path):
     national, actuals = str(tmp_path / "national"), str(tmp_path / "actuals")
-    incremental.merge_national_pulls(spark, national, weather_rows(spark, instant(0), range(60)))
-    incremental.merge_latest_actuals(spark, actuals, generation.stage_generation(generation_rows(spark, instant(3), range(60))))
-    batch = generation_rows(spark, instant(5), range(3)).withColumn("valid_month", incremental.valid_month("valid_time"))
-    stored = spark.read.schema(incremental.CURRENT_ACTUALS_SCHEMA).parquet(actuals)
-    touched = stored.where(incremental.in_partitions_of(batch, incremental.ACTUALS_PARTITIONS))
-    assert re.search(r"PartitionFilters: \[.*zone#\d+ <=> DE.*valid_month#\d+ = 2026-06-01|PartitionFilters: \[.*valid_month#\d+ = 2026-06-01.*zone#\d+ <=> DE", plan(touched)), plan(touched)[:900]
-    assert {r[0] for r in touched.select("valid_month").distinct().collect()} == {dt.date(2026, 6, 1)}
-    compared = plan(streams.compared_hours(spark, national, actuals, batch.select("zone", "valid_time")))
-    assert compared.count("PartitionFilters: [") == 2 and "GreaterThanOrEqual(valid_time" in compared
+    for day in range(3):
+        forecast = weather.national_weather(weather_rows(spark, instant(day), range(24 * day, 24 * day + 30)))
+        versions.upsert(spark, national, forecast, schemas.NATIONAL_KEY, "valid_time")
+        rows = generation.stage_generation(generation_rows(spark, instant(9), range(24 * day, 24 * day + 24)))
+        versions.upsert(spark, actuals, rows, streams.HOUR_KEY, "valid_time")
+    keys = spark.createDataFrame([("DE", instant(2, 12))], "zone string, valid_time timestamp")
+    compared = streams.compared_hours(spark, national, actuals, keys)
+    newest = {versions.commits(spark, t)[-1].folder for t in (national, actuals)}
+    assert {path.split("/")[-2] for path in compared.inputFiles()} == newest
+    assert "GreaterThanOrEqual(valid_time" in plan(compared)
+    assert [r.ingest_ts for r in compared.collect()] == [instant(2)]
 
 
 @pytest.fixture

@@ -97,9 +97,14 @@ def test_each_registry_element_is_parsed_once(spark, small, name):
     assert plan(getattr(q, name)(spark, small)).count("from_xml(") == 1
 
 
-@pytest.mark.parametrize(("name", "scans"), [("units_union", 1), ("check_unique_key", 4), ("check_not_null", 4)])
-def test_each_table_is_scanned_once(spark, small, name, scans):
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(getattr(q, name)(spark, small)), re.M)) == scans
+def test_units_are_scanned_once(spark, small):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(q.units_union(spark, small)), re.M)) == 1
+
+
+@pytest.mark.parametrize(("name", "keys"), [("check_unique_key", {"zone", "valid_time", "ingest_ts", "lat", "lon"}), ("check_not_null", {"zone", "valid_time", "ingest_ts"})])
+def test_key_checks_read_weather_keys_alone(spark, small, name, keys):
+    read = re.findall(r"weather_landed\.parquet\]\n(?:.*\n)*?ReadSchema: struct<(.*)>", plan(getattr(q, name)(spark, small)))
+    assert len(read) == 3 and {c.split(":")[0] for columns in read for c in columns.split(",")} == keys
 
 
 def test_skill_scores_broadcast_the_fit(spark, small):

@@ -48,3 +48,27 @@ def test_centroid_csv_round_trip(spark, small, tmp_path):
     got = sorted(tuple(r) for r in read_postcode_centroid_file(spark, str(path)).collect())
     want = sorted((r["line_no"], r["plz"], r["lat"], r["lng"]) for r in rows)
     assert got == want
+
+
+def test_files_that_are_no_shards_are_left_out(spark, small, tmp_path):
+    write_export(str(tmp_path), small, "utf-8")
+    want = read_export(spark, str(tmp_path)).count()
+    for name in ("EinheitenSolar_1_old.xml", "EinheitenSolar_1.xml.xml", "Katalogwerte.xml"):
+        (tmp_path / name).write_text("<EinheitenSolar><EinheitSolar><Postleitzahl>1</Postleitzahl></EinheitSolar></EinheitenSolar>")
+    assert read_export(spark, str(tmp_path)).count() == want
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_quotes_and_blank_lines_do_not_matter(spark, tmp_path, newline):
+    """Lines made up for the test."""
+    from voltcast.sources.centroid_files import read_postcode_centroid_file
+    from voltcast.sources.grid_files import read_capacity_grid_files
+
+    lines = ['"a ""plz""",b,c', '"01067","51.05","13.7"', "", "01067,51.05,13.7", '"a, ""b""",,', "  ", '9,"",1']
+    (tmp_path / "plz.csv").write_bytes(newline.join(lines).encode())
+    got = sorted(map(tuple, read_postcode_centroid_file(spark, str(tmp_path / "plz.csv")).collect()))
+    assert got == [(1, "01067", 51.05, 13.7), (2, "01067", 51.05, 13.7), (3, 'a, "b"', None, None), (4, "9", None, 1.0)]
+    (tmp_path / "grid").mkdir()
+    (tmp_path / "grid" / "DE.csv").write_bytes(newline.join(["lat,lon,wind_mw,solar_mw", "", '"50.0","8",1,"2.5"', "50.5,8,0,1", ""]).encode())
+    cells = sorted(map(tuple, read_capacity_grid_files(spark, str(tmp_path / "grid")).collect()))
+    assert cells == [("DE", 0, 50.0, 8.0, 1.0, 2.5), ("DE", 1, 50.5, 8.0, 0.0, 1.0)]

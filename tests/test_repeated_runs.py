@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltcast import schemas
 from voltcast.operators import forecast
 from voltcast.operators.registry import parse_number
-from voltcast.plans import models
+from voltcast.plans import ingest, models
 
 HOURS = ["2026-05-04T00:00", "2026-05-04T01:00"]
 CELLS = [("DE", 0, 50.0, 8.0, 100.0, 10.0), ("DE", 1, 50.5, 8.0, 100.0, 10.0)]
@@ -57,7 +57,7 @@ def test_a_second_daily_run_changes_nothing(spark, tmp_path):
     first = run()
     assert first[0] == [4, 3, 1]
     assert run() == first
-    total = spark.read.parquet(models.model_tables(places["models_dir"]).national).agg(F.max("total_wind_mw")).first()[0]
+    total = models.read_model(spark, places["models_dir"], "int_weather_national").agg(F.max("total_wind_mw")).first()[0]
     assert total == 200.0
 
 
@@ -70,3 +70,14 @@ def test_numbers_are_read(spark, text, value):
 def test_other_text_fails(spark, text):
     with pytest.raises(Exception, match="malformed"):
         spark.createDataFrame([(text,)], "t string").select(parse_number(F.col("t"), "number")).collect()
+
+
+@pytest.mark.parametrize(("zone", "label", "why"), [("XX", "Solar", "no market-area code for zone XX"), ("DE", "Sonne", "unknown generation series")])
+def test_what_cannot_be_landed_fails_the_run_on_any_day(spark, tmp_path, zone, label, why):
+    """The row in question lies far outside the day that its pull asked for."""
+    pulled = dt.datetime(2026, 5, 5, 6)
+    rows = [("DE", pulled, "2026-05-04T01:00+02:00", "Solar", "Actual Aggregated", 5.0), (zone, pulled, "2026-04-01T01:00+02:00", label, "Actual Aggregated", 5.0)]
+    series = spark.createDataFrame(rows, "zone string, ingest_ts timestamp, local_time string, production_type string, measure string, mw double")
+    with pytest.raises(ValueError, match=why):
+        ingest.generation_ingest_job(spark, series, str(tmp_path / "store"), {"DE": "DE_LU"})
+    assert not (tmp_path / "store").exists()

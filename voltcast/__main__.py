@@ -32,6 +32,7 @@ from voltcast.plans import ingest, models
 from voltcast.plans import registry as registry_plans
 from voltcast.sources.centroid_files import read_postcode_centroid_file
 from voltcast.sources.registry_files import read_export
+from voltcast.sources import versions
 from voltcast.sources.tables import read_table
 
 
@@ -63,7 +64,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _weather(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.cells:
-        cells = spark.read.schema(schemas.CAPACITY_CELLS).parquet(args.cells)
+        cells = versions.read(spark, args.cells, schemas.CAPACITY_CELLS)
     else:
         cells = read_table(spark, args.tables, "capacity_cells")
     responses = read_table(spark, args.tables, "forecast_responses")
@@ -124,7 +125,7 @@ def _registry(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _grid(spark: SparkSession, args: argparse.Namespace) -> dict:
-    units = spark.read.schema(schemas.UNITS).parquet(args.units)
+    units = versions.read(spark, args.units, schemas.UNITS)
     cells = registry_plans.capacity_grid_job(spark, units, args.out).count()
     if args.cells:
         current = read_table(spark, args.tables, "capacity_cells")

@@ -4,8 +4,7 @@ Training rows are forecast-versus-actual rows with both actuals known; the
 label compares actual wind plus solar output with ``share`` times the zone's
 installed capacity. Features are the seven weighted forecast variables
 (missing as 0, with a missing flag for the wind speeds), the lead time in
-hours, the wind part of the capacity, the UTC hour of day as a point on the
-unit circle, and what the two technologies can be expected to yield: wind
+hours, the wind part of the capacity, and what the two technologies can be expected to yield: wind
 power grows with up to the cube of the wind speed, each weighted by the
 technology's part of the capacity. The model is a Spark ML logistic
 regression, trained with distributed tree aggregation over the rows. Every
@@ -14,8 +13,6 @@ fifth UTC day is held out, with all vintages of its hours.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -42,8 +39,6 @@ def labelled_hours(rows: DataFrame, share: float) -> DataFrame:
     )
     speed = F.coalesce("wind_speed_120m_weighted", F.lit(0.0))
     sun = F.coalesce("shortwave_radiation_weighted", F.lit(0.0))
-    hour = F.floor(F.unix_micros("valid_time") / MICROS_PER_HOUR) % 24
-    angle = hour * F.lit(2 * math.pi / 24)
     features = [
         *[F.coalesce(F.col(f"{v}_weighted"), F.lit(0.0)).alias(f"f_{v}") for v in schemas.WEATHER_VARIABLES],
         *[F.col(f"{v}_weighted").isNull().cast("double").alias(f"f_{v}_missing") for v in schemas.WIND_SPEEDS],
@@ -51,8 +46,6 @@ def labelled_hours(rows: DataFrame, share: float) -> DataFrame:
         wind_part.alias("f_wind_part"),
         *[(wind_part * F.pow(speed, F.lit(n))).alias(f"f_wind_yield_{n}") for n in (1, 2, 3)],
         ((1 - wind_part) * sun).alias("f_solar_yield"),
-        F.sin(angle).alias("f_hour_sin"),
-        F.cos(angle).alias("f_hour_cos"),
     ]
     held_out = F.floor(F.unix_micros("valid_time") / MICROS_PER_DAY) % HELD_OUT_DAYS == 0
     return rows.select(

@@ -93,6 +93,19 @@ def generation_response_quarantine(responses: DataFrame, areas: Mapping[str, str
     return pulls.select("zone", "ingest_ts", reason.alias("reason"), "unknown_labels").where("reason IS NOT NULL")
 
 
+def require_landable(responses: DataFrame, areas: Mapping[str, str]) -> None:
+    """Fail if some pull's zone has no area code or a series label has no column.
+
+    Looks at all rows of the pulls, because the cut to the day asked for would
+    also hide such zones and labels from later checks.
+    """
+    rejected = generation_response_quarantine(responses, areas).orderBy("zone", "ingest_ts").first()
+    if rejected is not None and rejected.reason == "no_area_code":
+        raise ValueError(f"no market-area code for zone {rejected.zone}")
+    if rejected is not None:
+        raise ValueError(f"unknown generation series in the pull of zone {rejected.zone} at {rejected.ingest_ts}")
+
+
 def zone_area_lookup(responses: DataFrame, areas: Mapping[str, str] | None = None) -> DataFrame:
     """Market-area code of each zone; a zone without a code fails the query."""
     areas = dict(schemas.DEFAULT_ZONE_AREAS if areas is None else areas)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltcast import schemas
 from voltcast.functions import elapsed, elapsed_micros, utc_date
@@ -28,6 +29,11 @@ MODEL_KEYS = {
 }
 STAGED_MODELS = ["stg_weather", "stg_generation"]
 
+# Columns of the report of all data tests.
+REPORT_SCHEMA = T.StructType(
+    [T.StructField("test_name", T.StringType()), T.StructField("failures", T.LongType()), T.StructField("status", T.StringType())]
+)
+
 LEAD_TIME_FLOOR_HOURS = -24
 WARN_AFTER_HOURS = 26
 ERROR_AFTER_HOURS = 50

@@ -42,6 +42,22 @@ def national_weather(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*schemas.NATIONAL_KEY).agg(*_weighted_aggs(), *_total_aggs())
 
 
+def weather_sums(staged: DataFrame) -> DataFrame:
+    """What national weather is made of, so that late rows can be added: weighted sums and the weights, per group."""
+    return staged.groupBy(*schemas.NATIONAL_KEY).agg(
+        *[F.sum(F.col(v) * F.col(schemas.VARIABLE_WEIGHT[v])).alias(f"{v}_sum") for v in schemas.WEATHER_VARIABLES], *_total_aggs()
+    )
+
+
+def national_of_sums(sums: DataFrame) -> DataFrame:
+    """National weather from any number of ``weather_sums`` per group."""
+    means = [
+        F.try_divide(F.sum(f"{v}_sum"), F.sum(f"total_{schemas.VARIABLE_WEIGHT[v]}")).alias(f"{v}_weighted") for v in schemas.WEATHER_VARIABLES
+    ]
+    totals = [F.sum(f"total_{w}").alias(f"total_{w}") for w in ("wind_mw", "solar_mw")]
+    return sums.groupBy(*schemas.NATIONAL_KEY).agg(*means, *totals)
+
+
 def weighted_weather(staged: DataFrame) -> DataFrame:
     """The seven capacity-weighted means per zone, valid hour and vintage."""
     return staged.groupBy(*schemas.NATIONAL_KEY).agg(*_weighted_aggs())

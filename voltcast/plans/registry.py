@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast import schemas
 from voltcast.functions import shard_number
 from voltcast.operators import registry
-from voltcast.sources.landing import materialize, snapshot_write
+from voltcast.sources import versions
 
 
 @dataclass
@@ -26,19 +27,19 @@ def registry_job(spark: SparkSession, parsed: DataFrame, centroids: DataFrame, o
 
     ``parsed`` holds the raw text fields of each unit, read from an export
     folder by ``sources.registry_files.read_export`` or from a table of XML
-    elements by ``operators.registry.parse_registry_elements``. Writes, under ``out_dir``: ``units`` (overwritten, row
+    elements by ``operators.registry.parse_registry_elements``. Writes, under ``out_dir``: ``units`` (replaced, row
     count reported), ``extraction_audit`` (one row per file, wind first, then
     solar shards by number) and ``capacity_by_source``.
     """
     lookup = registry.postcode_lookup(centroids)
     units_path = os.path.join(out_dir, "units")
-    written = snapshot_write(registry.located_units(parsed, lookup), units_path)
+    written = versions.snapshot_write(registry.located_units(parsed, lookup), units_path)
     audit_path = os.path.join(out_dir, "extraction_audit")
     audit = registry.extraction_audit(parsed, lookup).withColumn("shard_no", shard_number("source_file"))
-    audit.orderBy(F.col("shard_no").asc_nulls_last(), "source_file").write.mode("overwrite").parquet(audit_path)
+    versions.materialize(spark, audit.orderBy(F.col("shard_no").asc_nulls_last(), "source_file"), audit_path)
     capacity_path = os.path.join(out_dir, "capacity_by_source")
-    units = spark.read.parquet(units_path)
-    registry.capacity_by_source(units).write.mode("overwrite").parquet(capacity_path)
+    units = versions.read(spark, units_path, schemas.UNITS)
+    versions.materialize(spark, registry.capacity_by_source(units), capacity_path)
     return RegistryRun(units_path, written, audit_path, capacity_path)
 
 
@@ -50,11 +51,10 @@ def ingestion_grid_job(spark: SparkSession, units: DataFrame, cells: DataFrame,
     """
     others = cells.where(~F.col("zone").eqNullSafe(F.lit(zone)))
     built = registry.grid_cells(registry.capacity_grid_build(units), zone)
-    return materialize(spark, others.unionByName(built), path)
+    return versions.materialize(spark, others.unionByName(built), path)
 
 
 def capacity_grid_job(spark: SparkSession, units: DataFrame, grid_path: str, step: float = 0.5) -> DataFrame:
-    """Build the capacity grid from located units and overwrite the grid table, sorted by lat, lon."""
+    """Build the capacity grid from located units and replace the grid table, sorted by lat, lon."""
     grid = registry.capacity_grid_build(units, step).orderBy("lat", "lon")
-    grid.write.mode("overwrite").parquet(grid_path)
-    return spark.read.parquet(grid_path)
+    return versions.materialize(spark, grid, grid_path)

@@ -20,7 +20,7 @@ from voltcast import schemas
 from voltcast.operators import classify, compare, forecast, generation, quality, registry, weather
 from voltcast.plans import ingest, models
 from voltcast.plans import registry as registry_plans
-from voltcast.sources import landing
+from voltcast.sources import landing, versions
 from voltcast.sources.tables import fresh_dir, read_table, table_path
 
 # Reports graded against a fixed instant use this one unless told otherwise.
@@ -74,11 +74,17 @@ def units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The two staged models and the two stored ones, built once, that the data tests cover."""
-    models_dir = fresh_dir(spark, "models")
-    stores = table_path(tables_dir, "weather_landed"), table_path(tables_dir, "generation_landed")
-    models.model_build_job(spark, *stores, models_dir)
-    return models.stored_models(spark, *stores, models_dir)
+    """The two staged models and the two built from them, that the data tests cover.
+
+    None is stored first: tests of keys read the key columns alone, and Spark
+    leaves out the weighted means that they don't need.
+    """
+    return {
+        "stg_weather": staged_weather(spark, tables_dir),
+        "stg_generation": staged_generation(spark, tables_dir),
+        "int_weather_national": national(spark, tables_dir),
+        "int_forecast_vs_actual": fva(spark, tables_dir),
+    }
 
 
 def landed_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -487,7 +493,7 @@ def materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the national weather table twice; the second build replaces the first."""
     path = os.path.join(fresh_dir(spark, "national"), "int_weather_national")
     for _ in range(2):
-        stored = landing.materialize(spark, national(spark, tables_dir), path)
+        stored = versions.materialize(spark, national(spark, tables_dir), path)
     return stored
 
 
@@ -499,7 +505,7 @@ def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "postcode_centroids"),
         fresh_dir(spark, "registry"),
     )
-    return spark.read.schema(schemas.UNITS).parquet(run.units_path)
+    return versions.read(spark, run.units_path, schemas.UNITS)
 
 
 def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,7 +516,7 @@ def capacity_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _classified(spark: SparkSession, rows: DataFrame, share: float) -> DataFrame:
     hours = os.path.join(fresh_dir(spark, "low-output"), "labelled_hours")
-    return classify.low_output_classifier(landing.materialize(spark, classify.labelled_hours(rows, share), hours))
+    return classify.low_output_classifier(landing.staged(classify.labelled_hours(rows, share), hours))
 
 
 def low_output_classifier(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:

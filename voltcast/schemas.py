@@ -189,6 +189,14 @@ FVA_COLUMNS = (
     + ["total_wind_mw", "total_solar_mw", "actual_wind_mw", "actual_solar_mw"]
 )
 
+# The two stored models.
+NATIONAL_WEATHER = _struct(
+    ("zone", S), ("valid_time", TS), ("ingest_ts", TS), *[(c, D) for c in NATIONAL_COLUMNS if c not in NATIONAL_KEY]
+)
+FORECAST_VS_ACTUAL = _struct(
+    ("zone", S), ("valid_time", TS), ("ingest_ts", TS), ("lead_time", T.DayTimeIntervalType(0, 3)), *[(c, D) for c in FVA_COLUMNS[4:]]
+)
+
 # Stored comparison rows of a past period; the lead time follows from the two instants.
 COMPARISON_HISTORY = _struct(
     ("zone", S), ("valid_time", TS), ("ingest_ts", TS), *[(c, D) for c in FVA_COLUMNS if c not in NATIONAL_KEY + ["lead_time"]]

@@ -1,11 +1,9 @@
 """Postcode centroid CSV files: postcode, latitude, longitude by position, header skipped.
 
-The later of two lines with one postcode wins, so line order matters. A CSV
-scan has no line numbers, so the file (a fixed-size dimension of some
-thousand lines) is read whole and its lines are numbered with
-``posexplode``; the result has the shape of the centroid table
-(``line_no``, ``plz``, ``lat``, ``lng``) that ``postcode_lookup`` reduces.
-Postcodes stay text, so leading zeros survive; an empty coordinate is NULL.
+The later of two lines with one postcode wins, so lines are numbered; the result
+has the shape of the centroid table (``line_no``, ``plz``, ``lat``, ``lng``)
+that ``postcode_lookup`` reduces. Postcodes stay text, so leading zeros
+survive; an empty coordinate is NULL.
 """
 
 from __future__ import annotations
@@ -13,22 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast.sources.csv_lines import read_numbered_lines
+
 
 def read_postcode_centroid_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per data line: 1-based ``line_no`` after the header, ``plz`` text, ``lat``, ``lng``."""
-    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
-    lines = files.select(
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n")).alias("line_no", "line"),
-    ).where((F.col("line_no") > 0) & (F.length("line") > 0))
-    fields = F.split("line", ",")
-
-    def number(i: int):
-        return F.nullif(F.trim(fields.getItem(i)), F.lit("")).cast("double")
-
-    return lines.select(
-        F.col("line_no").cast("bigint").alias("line_no"),
-        fields.getItem(0).alias("plz"),
-        number(1).alias("lat"),
-        number(2).alias("lng"),
-    )
+    lines = read_numbered_lines(spark, path, ["plz", "lat", "lng"])
+    numbers = [F.nullif(F.trim(c), F.lit("")).cast("double").alias(c) for c in ("lat", "lng")]
+    return lines.select("line_no", "plz", *numbers)

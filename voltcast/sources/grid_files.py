@@ -1,11 +1,8 @@
 """Capacity grid files: one CSV text file per zone, read in file order.
 
 Forecast responses list their locations in grid-file order, so each cell's
-position (its 0-based data line) is part of its identity. A CSV scan has no
-line numbers and may split a file across tasks, so each grid file is read
-whole (``wholetext``; grid files are small, fixed-size dimension files) and
-its lines are numbered with ``posexplode``. Any number of files or tasks gives
-the same positions.
+position (its 0-based data line) is part of its identity. Any number of files
+or tasks gives the same positions.
 """
 
 from __future__ import annotations
@@ -13,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast.sources.csv_lines import read_numbered_lines
+
 GRID_COLUMNS = ["lat", "lon", "wind_mw", "solar_mw"]
 
 # Zone from the path: a ``zone=<zone>`` folder, else the file name ``<zone>.csv``.
@@ -25,19 +24,10 @@ def read_capacity_grid_files(spark: SparkSession, path: str) -> DataFrame:
     The header line (``lat,lon,wind_mw,solar_mw``) names the columns; blank
     lines are skipped. A field that is not a number fails the scan.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = files.select(F.col("value"), F.col("_metadata.file_path").alias("file_path"))
-    zone = F.coalesce(
-        F.nullif(F.regexp_extract("file_path", ZONE_IN_PATH, 1), F.lit("")),
-        F.nullif(F.regexp_extract("file_path", ZONE_IN_PATH, 2), F.lit("")),
-    )
-    lines = files.select(
-        zone.alias("zone"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n")).alias("line_no", "line"),
-    ).where((F.col("line_no") > 0) & (F.length(F.trim("line")) > 0))
-    fields = F.split("line", ",")
+    lines = read_numbered_lines(spark, path, GRID_COLUMNS)
+    zone = F.coalesce(*[F.nullif(F.regexp_extract("file_path", ZONE_IN_PATH, i), F.lit("")) for i in (1, 2)])
     return lines.select(
-        "zone",
+        zone.alias("zone"),
         (F.col("line_no") - 1).cast("int").alias("pos"),
-        *[F.trim(fields.getItem(i)).cast("double").alias(c) for i, c in enumerate(GRID_COLUMNS)],
+        *[F.trim(c).cast("double").alias(c) for c in GRID_COLUMNS],
     )

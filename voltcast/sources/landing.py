@@ -13,12 +13,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast.functions import utc_date
+from voltcast.sources.versions import stored_rows
 
 PARTITION_COLUMNS = ["zone", "ingest_date"]
 PULL_SCHEMA = T.StructType(
@@ -117,16 +117,6 @@ def landing_scan(spark: SparkSession, store: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(store)
 
 
-def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table, without rows as long as nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def missing_rows(
     spark: SparkSession, rows: DataFrame, counts: DataFrame, store: str, key: Sequence[str], staging: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +134,7 @@ def missing_rows(
     lacking = counts.join(held, ["zone", "ingest_ts"], "left").select(
         "zone", "ingest_ts", (F.col("rows") - F.coalesce("held", F.lit(0))).alias("rows"), F.col("held").isNotNull().alias("begun")
     )
-    lacking = materialize(spark, lacking.where("rows > 0"), staging)
+    lacking = staged(lacking.where("rows > 0"), staging)
     wanted = rows.join(lacking.select("zone", "ingest_ts"), ["zone", "ingest_ts"], "left_semi")
     if not lacking.where("begun").isEmpty():
         begun = stored.join(lacking.where("begun"), ["zone", "ingest_ts"], "left_semi").select(*key)
@@ -163,12 +153,7 @@ def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T
     return landing_scan(spark, repaired, schema).select(*schema.fieldNames())
 
 
-def snapshot_write(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned table with ``df``; returns the row count, taken from the written files."""
-    return materialize(df.sparkSession, df, path).count()
-
-
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a model as a stored table in full (overwrite) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

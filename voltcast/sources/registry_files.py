@@ -4,7 +4,7 @@ The export folder holds ``EinheitenWind.xml`` (elements ``<EinheitWind>``) and
 ``EinheitenSolar_<n>.xml`` shards (elements ``<EinheitSolar>``). Each file
 family is read with its row tag and an all-text schema, surrounding spaces
 kept, and the families are united as a bag: identical elements are separate
-units. An XML file is not split across tasks, so parallelism follows the
+units. Other files are left out, also those with only part of such a name. An XML file is not split across tasks, so parallelism follows the
 number of files; the reader streams each file and holds one element at a time.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast import schemas
+from voltcast.functions import shard_number
 from voltcast.operators.registry import PARSED_COLUMNS
 
 # File name pattern of each family and its row tag.
@@ -39,6 +40,8 @@ def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
                 F.col("_metadata.file_name").alias("source_file"),
                 F.lit(schemas.UNIT_TAGS[tag]).alias("technology"),
                 *[F.col(t).alias(c) for t, c in schemas.REGISTRY_FIELDS.items()],
-            ).select(*PARSED_COLUMNS)
+            )
+            .where(shard_number("source_file").isNotNull())
+            .select(*PARSED_COLUMNS)
         )
     return parts[0].unionByName(parts[1])

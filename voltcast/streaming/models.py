@@ -5,11 +5,10 @@ keeps a model current with a built-in streaming aggregation: the aggregation
 state lives in the query's checkpoint, so a restarted query resumes exactly
 where it stopped, and no watermark is set, because late and revised rows must
 never be dropped. Every micro-batch emits the groups it changed (update
-mode); ``foreachBatch`` replaces those rows, by key, in a partitioned model
-table. Each micro-batch's output is first written to a staging folder beside
-the query's checkpoint (replaced by the next micro-batch), so the merge and the
-follow-up refresh read it without running the stateful step again. Replacing by key is idempotent, so a
-micro-batch that is re-run after a failure leaves the same table.
+mode); ``foreachBatch`` writes them once, to a new folder of the model table,
+where they replace earlier rows of equal key. Follow-up refreshes read that
+folder, so the stateful step never runs twice, and a micro-batch that is re-run
+after a failure leaves the same table.
 """
 
 from __future__ import annotations
@@ -21,12 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast import schemas
-from voltcast.functions import utc_date
 from voltcast.operators import compare, generation, weather
 from voltcast.plans import incremental
-from voltcast.sources.landing import materialize, stored_rows
+from voltcast.sources import versions
 
-FVA_PARTITIONS = ["zone", "valid_month"]
+HOUR_KEY = ["zone", "valid_time"]
 
 
 @dataclass
@@ -37,11 +35,6 @@ class StreamPaths:
     checkpoint: str
     table: str
 
-    @property
-    def staging(self) -> str:
-        """Folder the current micro-batch's output is staged in, beside the checkpoint."""
-        return self.checkpoint.rstrip("/") + "-staging"
-
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -83,20 +76,16 @@ def run_weather_landing_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(spark, batch.withColumn("pull_date", utc_date("ingest_ts")), paths.staging)
-        incremental.replace_rows(
-            spark, paths.table, rows, rows, schemas.NATIONAL_KEY, incremental.NATIONAL_PARTITIONS,
-            incremental.NATIONAL_SCHEMA,
-        )
+        rows = versions.upsert(spark, paths.table, batch.select(*schemas.NATIONAL_COLUMNS), schemas.NATIONAL_KEY, "valid_time")
         if on_update is not None:
-            on_update(rows.select("zone", "valid_time").distinct())
+            on_update(rows.select(*HOUR_KEY).distinct())
 
     _run(updates, paths.checkpoint, upsert)
 
 
 def read_national_table(spark: SparkSession, table: str) -> DataFrame:
     """The national weather table a weather stream keeps."""
-    return incremental.read_national(spark, table)
+    return versions.read_upserted(spark, table, schemas.NATIONAL_WEATHER, schemas.NATIONAL_KEY)
 
 
 # --- newest actuals --------------------------------------------------------------------------
@@ -132,42 +121,20 @@ def run_latest_actuals_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(
-            spark,
-            batch.withColumn("valid_month", incremental.valid_month("valid_time")).select(
-                *[f.name for f in incremental.CURRENT_ACTUALS_SCHEMA.fields]
-            ),
-            paths.staging,
-        )
-        incremental.replace_rows(
-            spark, paths.table, rows, rows, ["zone", "valid_time"], incremental.ACTUALS_PARTITIONS,
-            incremental.CURRENT_ACTUALS_SCHEMA,
-        )
+        rows = versions.upsert(spark, paths.table, batch.select(*incremental.CURRENT_ACTUALS_COLUMNS), HOUR_KEY, "valid_time")
         if on_update is not None:
-            on_update(rows.select("zone", "valid_time").distinct())
+            on_update(rows.select(*HOUR_KEY).distinct())
 
     _run(updates, paths.checkpoint, upsert)
 
 
 def read_actuals_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-actuals table an actuals stream keeps."""
-    return incremental.read_current_actuals(spark, table)
+    return versions.read_upserted(spark, table, incremental.CURRENT_ACTUALS_SCHEMA, HOUR_KEY)
 
 
 # --- forecast versus actual ------------------------------------------------------------------
 
-FVA_SCHEMA = T.StructType(
-    [
-        T.StructField("zone", T.StringType()),
-        T.StructField("valid_time", T.TimestampType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("lead_time", T.DayTimeIntervalType(0, 3)),
-    ]
-    + [T.StructField(c, T.DoubleType()) for c in schemas.FVA_COLUMNS[4:]]
-    + [T.StructField("valid_month", T.DateType())]
-)
-
-
 def refresh_comparison(spark: SparkSession, national_table: str, actuals_table: str, fva_table: str,
                        keys: DataFrame) -> None:
     """Recompute and replace the comparison rows of the given (zone, valid_time) keys.
@@ -175,34 +142,27 @@ def refresh_comparison(spark: SparkSession, national_table: str, actuals_table:
     Every vintage of an hour is compared with the newest actual of that hour,
     so a newer actual replaces the compared values of all of them.
     """
-    rows = compared_hours(spark, national_table, actuals_table, keys).withColumn(
-        "valid_month", incremental.valid_month("valid_time")
-    )
-    hours = keys.withColumn("valid_month", incremental.valid_month("valid_time"))
-    incremental.replace_rows(spark, fva_table, rows, hours, ["zone", "valid_time"], FVA_PARTITIONS, FVA_SCHEMA)
+    rows = compared_hours(spark, national_table, actuals_table, keys)
+    versions.upsert(spark, fva_table, rows, HOUR_KEY, "valid_time")
 
 
 def compared_hours(spark: SparkSession, national_table: str, actuals_table: str, keys: DataFrame) -> DataFrame:
-    """The comparison of the given (zone, valid_time) keys, from the folders and row groups that can hold them.
+    """The comparison of the given (zone, valid_time) keys.
 
-    Actuals are stored by month. National rows are stored by pull day, which an
-    hour does not determine, so there the zone selects the folders and the span
-    of hours the row groups.
+    The log of each table says which hours a folder has, so only folders that
+    can hold the span of these keys are opened, and in them only row groups
+    that do.
     """
-    hours = keys.withColumn("valid_month", incremental.valid_month("valid_time"))
-    actuals = stored_rows(spark, actuals_table, incremental.CURRENT_ACTUALS_SCHEMA).where(
-        incremental.in_partitions_of(hours, incremental.ACTUALS_PARTITIONS)
-    )
-    spans = keys.groupBy("zone").agg(F.min("valid_time").alias("first"), F.max("valid_time").alias("last")).collect()
-    national = stored_rows(spark, national_table, incremental.NATIONAL_SCHEMA).where(
-        F.col("zone").isin([s["zone"] for s in spans])
-    )
-    known = [s for s in spans if s["first"] is not None]
-    if known:
-        first, last = min(s["first"] for s in known), max(s["last"] for s in known)
-        national = national.where(F.col("valid_time").between(first, last))
-    national = national.join(keys, ["zone", "valid_time"], "left_semi").select(*schemas.NATIONAL_COLUMNS)
-    return compare.forecast_vs_actual(national, actuals)
+    first, last = keys.agg(F.unix_micros(F.min("valid_time")), F.unix_micros(F.max("valid_time"))).first()
+    span = (first or 0, last or 0)
+    within = F.col("valid_time").between(F.timestamp_micros(F.lit(span[0])), F.timestamp_micros(F.lit(span[1])))
+
+    def wanted(table: str, schema: T.StructType, key: list[str]) -> DataFrame:
+        rows = versions.read_upserted(spark, table, schema, key, between=span)
+        return rows.where(within).join(keys, HOUR_KEY, "left_semi")
+
+    national = wanted(national_table, schemas.NATIONAL_WEATHER, schemas.NATIONAL_KEY)
+    return compare.forecast_vs_actual(national, wanted(actuals_table, incremental.CURRENT_ACTUALS_SCHEMA, HOUR_KEY))
 
 
 def run_forecast_vs_actual_stream(
@@ -228,12 +188,14 @@ def run_forecast_vs_actual_stream(
 
 def read_comparison(spark: SparkSession, fva_table: str) -> DataFrame:
     """The comparison table the two streams keep."""
-    return spark.read.schema(FVA_SCHEMA).parquet(fva_table).select(*schemas.FVA_COLUMNS)
+    return versions.read_upserted(spark, fva_table, schemas.FORECAST_VS_ACTUAL, HOUR_KEY)
 
 
 # --- freshness -------------------------------------------------------------------------------
 
-FRESHNESS_SCHEMA = "source string, newest_ingest_ts timestamp, rows bigint"
+FRESHNESS_SCHEMA = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("newest_ingest_ts", T.TimestampType()), T.StructField("rows", T.LongType())]
+)
 
 
 def run_freshness_stream(
@@ -262,11 +224,11 @@ def run_freshness_stream(
     )
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        versions.materialize(spark, batch, table)
 
     _run(summary, checkpoint, replace, mode="complete")
 
 
 def read_freshness(spark: SparkSession, table: str) -> DataFrame:
     """Newest pull time and rows seen per source."""
-    return spark.read.schema(FRESHNESS_SCHEMA).parquet(table)
+    return versions.read(spark, table, FRESHNESS_SCHEMA)
