@@ -89,7 +89,10 @@ def four_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def landed_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The landed tables graded by the freshness rules, by source name."""
-    return {name: read_table(spark, tables_dir, table) for name, table in quality.FRESHNESS_SOURCES.items()}
+    return {
+        name: landing.in_newest_days(read_table(spark, tables_dir, table))
+        for name, table in quality.FRESHNESS_SOURCES.items()
+    }
 
 
 # --- weather ---------------------------------------------------------------------------------

@@ -10,6 +10,10 @@ column missing from some files reads as NULL there.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast.functions import utc_date
-from voltcast.sources.versions import stored_rows
+from voltcast.sources.small_files import write_text
+from voltcast.sources.versions import rows_if_any, stored_rows
 
 PARTITION_COLUMNS = ["zone", "ingest_date"]
 PULL_SCHEMA = T.StructType(
@@ -60,6 +65,42 @@ def landing_guards(df: DataFrame, ingest_ts: dt.datetime | None) -> dt.datetime:
     return require_aware(ingest_ts if ingest_ts is not None else now_utc())
 
 
+# How notes spell an instant.
+EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+RECORD_SCHEMA = T.StructType([*PULL_SCHEMA.fields, T.StructField("rows", T.LongType())])
+
+
+def record_pulls(spark: SparkSession, store: str, pulls: Sequence[tuple]) -> None:
+    """Note which pulls (zone, ingest_ts, rows) were landed, in a folder of the store that scans skip.
+
+    Written after the rows, so a pull without a note may be unfinished.
+    """
+    lines = []
+    for zone, pulled, rows in pulls:
+        instant = pulled.astimezone(dt.timezone.utc)
+        lines.append(json.dumps({"zone": zone, "ingest_ts": instant.isoformat(timespec="microseconds"), "ingest_date": str(instant.date()), "rows": rows}))
+    write_text(spark, os.path.join(store, "_landed", "pulls", f"{uuid.uuid4().hex}.json"), "\n".join(lines))
+
+
+def recorded_pulls(spark: SparkSession, store: str) -> DataFrame:
+    """Pulls whose landing was noted: zone, ingest_ts, landing day and rows, those of several landings added up."""
+    path = os.path.join(store, "_landed", "pulls")
+    notes = rows_if_any(spark, RECORD_SCHEMA, lambda: spark.read.schema(RECORD_SCHEMA).json(path, timestampFormat=EXACT_INSTANT))
+    return notes.groupBy(*PULL_SCHEMA.fieldNames()).agg(F.sum("rows").alias("rows"))
+
+
+def in_newest_days(rows: DataFrame) -> DataFrame:
+    """The rows of a landing store that can hold its newest pull, chosen by folder name.
+
+    A pull shortly before midnight may lie under the next day, so the day
+    before the newest counts too. Rows that are not stored by day all stay.
+    """
+    days = {m[1] for m in (re.search(r"/ingest_date=(\d{4}-\d\d-\d\d)/", path) for path in rows.inputFiles()) if m}
+    if not days:
+        return rows
+    return rows.where((F.col("ingest_date") >= F.lit(dt.date.fromisoformat(max(days)) - dt.timedelta(1))) | F.col("ingest_date").isNull())
+
+
 def landing_write(
     df: DataFrame, store: str, zone: str, ingest_ts: dt.datetime | None = None
 ) -> int:
@@ -70,7 +111,9 @@ def landing_write(
     """
     ts = landing_guards(df, ingest_ts)
     stamped = ingest_stamp(df.withColumn("zone", F.lit(zone)), ts)
-    return append_partitioned(stamped, store)
+    rows = append_partitioned(stamped, store)
+    record_pulls(df.sparkSession, store, [(zone, ts, rows)])
+    return rows
 
 
 def append_partitioned(rows: DataFrame, store: str) -> int:
@@ -109,6 +152,7 @@ def land_pulls(rows: DataFrame, store: str, counts: DataFrame, allow_empty: bool
         return []
     by_pull = rows.repartition("zone", "ingest_ts")
     by_pull.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
+    record_pulls(rows.sparkSession, store, per_pull)
     return per_pull
 
 
@@ -122,11 +166,17 @@ def missing_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """What a store still lacks of the pulls in ``rows``, and how many rows of each.
 
-    ``counts`` says how many rows each pull has in full. Only the landing days
-    of these pulls are read, and only pulls that a stopped run left half
-    written are compared row by ``key``. The numbers are kept in ``staging``, a
-    new folder, because they must not change when the store does.
+    ``counts`` says how many rows each pull has in full. Pulls that are noted as
+    landed are left out without a look at their rows. Of the others the landing
+    days are read, and only pulls that a stopped run left half written are
+    compared row by ``key``. The numbers are kept in ``staging``, a new folder,
+    because they must not change when the store does.
     """
+    noted = recorded_pulls(spark, store).select("zone", "ingest_ts", F.col("rows").alias("noted"))
+    open_pulls = counts.join(noted, ["zone", "ingest_ts"], "left").where("noted IS NULL OR noted < rows").drop("noted")
+    counts = staged(open_pulls.select("zone", "ingest_ts", "rows"), os.path.join(staging, "open"))
+    if counts.isEmpty():
+        return rows.limit(0), counts
     days = [r["day"] for r in counts.select(utc_date("ingest_ts").alias("day")).distinct().collect()]
     schema = rows.select(*key, "ingest_date").schema
     stored = stored_rows(spark, store, schema).where(F.col("ingest_date").isin(days))
@@ -134,7 +184,7 @@ def missing_rows(
     lacking = counts.join(held, ["zone", "ingest_ts"], "left").select(
         "zone", "ingest_ts", (F.col("rows") - F.coalesce("held", F.lit(0))).alias("rows"), F.col("held").isNotNull().alias("begun")
     )
-    lacking = staged(lacking.where("rows > 0"), staging)
+    lacking = staged(lacking.where("rows > 0"), os.path.join(staging, "lacking"))
     wanted = rows.join(lacking.select("zone", "ingest_ts"), ["zone", "ingest_ts"], "left_semi")
     if not lacking.where("begun").isEmpty():
         begun = stored.join(lacking.where("begun"), ["zone", "ingest_ts"], "left_semi").select(*key)

@@ -1,14 +1,14 @@
-"""Stored tables whose every change is a new folder, put into use by one line in a log.
+"""Stored tables whose every change is a new folder, put into use by a small file that names all folders in use.
 
 Layout::
 
-    <table>/_versions/<id>/...     the files of one commit, never changed afterwards
-    <table>/_versions/log/*.json   one line per commit, written last
+    <table>/_versions/<id>/...        the files of one commit, never changed afterwards
+    <table>/_versions/log/<n>.json    the commits that make up version n, written last
 
 A commit either replaces the table (a rebuild) or adds to it (a merge). Readers
-look up the log once and open only folders that it names, so they never see a
-commit that is still being written, that failed, or that mixes two rebuilds.
-One job at a time writes to a table. Folders no longer in use stay until they
+look up the newest version once and open only folders that it names, so they
+never see a commit that is still being written, that failed, or that mixes two
+rebuilds. Of two jobs that commit at the same time one fails. Folders no longer in use stay until they
 are cleared by age, so running queries keep the files they started with.
 
 A plain Parquet folder without a log reads as the table it is, until its first
@@ -17,46 +17,79 @@ commit.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltcast.sources.small_files import exists, read_text, write_text
+
 # A table is written anew as one folder once more merges than this have gathered.
 MOST_MERGES = 24
 
-LOG_SCHEMA = "version bigint, folder string, whole boolean, label string, first bigint, last bigint"
 
+@dataclass(frozen=True)
+class Commit:
+    """A folder in use: since which version, what was merged, and the instants that its rows span, in microseconds."""
 
-def _log(table: str) -> str:
-    return os.path.join(table, "_versions", "log")
+    version: int
+    folder: str
+    label: str | None = None
+    first: int | None = None
+    last: int | None = None
 
 
-def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A plain Parquet table, without rows as long as nothing has been written there."""
+def rows_if_any(spark: SparkSession, schema: T.StructType, read: Callable[[], DataFrame]) -> DataFrame:
+    """What ``read`` gives, or no rows as long as nothing has been written there."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
-def commits(spark: SparkSession, table: str, ever: bool = False) -> list[Row]:
-    """The commits that make up the table now, oldest first: its last rebuild and all merges since; with ``ever`` all."""
-    try:
-        lines = spark.read.schema(LOG_SCHEMA).json(_log(table)).collect()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    lines.sort(key=lambda line: (line.version, line.folder))
-    rebuilds = [i for i, line in enumerate(lines) if line.whole and not ever]
-    return lines[rebuilds[-1] if rebuilds else 0 :]
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A plain Parquet table, without rows as long as nothing has been written there."""
+    return rows_if_any(spark, schema, lambda: spark.read.schema(schema).parquet(path))
+
+
+def _state_path(table: str, version: int) -> str:
+    return os.path.join(table, "_versions", "log", f"{version}.json")
+
+
+def last_version(spark: SparkSession, table: str) -> int:
+    """The number of the newest version, 0 if there is none; versions are numbered without gaps."""
+    step = 1
+    while exists(spark, _state_path(table, step)):
+        step *= 2
+    found = step // 2
+    while step > 1:
+        step //= 2
+        if found + step and exists(spark, _state_path(table, found + step)):
+            found += step
+    return found
+
+
+def _state(spark: SparkSession, table: str) -> dict:
+    version = last_version(spark, table)
+    return json.loads(read_text(spark, _state_path(table, version))) if version else {"version": 0, "commits": [], "labels": []}
+
+
+def commits(spark: SparkSession, table: str) -> list[Commit]:
+    """The commits that make up the table now, oldest first: its last rebuild and all merges since."""
+    return [Commit(**c) for c in _state(spark, table)["commits"]]
+
+
+def has_merged(spark: SparkSession, table: str, label: str) -> bool:
+    """Whether a batch of this name was ever merged."""
+    return label in _state(spark, table)["labels"]
 
 
 def new_folder(table: str) -> str:
@@ -65,15 +98,19 @@ def new_folder(table: str) -> str:
 
 
 def commit(spark: SparkSession, table: str, folder: str, whole: bool = True, label: str | None = None,
-           span: tuple[int, int] | None = None) -> None:
-    """Put the finished ``folder`` into use.
+           span: tuple[int, int] | None = None) -> int:
+    """Put the finished ``folder`` into use; returns how many commits the table now consists of.
 
     ``label`` can name what was merged, and ``span`` the first and last instant
     that the folder has rows for, in microseconds.
     """
-    last = max((c.version for c in commits(spark, table)), default=0)
-    line = (last + 1, os.path.basename(folder), whole, label, *(span or (None, None)))
-    spark.createDataFrame([line], LOG_SCHEMA).coalesce(1).write.mode("append").json(_log(table))
+    before = _state(spark, table)
+    version = before["version"] + 1
+    used = [] if whole else before["commits"]
+    used = [*used, asdict(Commit(version, os.path.basename(folder), label, *(span or (None, None))))]
+    labels = before["labels"] + ([label] if label else [])
+    write_text(spark, _state_path(table, version), json.dumps({"version": version, "commits": used, "labels": labels}))
+    return len(used)
 
 
 def read(spark: SparkSession, table: str, schema: T.StructType, part: str = "",
@@ -120,7 +157,7 @@ def release(spark: SparkSession, table: str, builds: Mapping[str, Callable[[Mapp
 
 def next_version(spark: SparkSession, table: str) -> int:
     """The number of the next commit."""
-    return max((c.version for c in commits(spark, table)), default=0) + 1
+    return last_version(spark, table) + 1
 
 
 def upsert(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str], instant: str) -> DataFrame:
@@ -134,8 +171,7 @@ def upsert(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str],
     numbered.write.parquet(folder)
     written = spark.read.schema(numbered.schema).parquet(folder)
     first, last = written.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
-    commit(spark, table, folder, whole=False, span=None if first is None else (first, last))
-    if len(commits(spark, table)) > MOST_MERGES:
+    if commit(spark, table, folder, whole=False, span=None if first is None else (first, last)) > MOST_MERGES:
         current = read_upserted(spark, table, rows.schema, key).withColumn("version", F.lit(next_version(spark, table)).cast("bigint"))
         materialize(spark, current.orderBy(*key), table)
     return written.drop("version")
