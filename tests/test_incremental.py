@@ -34,7 +34,7 @@ def weather_rows(spark, pull, hours, zone="DE", speed=10.0):
 
 def generation_rows(spark, pull, hours, zone="DE", mw=1.0):
     rows = [
-        {"zone": zone, "valid_time": instant(0, h), "ingest_ts": pull, "ingest_date": pull.date(), "wind_onshore_mw": mw + h, "solar_mw": mw}
+        {"zone": zone, "valid_time": instant(0, h), "ingest_ts": pull, "ingest_date": pull.date(), "wind_onshore_actual_aggregated": mw + h, "solar_actual_aggregated": mw}
         for h in hours
     ]
     names = schemas.GENERATION_LANDED.fieldNames()

@@ -17,7 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcast import schemas
-from voltcast.operators import classify, compare, forecast, generation, quality, registry, weather
+from voltcast.operators import classify, compare, forecast, generation, history, quality, registry, weather
+from voltcast.plans import history as history_plans
 from voltcast.plans import ingest, models
 from voltcast.plans import registry as registry_plans
 from voltcast.sources import landing, versions
@@ -574,3 +575,29 @@ def generation_response_quarantine(spark: SparkSession, tables_dir: str) -> Data
         quarantine=quarantine,
     )
     return spark.read.parquet(quarantine)
+
+
+# --- history ---------------------------------------------------------------------------------
+
+
+def actuals_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of actual generation with the period in which it was current."""
+    return history.actuals_versions(staged_generation(spark, tables_dir))
+
+
+def storage_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The storage each zone would have needed to turn its wind and solar output into steady supply."""
+    return history.storage_need(read_table(spark, tables_dir, "comparison_history"))
+
+
+def outlook_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the low-output outlook would have warned at each lead day."""
+    return history.outlook_backtest(read_table(spark, tables_dir, "comparison_history"))
+
+
+def comparison_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison history, stored anew with the landed forecasts and actuals."""
+    table = os.path.join(fresh_dir(spark, "comparison-history"), "comparison_history")
+    versions.materialize(spark, read_table(spark, tables_dir, "comparison_history"), table)
+    landed = [read_table(spark, tables_dir, name) for name in ("weather_landed", "generation_landed")]
+    return history_plans.comparison_history_job(spark, table, *landed)

@@ -192,13 +192,18 @@ def missing_rows(
     return wanted, lacking
 
 
+def repaired_rows(rows: DataFrame) -> DataFrame:
+    """Landed rows under their UTC pull day, repeated ones once."""
+    return rows.withColumn("ingest_date", utc_date("ingest_ts")).distinct()
+
+
 def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T.StructType) -> DataFrame:
     """Write a landing store anew with each row under its UTC pull day and repeated rows once.
 
     Rows that differ in any column all stay. The repaired store is a new one,
     so a stopped repair leaves the old store as it was.
     """
-    rows = landing_scan(spark, store, schema).withColumn("ingest_date", utc_date("ingest_ts")).distinct()
+    rows = repaired_rows(landing_scan(spark, store, schema))
     rows.repartition("zone", "ingest_ts").write.partitionBy(*PARTITION_COLUMNS).parquet(repaired)
     return landing_scan(spark, repaired, schema).select(*schema.fieldNames())
 
