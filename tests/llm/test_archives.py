@@ -36,3 +36,15 @@ def test_binary_payloads_are_converted_once(spark, tmp_path):
     assert got == [(1, 256, "response", None), (2, 256, "revisit", 1), (3, 256, "revisit", 1)]
     text = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("part*"))
     assert text.count(body) == 1 and text.count(b"WARC-Date: 2001-02-03T04:05:06Z") == 3
+
+
+def test_files_with_a_member_for_each_record_are_unpacked():
+    import gzip
+    import os
+
+    from voltcast.llm.archives import _unpacked
+
+    records = [os.urandom(n) for n in (0, 1, 5_000, 40_000, 16_384)] * 50
+    members = b"".join(map(gzip.compress, records))
+    assert _unpacked(members) == _unpacked(b"".join(records)) == b"".join(records)
+    assert _unpacked(members + b"not packed") == b"".join(records) + b"not packed"

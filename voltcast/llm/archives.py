@@ -22,12 +22,15 @@ END = b"\r\n\r\n"
 
 def _unpacked(content: bytes) -> bytes:
     """A file's bytes; gzip files may have one member or one for each record."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
+    parts, at = [], 0
+    while content[at : at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join([*parts, content])
+        while not member.eof and at < len(content):
+            # What a member leaves over is copied each time, so it gets little at once.
+            piece = content[at : at + (1 << 14)]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+    return b"".join([*parts, content[at:]])
 
 
 def arc_records(data: bytes) -> Iterator[dict[str, bytes]]:
