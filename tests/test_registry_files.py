@@ -72,3 +72,23 @@ def test_quotes_and_blank_lines_do_not_matter(spark, tmp_path, newline):
     (tmp_path / "grid" / "DE.csv").write_bytes(newline.join(["lat,lon,wind_mw,solar_mw", "", '"50.0","8",1,"2.5"', "50.5,8,0,1", ""]).encode())
     cells = sorted(map(tuple, read_capacity_grid_files(spark, str(tmp_path / "grid")).collect()))
     assert cells == [("DE", 0, 50.0, 8.0, 1.0, 2.5), ("DE", 1, 50.5, 8.0, 0.0, 1.0)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "iso-8859-1"])
+def test_one_file_is_read_by_several_tasks(spark, tmp_path, encoding):
+    """Units made up for the test; the borders between tasks fall anywhere."""
+    units = [f"<EinheitSolar>\n <Ort>Köln {i}</Ort><EinheitMastrNummer>SEE{i:05}</EinheitMastrNummer><Postleitzahl> 0{i} </Postleitzahl></EinheitSolar>" for i in range(700)]
+    text = f'<?xml version="1.0" encoding="{encoding}"?>\n<EinheitenSolar>\n' + "\n".join(units) + "\n</EinheitenSolar>\n"
+    (tmp_path / "EinheitenSolar_1.xml").write_bytes(text.encode(encoding))
+    (tmp_path / "EinheitenWind.xml").write_text("<EinheitenWind></EinheitenWind>")
+    keys = {"spark.sql.files.maxPartitionBytes": "5003", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        rows = read_export(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 8
+        assert sorted((r.unit_id, r.plz_text, r.technology) for r in rows.collect()) == [(f"SEE{i:05}", f" 0{i} ", "solar") for i in range(700)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -26,6 +26,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, most: int) -> bytes:
+    """How a file begins."""
+    files, located = _located(spark, path)
+    stream = files.open(located)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(
+            spark._jvm.org.apache.commons.io.input.BoundedInputStream(stream, most)
+        ))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file that appears whole; one that exists is an error."""
     files, located = _located(spark, path)
