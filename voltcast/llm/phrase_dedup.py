@@ -180,7 +180,11 @@ def repeated_passages(docs: DataFrame, window: int = 50, bucket_docs: int = 2_00
         "phrase-windows",
     )
     windows = located.select("doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("at")).select("doc_id", "at.starts", "at.windows")
-    first = windows.groupBy("windows").agg(F.min("doc_id").alias("first"))
+    # Written first, so that both sides of the join are shuffled for it and Spark can split a window that many documents share.
+    first = stored(
+        windows.groupBy("windows").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("windows", "first"),
+        "first-windows",
+    )
     removed = windows.join(first, "windows").filter("first < doc_id").groupBy("doc_id").agg(F.collect_set("starts").alias("starts"))
     open_ = located.filter("kept_sha256 is null").select("doc_id", "n_words", "text").join(removed, "doc_id", "left")
     done = located.filter("kept_sha256 is not null").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256", F.lit(None).cast("string").alias("kept_text"))

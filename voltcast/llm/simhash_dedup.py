@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segmen
     grouped = texts.join(reached, "fingerprint")
     groups = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     joined = grouped.join(groups, "component").select("fingerprint", F.col("component_id").alias("linked_id"))
-    named = texts.join(joined, "fingerprint", "left").select("fingerprint", F.coalesce("linked_id", "first").alias("component_id"))
+    # Written first, so that both sides of the last join are shuffled for it and Spark can split a fingerprint that many documents share.
+    named = stored(texts.join(joined, "fingerprint", "left").select("fingerprint", F.coalesce("linked_id", "first").alias("component_id")), "fingerprint-groups")
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
