@@ -48,3 +48,28 @@ def test_files_with_a_member_for_each_record_are_unpacked():
     members = b"".join(map(gzip.compress, records))
     assert _unpacked(members) == _unpacked(b"".join(records)) == b"".join(records)
     assert _unpacked(members + b"not packed") == b"".join(records) + b"not packed"
+
+
+def page(key, body, declared=None):
+    block = b"HTTP/1.0 200 OK\r\nNumber: %d\r\n\r\n%s" % (key, body)
+    return b"http://x/%d 1.2.3.4 20010203040506 text/html %s\n%s\n" % (key, declared or b"%d" % len(block), block)
+
+
+def test_damaged_records_are_set_aside(spark, tmp_path):
+    """Lengths that are no number, too small, too large within the file and beyond its end, and a gzip member with flipped bytes."""
+    bad = [page(2, b"two", b"many"), page(4, b"four\nlines", b"20"), page(6, b"six", b"60"), page(8, b"eight", b"99999")]
+    good = [page(k, b"page %d" % k) for k in (1, 3, 5, 7)]
+    plain = V1 + b"".join(x for pair in zip(good, bad) for x in pair)
+    at = {plain.index(b"http://x/%d " % k) for k in (2, 4, 6, 8)}
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "a.arc").write_bytes(plain)
+    members = [gzip.compress(r) for r in (V1, page(11, b"x" * 50), page(12, b"y" * 50), page(13, b"z" * 50))]
+    members[2] = members[2][:12] + bytes(b ^ 255 for b in members[2][12:30]) + members[2][30:]
+    (tmp_path / "arc" / "b.arc.gz").write_bytes(b"".join(members))
+    with pytest.raises(Exception, match="damaged ARC record|decompressing"):
+        converted(spark, f"{tmp_path}/arc", f"{tmp_path}/failed", "Number").count()
+    got = {r.key for r in converted(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", "Number", f"{tmp_path}/damaged").collect()}
+    assert {1, 3, 5, 7, 11, 13} <= got and not got & {2, 4, 6, 8, 12}
+    listed = spark.read.json(f"{tmp_path}/damaged").collect()
+    assert at <= {r["at"] for r in listed if r.file.endswith("a.arc")}
+    assert any("gzip member" in r.header for r in listed if r.file.endswith("b.arc.gz"))

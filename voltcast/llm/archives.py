@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,28 +18,45 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
     b"2": ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+#: A line by which reading goes on after a damaged record: URL, address, instant, other fields, length.
+HEADER_LINE = re.compile(rb"^\S+ [0-9A-Fa-f.:]+ \d{14} [^\n]* \d+\r?$", re.MULTILINE)
+GZIP = b"\x1f\x8b"
 END = b"\r\n\r\n"
 
 
-def _unpacked(content: bytes) -> bytes:
-    """A file's bytes; gzip files may have one member or one for each record."""
+def _unpacked(content: bytes, strict: bool = True) -> bytes:
+    """A file's bytes; gzip files may have one member or one for each record.
+
+    A damaged member is an error. Unless ``strict``, a line that says so stands
+    in place of what can't be read of it, and the next member follows.
+    """
     parts, at = [], 0
-    while content[at : at + 2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        while not member.eof and at < len(content):
-            # What a member leaves over is copied each time, so it gets little at once.
-            piece = content[at : at + (1 << 14)]
-            parts.append(member.decompress(piece))
-            at += len(piece) - len(member.unused_data)
+    while content[at : at + 2] == GZIP:
+        member, begin = zlib.decompressobj(31), at
+        try:
+            while not member.eof and at < len(content):
+                # What a member leaves over is copied each time, so it gets little at once.
+                piece = content[at : at + (1 << 14)]
+                parts.append(member.decompress(piece))
+                at += len(piece) - len(member.unused_data)
+        except zlib.error:
+            if strict:
+                raise
+            parts.append(b"\ndamaged gzip member at byte %d\n" % begin)
+            following = content.find(GZIP, begin + 2)
+            at = len(content) if following < 0 else following
     return b"".join([*parts, content[at:]])
 
 
-def arc_records(data: bytes) -> Iterator[dict[str, bytes]]:
+def arc_records(data: bytes, strict: bool = True) -> Iterator[dict[str, bytes | int]]:
     """The records of an ARC file by its own version's header line, with the ``block`` of the declared length.
 
-    The first record describes the file and names the version. A header line
-    with another number of fields or a length that isn't a number ends in a
-    ValueError, as does a block cut short.
+    The first record describes the file and names the version. A record is
+    damaged if its header line has another number of fields or a length that
+    isn't a number, or if its block is cut short or runs into another line.
+    That is a ValueError. Unless ``strict``, such a record comes as its
+    ``damaged`` header line and the byte ``at`` which it starts, and reading
+    goes on at the next line that looks like a header.
     """
     fields, at = ARC_FIELDS[b"1"], 0
     while at < len(data):
@@ -46,17 +64,25 @@ def arc_records(data: bytes) -> Iterator[dict[str, bytes]]:
             at += 1
             continue
         line_end = data.find(b"\n", at)
+        line_end = len(data) if line_end < 0 else line_end
         values = data[at:line_end].rstrip(b"\r").split(b" ")
         about_file = values[0].startswith(b"filedesc://")
-        length = int(values[-1])
-        block = data[line_end + 1 : line_end + 1 + length]
-        if line_end < 0 or len(block) < length or not about_file and len(values) != len(fields):
-            raise ValueError(f"damaged ARC record at byte {at}: {data[at : at + 80]!r}")
-        at = line_end + 1 + length
-        if about_file:
-            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
+        length = int(values[-1]) if values[-1].isdigit() and len(values[-1]) < 19 else len(data)
+        begin, end = line_end + 1, line_end + 1 + length
+        whole = end <= len(data) and data[end : end + 1] in (b"", b"\n", b"\r")
+        version = data[begin:end].split(b" ", 1)[0] if whole and about_file else None
+        if not whole or (version not in ARC_FIELDS if about_file else len(values) != len(fields)):
+            if strict:
+                raise ValueError(f"damaged ARC record at byte {at}: {data[at : at + 80]!r}")
+            yield {"damaged": data[at : min(line_end, at + 1000)], "at": at}
+            following = HEADER_LINE.search(data, line_end)
+            at = following.start() if following else len(data)
             continue
-        yield dict(zip(fields, values, strict=True)) | {"block": block}
+        at = end
+        if about_file:
+            fields = ARC_FIELDS[version]
+        else:
+            yield dict(zip(fields, values, strict=True)) | {"block": data[begin:end]}
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -72,14 +98,19 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(END)
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the ARC files in a folder: url, ip, date, http_head, payload and the payload's digest."""
+def read_arc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """One row per record of the ARC files in a folder: url, ip, date, http_head, payload and the payload's digest.
+
+    A damaged record is an error, or left to ``damaged_arc_records`` unless ``strict``.
+    """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for record in arc_records(_unpacked(content.as_py())):
+                for record in arc_records(_unpacked(content.as_py(), strict), strict):
+                    if "damaged" in record:
+                        continue
                     head, blank, payload = record["block"].partition(END)
                     if not blank or not head.startswith(b"HTTP/"):
                         head, payload = b"", record["block"]
@@ -95,6 +126,22 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def damaged_arc_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the ARC files in a folder that can't be read: file, the byte of the unpacked file, and header line."""
+
+    def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                found = [r for r in arc_records(_unpacked(content.as_py(), strict=False), strict=False) if "damaged" in r]
+                lines = [r["damaged"].decode(errors="replace") for r in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file] * len(found), pa.string()), pa.array([r["at"] for r in found], pa.int64()), pa.array(lines, pa.string())],
+                    ["file", "at", "header"],
+                )
+
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(damaged, "file string, at long, header string")
+
+
 def _record_id(*parts: str) -> Column:
     """An identifier that the same record always gets, in the form of a name-based UUID."""
     digest = F.sha2(F.concat_ws(" ", *parts), 256)
@@ -173,18 +220,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def converted(spark: SparkSession, arc_path: str, warc_path: str, key_header: str) -> DataFrame:
+def converted(spark: SparkSession, arc_path: str, warc_path: str, key_header: str, damaged_path: str | None = None) -> DataFrame:
     """Convert a folder of ARC files to WARC files and report what the new archives hold.
 
     Records are numbered by the HTTP header ``key_header`` of their pages. Null
     URLs and empty payloads are kept as they come; equal pages under different
     numbers are records of their own. Without records the report is empty.
+    A damaged record stops the conversion, unless ``damaged_path`` names a new
+    folder for the list of damaged records (JSON); then all others are converted.
 
     Returns key, payload_bytes, payload_digest, record_type and refers_to, the
     key of the response that a revisit stands for.
     """
     key = F.regexp_extract("http_head", rf"(?i)(?:^|\n){key_header}: *(\d+)", 1).cast("long").alias("key")
-    write_warc(to_warc(read_arc(spark, arc_path).select("*", key)), warc_path)
+    if damaged_path:
+        damaged_arc_records(spark, arc_path).write.json(damaged_path)
+    write_warc(to_warc(read_arc(spark, arc_path, strict=not damaged_path).select("*", key)), warc_path)
     held = stored(read_warc(spark, warc_path).select("record_id", "record_type", "payload_bytes", "payload_digest", "refers_to_id", key), "warc-report")
     responses = held.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"))
     return held.join(responses, "refers_to_id", "left").select("key", "payload_bytes", "payload_digest", "record_type", "refers_to")
