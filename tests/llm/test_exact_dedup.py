@@ -7,15 +7,15 @@ import pytest
 from voltcast.llm.exact_dedup import exact_duplicates, without_copies
 
 
-@pytest.mark.parametrize(("keep", "best"), [("largest", max), ("smallest", min)])
-def test_groups_equal_a_dictionary(spark, keep, best):
+@pytest.mark.parametrize(("keep", "best", "fan_in", "lanes"), [("largest", max, 2, 8), ("smallest", min, 4, 8), ("largest", max, 16, None)])
+def test_groups_equal_a_dictionary(spark, keep, best, fan_in, lanes):
     texts = ["same", "same", None, "", "Same", "same ", "é" * 3000] + ["hot"] * 200 + ["é" * 3000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, digest string").repartition(40)
     groups = {}
     for i, t in enumerate(texts):
         groups.setdefault(t or "", []).append(i)
     want = {(i, best(g), len(g), i == best(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
-    assert {tuple(r) for r in exact_duplicates(docs, keep, fan_in=3).collect()} == want
+    assert {tuple(r) for r in exact_duplicates(docs, keep, fan_in=fan_in, lanes=lanes).collect()} == want
     kept = without_copies(docs, keep)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(best(g) for g in groups.values())

@@ -1,23 +1,50 @@
-"""Exact duplicates: runs of text digests, merged many at a time until one entry per text is left."""
+"""Exact duplicates: sorted runs of text digests, exchanged and merged in rounds until each text is in one run only."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltcast.llm.storage import stored
 
+KEY = ["run", "digest", "n_bytes"]
+
+
+def _merged(best: str):
+    """Merges sorted entries: neighbours of one text become one, with their number and the id that stays."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            entries = pa.Table.from_batches([*rest, batch]).group_by(KEY, use_threads=False).aggregate([("keep_id", best), ("group_size", "sum")])
+            entries = entries.rename_columns(batch.schema.names).cast(batch.schema)
+            whole = max(len(entries) - 1, 0)
+            yield from entries.slice(0, whole).to_batches()
+            rest = entries.slice(whole).to_batches()
+        yield from rest
 
-def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -> DataFrame:
+    return of
+
+
+def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16, lanes: int | None = None) -> DataFrame:
     """Group documents with identical text and name the one that stays.
 
-    Every partition of the input makes a run of (digest, length, document).
-    Each round merges ``fan_in`` neighbouring runs: equal
-    digests with equal lengths become one entry with their number and the id
-    that stays (``keep``: "largest" or "smallest"). A text that fills many
-    partitions so shrinks to one entry per run before it meets the others, and
-    runs stay spread over the cluster by digest. The last round leaves one
-    entry per text, which is joined back to the documents.
+    Every partition of the input makes a run of (digest, length, document),
+    sorted by digest, in which each text has one entry with its number and the
+    id that stays (``keep``: "largest" or "smallest"). The runs lie in ``lanes``
+    (a power of two, by default as many as Spark's shuffle partitions or a few more). In
+    each round, groups of ``fan_in`` lanes exchange parts of their runs, so
+    that each lane gets one share of the group's digests, and merge what they
+    get. After the last round a text has one entry in all, and the entries are
+    still spread over all lanes. A text that fills many partitions meets itself
+    as one entry per run, so no lane gets more than ``fan_in`` entries of it
+    in a round, or one per partition in the first.
+
+    Two texts are taken as equal if both their SHA-256 digests and their
+    lengths are, which every merge compares.
 
     A null text counts as empty. Rows that repeat a doc_id and its text are all
     returned and share their fate. An empty table gives an empty result. Other columns of
@@ -25,27 +52,31 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -
 
     Returns doc_id, keep_id, group_size (long), kept (boolean), text_sha256.
     """
-    best = {"largest": F.max, "smallest": F.min}[keep]
+    merged_by = _merged({"largest": "max", "smallest": "min"}[keep])
+    lanes = lanes or 1 << max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
+    if lanes < 2 or lanes & (lanes - 1):
+        raise ValueError("lanes must be a power of two, 2 or more")
     text = F.coalesce(F.col("text"), F.lit(""))
-    runs = stored(
+    digests = stored(
         docs.select(
             F.col("doc_id"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
             F.octet_length(text).alias("n_bytes"),
-            F.spark_partition_id().alias("run"),
+            F.pmod(F.spark_partition_id(), F.lit(lanes)).alias("run"),
         ),
-        "digest-runs",
+        "text-digests",
     )
-    last_run = runs.agg(F.max("run")).first()[0] or 0
-    merged = runs.select("digest", "n_bytes", "run", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    while True:
-        last_run //= fan_in
-        merged = merged.groupBy("digest", "n_bytes", F.floor(F.col("run") / fan_in).alias("run")).agg(
-            best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-        )
-        if last_run == 0:
-            break
-    return runs.join(merged.drop("run"), ["digest", "n_bytes"]).select(
+    entries = digests.select(*KEY, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    merged = entries.sortWithinPartitions(KEY).mapInArrow(merged_by, entries.schema)
+    share = F.pmod(F.xxhash64("digest"), F.lit(lanes)).cast("int")
+    step = 1
+    while step < lanes:
+        fan = min(fan_in, lanes // step)
+        place = [F.floor(lane / step).cast("int") % fan for lane in (F.col("run"), share)]
+        exchanged = merged.withColumn("run", (F.col("run") + (place[1] - place[0]) * step).cast("int"))
+        merged = exchanged.repartitionById(lanes, "run").sortWithinPartitions(KEY).mapInArrow(merged_by, entries.schema)
+        step *= fan
+    return digests.join(merged.drop("run"), ["digest", "n_bytes"]).select(
         "doc_id",
         "keep_id",
         "group_size",
