@@ -70,5 +70,14 @@ def test_numbers_in_groups_and_patterns_of_one_word(spark):
     assert all(got[i].count("phone") == 1 for i in range(36))
 
 
+def test_words_of_any_length_are_told_apart(spark):
+    same, other = "w" * 500, "w" * 499 + "v"
+    rows = [(i, f"x{i} {same} user{i}@mail.example") for i in range(10)]
+    rows += [(100, f"x {same} jane7(at)mail"), (101, f"x {other} jane8(at)mail"), (102, "a@b.example," * 20_000)]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[100], got[101]) == ("email:503:516", "")
+    assert got[102].count("email") == 20_000
+
+
 def test_empty_tables(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

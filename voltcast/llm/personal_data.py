@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+WORD = re.compile(r"\S+")
 #: A word with a digit or an @ could be an identifier.
 CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 #: What a group of digits in a longer number is made of, and how many digits such a number has at most.
@@ -72,13 +74,39 @@ def _joined(text: str, words: list[tuple[int, int]]) -> Iterator[tuple[int, int]
             is_open = is_group and group == word
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The patterns in which an identifier (_) stands: after two words, after one, and before one, in lower case."""
-    before = text[max(0, start - 80) : start].lower().split()[-2:]
-    after = text[end : end + 80].lower()
-    # What is left of the identifier's own word, such as a full stop, is not the next word.
-    following = after.split()[0 if after[:1].isspace() else 1 :][:1]
-    return [" ".join([*before[k:], "_"]) for k in range(len(before))] + [f"_ {word}" for word in following]
+class _Surroundings:
+    """The words around identifiers in one text."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.words = [m.span() for m in WORD.finditer(text)]
+        self.starts = [start for start, _ in self.words]
+        self.named: dict[int, str] = {}
+
+    def word(self, i: int) -> str:
+        if i not in self.named:
+            start, end = self.words[i]
+            self.named[i] = _named(self.text[start:end])
+        return self.named[i]
+
+    def patterns(self, start: int, end: int, since: int) -> list[str]:
+        """The patterns in which an identifier (_) stands: after two words, after one, and before one, in lower case.
+
+        What its own word has before it counts as a word, from ``since``, the
+        end of the identifier before. What its own word has after it, such as a
+        full stop, is not the next word.
+        """
+        first, last = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
+        own = self.text[max(self.starts[first], since) : start]
+        before = [self.word(i) for i in range(max(first - 2, 0), first)] + ([_named(own)] if own else [])
+        before = before[-2:]
+        following = [self.word(last + 1)] if last + 1 < len(self.words) else []
+        return [" ".join([*before[k:], "_"]) for k in range(len(before))] + [f"_ {word}" for word in following]
+
+
+def _named(word: str) -> str:
+    """The word in lower case; a digest stands for a very long one, so that patterns stay short."""
+    return word.lower() if len(word) <= 80 else hashlib.md5(word.lower().encode()).hexdigest()
 
 
 FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("patterns", pa.list_(pa.string())), ("instance", pa.string())]))
@@ -99,7 +127,8 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if i == len(taken) or taken[i][0] >= m.end():
                     free.append(m.span())
             rows = [*base, *((None, *span) for span in _joined(text, free))]
-            found.append([(k, a, b, _patterns(text, a, b), hashlib.md5(text[a:b].encode()).hexdigest()) for k, a, b in rows])
+            around, ends = _Surroundings(text) if rows else None, sorted(b for _, _, b in rows)
+            found.append([(k, a, b, around.patterns(a, b, ends[i - 1] if (i := bisect_right(ends, a)) else 0), hashlib.md5(text[a:b].encode()).hexdigest()) for k, a, b in rows])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(digests, pa.string()), pa.array([[dict(zip(("kind", "start", "end", "patterns", "instance"), r, strict=True)) for r in rows] for rows in found], FOUND)],
             ["doc_id", "base_sha256", "found"],
