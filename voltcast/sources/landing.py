@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,37 +101,35 @@ def in_newest_days(rows: DataFrame) -> DataFrame:
     return rows.where((F.col("ingest_date") >= F.lit(dt.date.fromisoformat(max(days)) - dt.timedelta(1))) | F.col("ingest_date").isNull())
 
 
+def _folder_value(value: str) -> str:
+    """A value as it stands in a folder name, characters with a meaning in paths as their code."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 def landing_write(
     df: DataFrame, store: str, zone: str, ingest_ts: dt.datetime | None = None
 ) -> int:
     """Append one pull to its zone and landing-day folder; returns the number of rows written.
 
-    Guards run first. The batch is persisted while it is counted and written,
-    so it is computed only once.
+    Guards run first. The rows are counted while they are written. No other
+    folder is touched, so pulls of different zones or days can land at once.
     """
     ts = landing_guards(df, ingest_ts)
-    stamped = ingest_stamp(df.withColumn("zone", F.lit(zone)), ts)
-    rows = append_partitioned(stamped, store)
+    folder = os.path.join(store, f"zone={_folder_value(zone)}", f"ingest_date={ts.date()}")
+    written = Observation()
+    stamped = ingest_stamp(df, ts).drop(*PARTITION_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
+    stamped.write.mode("append").parquet(folder)
+    rows = written.get["rows"]
     record_pulls(df.sparkSession, store, [(zone, ts, rows)])
     return rows
 
 
-def append_partitioned(rows: DataFrame, store: str) -> int:
-    """Append rows that carry ``zone`` and ``ingest_date`` to the store; returns the row count."""
-    return _counted_write(rows, lambda df: df.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store))
-
-
 def write_counted(df: DataFrame, path: str) -> int:
-    """Append ``df`` to an unpartitioned table and return the rows written."""
-    return _counted_write(df, lambda d: d.write.mode("append").parquet(path))
-
-
-def _counted_write(df: DataFrame, write) -> int:
-    """Count and write ``df`` from one computation (persisted, spilling to disk)."""
+    """Append ``df`` to an unpartitioned table and return the rows written; it is computed once (persisted, spilling to disk)."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = kept.count()
-        write(kept)
+        kept.write.mode("append").parquet(path)
     finally:
         kept.unpersist()
     return rows
