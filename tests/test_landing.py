@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from voltcast import schemas
 from voltcast.sources import landing
 
 SCHEMA = "valid_time timestamp, shortwave_radiation double, ingest_ts timestamp"
@@ -47,3 +49,18 @@ def test_refused_batches_leave_no_trace(spark, tmp_path, values, pulled, why):
     with pytest.raises(ValueError, match=why):
         landing.landing_write(rows, f"{tmp_path}/store", "FR", pulled)
     assert not Path(tmp_path, "store").exists()
+
+
+def test_pulls_of_several_zones_land_at_the_same_time(spark, tmp_path):
+    batch = spark.range(40).select(F.timestamp_seconds(F.col("id") * 3600).alias("valid_time"), F.lit(50.0).alias("lat"))
+    pulled = dt.datetime(2026, 7, 1, 23, 30, tzinfo=dt.timezone.utc)
+    zones = ["DE", "FR", "IT/NORD", "a=b%"]
+
+    def land(zone):
+        return [landing.landing_write(batch, str(tmp_path), zone, pulled + dt.timedelta(hours=h)) for h in (0, 1)]
+
+    with ThreadPoolExecutor(4) as workers:
+        landed = list(workers.map(land, zones))
+    assert landed == [[40, 40]] * 4
+    stored = landing.landing_scan(spark, str(tmp_path), schemas.WEATHER_LANDED).groupBy("zone", "ingest_date").count().collect()
+    assert {tuple(r) for r in stored} == {(z, dt.date(2026, 7, day), 40) for z in zones for day in (1, 2)}
