@@ -84,8 +84,7 @@ def test_each_body_is_parsed_once(spark, small, name):
 
 def test_quarantine_parses_each_body_once(spark, small):
     from voltcast.operators import forecast
-    from voltcast.sources.tables import read_table
-
+    
     rejected = forecast.forecast_response_quarantine(
         read_table(spark, small, "forecast_responses"), read_table(spark, small, "capacity_cells")
     )
@@ -122,3 +121,8 @@ def test_located_units_do_not_share_a_join_key(spark, small, name):
         assert sorted(map(tuple, shuffled.collect()), key=repr) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_completeness_deals_rows_out_before_it_counts_them(spark, small):
+    steps = plan(q.check_forecast_completeness(spark, small)).split("\n(1) Scan")[1]
+    assert steps.index("Exchange") < steps.index("HashAggregate")

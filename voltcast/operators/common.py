@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,13 @@ def computed_once(expr: Column, name: str) -> Column:
     use; it never pushes a filter on generator output below the generator.
     """
     return F.inline(F.array(F.struct(expr.alias(name))))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Bring rows of equal ``by`` together, dealt out to as many tasks as the session gives a shuffle.
+
+    Spark would join small partitions to a few tasks by their size alone. That
+    is slow where each key becomes a file, and takes much memory where rows
+    that pack well are counted by key.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
