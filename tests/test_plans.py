@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from voltcast import queries as q
 from voltcast import schemas
+from voltcast.operators import weather
 from voltcast.sources import landing
+from voltcast.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -84,7 +86,8 @@ def test_each_body_is_parsed_once(spark, small, name):
 
 def test_quarantine_parses_each_body_once(spark, small):
     from voltcast.operators import forecast
-    
+    from voltcast.sources.tables import read_table
+
     rejected = forecast.forecast_response_quarantine(
         read_table(spark, small, "forecast_responses"), read_table(spark, small, "capacity_cells")
     )
@@ -126,3 +129,9 @@ def test_located_units_do_not_share_a_join_key(spark, small, name):
 def test_completeness_deals_rows_out_before_it_counts_them(spark, small):
     steps = plan(q.check_forecast_completeness(spark, small)).split("\n(1) Scan")[1]
     assert steps.index("Exchange") < steps.index("HashAggregate")
+
+
+def test_repaired_weather_is_shuffled_once(spark, small):
+    repaired = landing.repaired_rows(read_table(spark, small, "weather_landed"))
+    steps = plan(weather.national_weather(weather.stage_weather(repaired)))
+    assert len(re.findall(r"\n\(\d+\) Exchange", steps)) == 1

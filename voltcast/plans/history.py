@@ -16,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltcast import schemas
 from voltcast.operators import compare, generation, weather
+from voltcast.operators.common import spread
 from voltcast.sources import versions
-from voltcast.sources.landing import PARTITION_COLUMNS, repaired_rows
+from voltcast.sources.landing import PARTITION_COLUMNS, repaired_rows, staged
+from voltcast.sources.tables import fresh_dir
 
 # Columns of the earlier generation files: "<production type> - <measure>", or the type alone.
 SERIES_BY_LABEL = {" - ".join(filter(None, label)): column for label, column in zip(schemas.SERIES_LABELS, schemas.SERIES_COLUMNS, strict=True)}
@@ -66,7 +68,7 @@ def takeover_job(spark: SparkSession, earlier_weather: str, earlier_generation:
         (earlier_store(spark, earlier_weather, schemas.WEATHER_LANDED), weather_store),
         (earlier_store(spark, earlier_generation, schemas.GENERATION_LANDED, SERIES_BY_LABEL), generation_store),
     ):
-        rows.repartition(*PARTITION_COLUMNS, "ingest_ts").write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
+        spread(rows, *PARTITION_COLUMNS, "ingest_ts").write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
 
 
 def comparison_history_job(spark: SparkSession, table: str, landed_weather: DataFrame, landed_generation: DataFrame) -> DataFrame:
@@ -80,6 +82,7 @@ def comparison_history_job(spark: SparkSession, table: str, landed_weather: Data
     national = weather.national_weather(weather.stage_weather(repaired_rows(landed_weather)))
     latest = generation.latest_actuals(generation.stage_generation(repaired_rows(landed_generation)))
     new = compare.forecast_vs_actual(national, latest).select(*schemas.COMPARISON_HISTORY.fieldNames())
+    new = staged(new, fresh_dir(spark, "new-comparisons"))
     actuals = compare.latest_output(latest).select(
         "zone", "valid_time", F.struct("actual_wind_mw", "actual_solar_mw").alias("newest")
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast.functions import utc_date
+from voltcast.operators.common import spread
 from voltcast.sources.small_files import write_text
 from voltcast.sources.versions import rows_if_any, stored_rows
 
@@ -148,8 +149,7 @@ def land_pulls(rows: DataFrame, store: str, counts: DataFrame, allow_empty: bool
         if not allow_empty:
             raise ValueError("refusing to land an empty batch")
         return []
-    by_pull = rows.repartition("zone", "ingest_ts")
-    by_pull.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
+    spread(rows, "zone", "ingest_ts").write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store)
     record_pulls(rows.sparkSession, store, per_pull)
     return per_pull
 
@@ -191,8 +191,12 @@ def missing_rows(
 
 
 def repaired_rows(rows: DataFrame) -> DataFrame:
-    """Landed rows under their UTC pull day, repeated ones once."""
-    return rows.withColumn("ingest_date", utc_date("ingest_ts")).distinct()
+    """Landed rows under their UTC pull day, repeated ones once.
+
+    Rows are brought together by pull and then compared within it, so whatever
+    is done by pull afterwards needs no further shuffle.
+    """
+    return spread(rows.withColumn("ingest_date", utc_date("ingest_ts")), "zone", "ingest_ts").distinct()
 
 
 def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T.StructType) -> DataFrame:
@@ -202,7 +206,7 @@ def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T
     so a stopped repair leaves the old store as it was.
     """
     rows = repaired_rows(landing_scan(spark, store, schema))
-    rows.repartition("zone", "ingest_ts").write.partitionBy(*PARTITION_COLUMNS).parquet(repaired)
+    rows.write.partitionBy(*PARTITION_COLUMNS).parquet(repaired)
     return landing_scan(spark, repaired, schema).select(*schema.fieldNames())
 
 
