@@ -164,6 +164,22 @@ def test_a_backfill_stopped_before_a_day_is_recorded_reports_the_same(spark, tmp
     assert [r["n"] for r in landed] == [3, 3]
 
 
+def test_a_backfill_reads_landed_rows_in_full_once(spark, tmp_path, stored_responses, monkeypatch):
+    stores = [f"{tmp_path}/{k}" for k in ("weather", "generation", "models", "quarantine", "progress")]
+    stored_whole, scan = [], models.landing_scan
+
+    def noted(spark, store, schema):
+        stored_whole.append(store)
+        return scan(spark, store, schema)
+
+    monkeypatch.setattr(models, "landing_scan", noted)
+    models.catchup_backfill(spark, *stored_responses, *stores)
+    assert stored_whole.count(stores[1]) == 1
+    kept = {name: held(models.read_model(spark, stores[2], name)) for name in models.STORED_MODELS}
+    models.model_build_job(spark, *stores[:3])
+    assert {name: held(models.read_model(spark, stores[2], name)) for name in models.STORED_MODELS} == kept
+
+
 def test_failed_data_tests_reach_the_caller(spark, tmp_path, stored_responses):
     places = [f"{tmp_path}/{k}" for k in ("weather", "generation", "models", "quarantine")]
     run = models.daily_job(spark, dt.datetime(2026, 6, 30, 12, tzinfo=dt.timezone.utc), *stored_responses, *places)
