@@ -19,7 +19,7 @@ from voltcast.operators import compare, generation, weather
 from voltcast.operators.common import spread
 from voltcast.sources import versions
 from voltcast.sources.landing import PARTITION_COLUMNS, repaired_rows, staged
-from voltcast.sources.tables import fresh_dir
+from voltcast.sources.tables import fresh_dir, listing_in_few_tasks
 
 # Columns of the earlier generation files: "<production type> - <measure>", or the type alone.
 SERIES_BY_LABEL = {" - ".join(filter(None, label)): column for label, column in zip(schemas.SERIES_LABELS, schemas.SERIES_COLUMNS, strict=True)}
@@ -58,7 +58,8 @@ def earlier_store(spark: SparkSession, store: str, schema: T.StructType, names:
     their instants, which no single scan can read. Each is small and read whole
     by one task. ``names`` maps their column names to those of ``schema``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(store)
+    with listing_in_few_tasks(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(store)
     return files.select("path", "content").mapInArrow(_in_schema(to_arrow_schema(schema), names or {}), schema)
 
 
