@@ -108,6 +108,11 @@ def _folder_value(value: str) -> str:
     return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
+def day_folder(store: str, zone: str, day: dt.date | None) -> str:
+    """Where a store keeps what was pulled for a zone on a day; rows without a day have a folder that reads as NULL."""
+    return os.path.join(store, f"zone={_folder_value(zone)}", f"ingest_date={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def landing_write(
     df: DataFrame, store: str, zone: str, ingest_ts: dt.datetime | None = None
 ) -> int:
@@ -117,7 +122,7 @@ def landing_write(
     folder is touched, so pulls of different zones or days can land at once.
     """
     ts = landing_guards(df, ingest_ts)
-    folder = os.path.join(store, f"zone={_folder_value(zone)}", f"ingest_date={ts.date()}")
+    folder = day_folder(store, zone, ts.date())
     written = Observation()
     stamped = ingest_stamp(df, ts).drop(*PARTITION_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
     stamped.write.mode("append").parquet(folder)
