@@ -64,3 +64,12 @@ def test_pulls_of_several_zones_land_at_the_same_time(spark, tmp_path):
     assert landed == [[40, 40]] * 4
     stored = landing.landing_scan(spark, str(tmp_path), schemas.WEATHER_LANDED).groupBy("zone", "ingest_date").count().collect()
     assert {tuple(r) for r in stored} == {(z, dt.date(2026, 7, day), 40) for z in zones for day in (1, 2)}
+
+
+def test_a_repaired_store_has_one_file_for_each_zone_and_day(spark, tmp_path):
+    store, repaired = f"{tmp_path}/store", f"{tmp_path}/repaired"
+    for hour in (*range(12), 0):
+        landing.landing_write(batch(spark, [1.0, 2.0]), store, "FR", dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc))
+    rows = landing.landing_repair_job(spark, store, repaired, schemas.WEATHER_LANDED)
+    assert rows.count() == 24
+    assert len(list(Path(repaired).rglob("*.parquet"))) == 1

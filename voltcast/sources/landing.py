@@ -197,22 +197,25 @@ def missing_rows(
     return wanted, lacking
 
 
-def repaired_rows(rows: DataFrame) -> DataFrame:
+def repaired_rows(rows: DataFrame, by: Sequence[str] = ("zone", "ingest_ts")) -> DataFrame:
     """Landed rows under their UTC pull day, repeated ones once.
 
-    Rows are brought together by pull and then compared within it, so whatever
-    is done by pull afterwards needs no further shuffle.
+    Rows are brought together by pull, or by other columns that repeated rows
+    share, and then compared within them, so whatever is done by these columns
+    afterwards needs no further shuffle.
     """
-    return spread(rows.withColumn("ingest_date", utc_date("ingest_ts")), "zone", "ingest_ts").distinct()
+    return spread(rows.withColumn("ingest_date", utc_date("ingest_ts")), *by).distinct()
 
 
 def landing_repair_job(spark: SparkSession, store: str, repaired: str, schema: T.StructType) -> DataFrame:
     """Write a landing store anew with each row under its UTC pull day and repeated rows once.
 
-    Rows that differ in any column all stay. The repaired store is a new one,
-    so a stopped repair leaves the old store as it was.
+    Rows that differ in any column all stay. All pulls of a zone and day go to
+    one file, because many small files take far longer to write than their
+    rows. The repaired store is a new one, so a stopped repair leaves the old
+    store as it was.
     """
-    rows = repaired_rows(landing_scan(spark, store, schema))
+    rows = repaired_rows(landing_scan(spark, store, schema), PARTITION_COLUMNS)
     rows.write.partitionBy(*PARTITION_COLUMNS).parquet(repaired)
     return landing_scan(spark, repaired, schema).select(*schema.fieldNames())
 
