@@ -33,6 +33,16 @@ def test_a_restart_reads_no_rows_of_finished_pulls(spark, tmp_path, stored_respo
     assert ingest.weather_ingest_job(spark, *stored_responses[:2], store, quarantine, skip_landed=True).rows_written == 0
 
 
+def test_a_restart_does_not_parse_responses_of_finished_pulls(spark, tmp_path, stored_responses):
+    forecasts, cells, _ = stored_responses
+    store, quarantine = str(tmp_path / "weather"), str(tmp_path / "quarantine")
+    first_day = F.col("ingest_ts") == F.lit(instant(0, 6))
+    assert ingest.weather_ingest_job(spark, forecasts.where(first_day), cells, store, quarantine).rows_written == 3
+    unreadable = forecasts.withColumn("body", F.when(first_day, "[]").otherwise(F.col("body")))
+    again = ingest.weather_ingest_job(spark, unreadable, cells, store, quarantine, skip_landed=True)
+    assert (again.rows_written, again.quarantined) == (3, 0)
+
+
 def test_each_pull_is_tested_once(spark, tmp_path, monkeypatch):
     store, ledger = str(tmp_path / "weather"), str(tmp_path / "ledger")
     once, twice = weather_rows(spark, instant(0), range(4)), weather_rows(spark, instant(1), range(3))
